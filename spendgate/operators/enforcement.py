@@ -61,7 +61,7 @@ def merge_snapshots(snapshots: DataFrame, costs: DataFrame, as_of: datetime | st
 def snapshot_lookup(snapshots: DataFrame, users: DataFrame, user_col: str = "email") -> DataFrame:
     """Stored snapshots of the given users, as stored; users without one get no row."""
     return snapshots.join(users.select(F.col(user_col).alias("user_id")).distinct(),
-                          "user_id", "left_semi")
+                          "user_id", "left_semi").select(*snapshots.columns)
 
 
 def latest_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -200,13 +200,12 @@ def budget_utilization(status: DataFrame) -> DataFrame:
                   .when((limit == 0) | (ratio >= 1), F.lit("Over Budget"))
                   .when(ratio >= F.lit(0.75).cast("decimal(3,2)"), F.lit("Warning"))
                   .otherwise(F.lit("On Track")))
-    capped = (F.when((limit == 0) & usage.isNotNull(), F.lit(100.0))
-              .otherwise(F.least(pct, F.lit(100.0))))
+    # `least` skips NULLs, so the cap applies only to a known percent.
+    capped = (F.when(usage.isNotNull() & (limit == 0), F.lit(100.0))
+              .when(pct.isNotNull(), F.least(pct, F.lit(100.0))))
     return rows.select("email", "period", usage.cast(MONEY).alias("usage"),
                        limit.cast(MONEY).alias("limit"), pct.alias("percent_used"),
-                       F.when(pct.isNull() & ~((limit == 0) & usage.isNotNull()), F.lit(None))
-                       .otherwise(capped).cast("double").alias("percent_capped"),
-                       status_col.alias("status"))
+                       capped.cast("double").alias("percent_capped"), status_col.alias("status"))
 
 
 def user_detail_report(directory: DataFrame, configs: DataFrame, defaults: DataFrame,

@@ -149,12 +149,12 @@ def delete_requests(changes: DataFrame) -> DataFrame:
 
 def delete_budgets(configs: DataFrame, changes: DataFrame) -> DataFrame:
     """Configs whose exact key no delete names; everything else is removed."""
-    return configs.join(delete_requests(changes), KEY, "left_anti")
+    return configs.join(delete_requests(changes), KEY, "left_anti").select(*configs.columns)
 
 
 def removed_budgets(configs: DataFrame, changes: DataFrame) -> DataFrame:
     """Stored rows that a batch of deletes removes (one audit row each)."""
-    return configs.join(delete_requests(changes), KEY, "left_semi")
+    return configs.join(delete_requests(changes), KEY, "left_semi").select(*configs.columns)
 
 
 def unknown_deletes(configs: DataFrame, changes: DataFrame) -> DataFrame:
@@ -195,7 +195,7 @@ def apply_budget_changes(configs: DataFrame, changes: DataFrame, as_of: datetime
     deleted_keys = final.where(F.col("action") == "delete").select(*KEY)
     saves = final.where(F.col("action") == "save").select(
         *KEY, *LIMITS, "is_custom", F.col("_any_delete").alias("_fresh"))
-    kept = configs.join(deleted_keys, KEY, "left_anti")
+    kept = configs.join(deleted_keys, KEY, "left_anti").select(*configs.columns)
     return _replace(kept, saves, utc(as_of))
 
 

@@ -91,7 +91,7 @@ def active_warnings(warnings: DataFrame, users: DataFrame | Iterable[str] | None
         return active
     if isinstance(users, DataFrame):
         return active.join(users.select(F.col(user_col).alias("user_id")).distinct(), "user_id",
-                           "left_semi")
+                           "left_semi").select(*warnings.columns)
     return active.where(F.col("user_id").isin(list(users)))
 
 
@@ -134,4 +134,4 @@ def resolve_warnings(warnings: DataFrame, keys: DataFrame, as_of: datetime | str
 
 def matched_keys(warnings: DataFrame, keys: DataFrame) -> DataFrame:
     """Stored rows a hand resolve touches (audited); unknown keys are not."""
-    return warnings.join(keys.select(*KEY).distinct(), KEY, "left_semi")
+    return warnings.join(keys.select(*KEY).distinct(), KEY, "left_semi").select(*warnings.columns)
