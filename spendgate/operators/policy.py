@@ -249,19 +249,22 @@ def propagated_count(configs: DataFrame, defaults: DataFrame) -> Column:
     return configs.agg(F.count_if(~F.col("is_custom") & d.isNotNull()).cast("bigint")).scalar()
 
 
-def enroll_users(usage: DataFrame, configs: DataFrame, defaults: DataFrame,
-                 as_of: datetime | str) -> DataFrame:
-    """New non-custom ``user`` rows, copies of the current default, for new requesters.
-
-    Requesters of the 30-day window without a ``user`` row of exactly equal
-    entity_id are enrolled.  Nobody is enrolled when there is no default or
-    all its limits are NULL.
+def enroll_requesters(requesters: DataFrame, configs: DataFrame, defaults: DataFrame,
+                      as_of: datetime | str) -> DataFrame:
+    """New non-custom ``user`` rows, copies of the current default, for unknown requesters.
+
+    ``requesters`` has a ``requester`` column.  NULL and empty names are
+    skipped; a name with a ``user`` row of exactly equal entity_id already
+    has a budget.  Nobody is enrolled when there is no default or all its
+    limits are NULL.
     """
     d = default_value(defaults)
     usable = d.isNotNull() & (d[LIMITS[0]].isNotNull() | d[LIMITS[1]].isNotNull()
                               | d[LIMITS[2]].isNotNull())
     users = configs.where(F.col("entity_type") == "user").select(F.col("entity_id").alias("requester"))
-    new = discovered_requesters(usage, as_of).join(users, "requester", "left_anti").where(usable)
+    named = requesters.select("requester").where(
+        F.col("requester").isNotNull() & (F.col("requester") != "")).distinct()
+    new = named.join(users, "requester", "left_anti").where(usable)
     ts = F.lit(utc(as_of))
     rows = new.select(
         F.lit("user").alias("entity_type"),
@@ -272,3 +275,9 @@ def enroll_users(usage: DataFrame, configs: DataFrame, defaults: DataFrame,
         F.lit(None).cast("string").alias("created_by"),
     )
     return with_new_ids(rows, next_id_base(configs), KEY).select(*CONFIG_COLUMNS)
+
+
+def enroll_users(usage: DataFrame, configs: DataFrame, defaults: DataFrame,
+                 as_of: datetime | str) -> DataFrame:
+    """Enroll the requesters of the 30-day window that have no ``user`` budget row."""
+    return enroll_requesters(discovered_requesters(usage, as_of), configs, defaults, as_of)

@@ -29,22 +29,29 @@ from spendgate.session import work_root
 from spendgate.sources.state import StateStore, run_id
 
 
-def evaluation_tables(store: StateStore, costs: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
-    """New snapshots, warnings and audit rows of one evaluation from per-requester costs."""
+def evaluation_changes(store, costs: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
+    """New snapshots and warnings of one evaluation, plus its audit entries (no ids yet).
+
+    ``store`` is anything with ``read(table)``.  Suppression and expiry both
+    look at the warnings as they were before this cycle.
+    """
     configs, defaults = store.read("budget_configs"), store.read("default_budgets")
-    old_warnings, log = store.read("budget_warnings"), store.read("audit_log")
+    old_warnings = store.read("budget_warnings")
     costs = costs_for_evaluation(costs)
     snapshots = merge_snapshots(store.read("usage_snapshots"), costs, as_of)
-    # Suppression and expiry both look at the warnings as they were before this cycle.
     new = warnings.new_warnings(costs, configs, defaults, old_warnings, as_of)
     merged = warnings.expire_warnings(warnings.merge_warnings(old_warnings, new), as_of)
     expired = warnings.expired_warnings(old_warnings, as_of)
     entries = audit.add_warning_entries(new).unionByName(audit.resolve_warning_entries(expired))
-    return {
-        "usage_snapshots": snapshots,
-        "budget_warnings": merged,
-        "audit_log": audit.audit_rows(log, entries, as_of),
-    }
+    return {"usage_snapshots": snapshots, "budget_warnings": merged, "audit_entries": entries}
+
+
+def evaluation_tables(store, costs: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
+    """New snapshots, warnings and audit rows of one evaluation from per-requester costs."""
+    tables = evaluation_changes(store, costs, as_of)
+    entries = tables.pop("audit_entries")
+    tables["audit_log"] = audit.audit_rows(store.read("audit_log"), entries, as_of)
+    return tables
 
 
 def evaluation_cycle(store: StateStore, usage: DataFrame, prices: DataFrame,
