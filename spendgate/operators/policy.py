@@ -92,11 +92,12 @@ def split_saves(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return saves.where(~_has_negative_limit()), saves.where(_has_negative_limit())
 
 
-def _replace(old: DataFrame, new: DataFrame, as_of: datetime) -> DataFrame:
+def _replace(old: DataFrame, new: DataFrame, as_of: datetime, id_base: Column | None = None) -> DataFrame:
     """Merge one change row per key into ``old``: update matches, insert the rest.
 
     ``new`` has ``entity_type, entity_id``, the three limits, ``is_custom``
     and ``_fresh`` (true when the key must be inserted anew even if stored).
+    New ids start above ``id_base`` (default: the greatest id of ``old``).
     """
     ts = F.lit(utc(as_of))
     o = old.withColumn("_old", F.lit(True))
@@ -119,7 +120,7 @@ def _replace(old: DataFrame, new: DataFrame, as_of: datetime) -> DataFrame:
         ts.alias("created_at"), ts.alias("updated_at"),
         F.lit(None).cast("string").alias("created_by"),
     )
-    inserted = with_new_ids(inserted, next_id_base(old), KEY)
+    inserted = with_new_ids(inserted, id_base if id_base is not None else next_id_base(old), KEY)
     return updated.unionByName(inserted).select(*CONFIG_COLUMNS)
 
 
@@ -196,7 +197,8 @@ def apply_budget_changes(configs: DataFrame, changes: DataFrame, as_of: datetime
     saves = final.where(F.col("action") == "save").select(
         *KEY, *LIMITS, "is_custom", F.col("_any_delete").alias("_fresh"))
     kept = configs.join(deleted_keys, KEY, "left_anti").select(*configs.columns)
-    return _replace(kept, saves, utc(as_of))
+    # Ids of rows deleted in this batch are never handed out again.
+    return _replace(kept, saves, utc(as_of), next_id_base(configs))
 
 
 def check_limits(daily, weekly, monthly) -> tuple:

@@ -24,7 +24,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from spendgate.schemas import STATE_TABLES
 from spendgate.sources.tables import empty_table, read_or_empty, table_path
@@ -33,6 +33,7 @@ APPEND_ONLY = {"audit_log"}
 """Tables to which a run writes only its new rows; readers union every run's rows."""
 
 LEDGER = StructType([
+    StructField("seq", LongType(), False),
     StructField("run_id", StringType(), False),
     StructField("kind", StringType(), True),
     StructField("as_of", TimestampType(), True),
@@ -77,8 +78,8 @@ class StateStore:
 
     def _latest_writes(self) -> dict[str, str]:
         """Table name -> folder of the run that wrote it last (bounded: one row per table)."""
-        led = self.ledger().select("run_id", "path", F.explode(F.split("tables", ",")).alias("table"))
-        last = led.groupBy("table").agg(F.max_by("path", "run_id").alias("path"))
+        led = self.ledger().select("seq", "path", F.explode(F.split("tables", ",")).alias("table"))
+        last = led.groupBy("table").agg(F.max_by("path", "seq").alias("path"))
         return {r["table"]: r["path"] for r in last.collect()}
 
     def seed(self, table: str) -> DataFrame:
@@ -113,7 +114,9 @@ class StateStore:
             df.write.mode("errorifexists").parquet(f"{attempt}/{name}")
 
     def commit(self, run_id: str, kind: str, as_of: datetime, attempt: str, tables) -> None:
-        row = (run_id, kind, as_of, attempt, ",".join(tables), datetime.now(timezone.utc))
+        """Record a run as complete; ``seq`` orders runs (the writer lock is held)."""
+        seq = (self.ledger().agg(F.max("seq")).first()[0] or 0) + 1
+        row = (seq, run_id, kind, as_of, attempt, ",".join(tables), datetime.now(timezone.utc))
         self.spark.createDataFrame([row], LEDGER).coalesce(1).write.mode("append") \
             .parquet(f"{self.root}/_ledger")
 
