@@ -15,25 +15,20 @@ def next_id_base(existing: DataFrame, id_col: str = "id") -> Column:
 
 def with_new_ids(df: DataFrame, base: Column, key_cols: Sequence[str],
                  id_col: str = "id", buckets: int | None = None) -> DataFrame:
-    """Give every row of ``df`` a unique id ``base + 1, base + 2, ...``.
+    """Give every row of ``df`` a unique id greater than ``base``.
 
     Rows are hashed on ``key_cols`` into ``buckets`` groups and numbered
-    inside each group; a group's offset is the number of rows in the groups
-    before it.  Only the per-group counts (at most ``buckets`` rows) pass
-    through one task, so no unbounded set is ever sorted in one place, and
-    the ids are the same on every recomputation when the keys are unique.
+    inside each group; row ``r`` of group ``b`` gets
+    ``base + (r - 1) * buckets + b + 1``.  Groups interleave, so ids are
+    unique without counting group sizes first, and nearly dense when keys
+    hash evenly.  Only one shuffle runs (by group), no task sees more than
+    its group, and the ids are the same on every recomputation when the
+    keys are unique.
     """
     spark = df.sparkSession
     n = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     keyed = df.withColumn("_bucket", F.pmod(F.xxhash64(*key_cols), F.lit(n)))
-    ranked = keyed.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(*key_cols)))
-    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    # offsets holds at most `n` rows, a bound fixed by the caller, not the data.
-    out = ranked.join(F.broadcast(offsets), "_bucket")
-    return out.withColumn(
-        id_col, (base + F.col("_offset") + F.col("_rank")).cast("bigint")
-    ).drop("_bucket", "_rank", "_offset")
+    rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(*key_cols))
+    return keyed.withColumn(
+        id_col, (base + (rank - 1) * F.lit(n) + F.col("_bucket") + 1).cast("bigint")
+    ).drop("_bucket")

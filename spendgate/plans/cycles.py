@@ -39,7 +39,8 @@ def evaluation_changes(store, costs: DataFrame, as_of: datetime) -> dict[str, Da
     old_warnings = store.read("budget_warnings")
     costs = costs_for_evaluation(costs)
     snapshots = merge_snapshots(store.read("usage_snapshots"), costs, as_of)
-    new = warnings.new_warnings(costs, configs, defaults, old_warnings, as_of)
+    # Used by both the merge and the audit, so computed once.
+    new = warnings.new_warnings(costs, configs, defaults, old_warnings, as_of).checkpoint(eager=True)
     merged = warnings.expire_warnings(warnings.merge_warnings(old_warnings, new), as_of)
     expired = warnings.expired_warnings(old_warnings, as_of)
     entries = audit.add_warning_entries(new).unionByName(audit.resolve_warning_entries(expired))

@@ -50,6 +50,8 @@ class StateStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed_dir = seed_dir
+        self._locked = False
+        self._cache = None
 
     # --- filesystem helpers (Hadoop FileSystem, so any cluster store works) ---
     def _fs_path(self, path: str):
@@ -64,23 +66,39 @@ class StateStore:
         fs.mkdirs(p.getParent())
         if not fs.createNewFile(p):
             raise RuntimeError(f"another writer holds {self.root}/_writer.lock")
+        self._locked, self._cache = True, None
         try:
             yield
         finally:
+            self._locked, self._cache = False, None
             fs.delete(p, False)
 
     # --- ledger ---
     def ledger(self) -> DataFrame:
         return read_or_empty_ledger(self.spark, f"{self.root}/_ledger")
 
+    def _entries(self) -> list[tuple[int, str, str, list[str]]]:
+        """``(seq, run_id, path, tables)`` of completed runs, oldest first.
+
+        The ledger holds one small row per run, so it is read to the driver;
+        the copy is reused while this process holds the writer lock (nobody
+        else can commit then) and re-read otherwise.
+        """
+        if self._cache is None:
+            rows = self.ledger().select("seq", "run_id", "path", "tables").collect()
+            entries = sorted((r["seq"], r["run_id"], r["path"], (r["tables"] or "").split(","))
+                             for r in rows)
+            if not self._locked:
+                return entries
+            self._cache = entries
+        return self._cache
+
     def completed(self, run_id: str) -> bool:
-        return self.ledger().where(F.col("run_id") == run_id).limit(1).count() > 0
+        return any(e[1] == run_id for e in self._entries())
 
     def _latest_writes(self) -> dict[str, str]:
-        """Table name -> folder of the run that wrote it last (bounded: one row per table)."""
-        led = self.ledger().select("seq", "path", F.explode(F.split("tables", ",")).alias("table"))
-        last = led.groupBy("table").agg(F.max_by("path", "seq").alias("path"))
-        return {r["table"]: r["path"] for r in last.collect()}
+        """Table name -> folder of the run that wrote it last."""
+        return {t: path for _, _, path, tables in self._entries() for t in tables}
 
     def seed(self, table: str) -> DataFrame:
         if self.seed_dir is not None:
@@ -89,8 +107,7 @@ class StateStore:
 
     def read(self, table: str) -> DataFrame:
         if table in APPEND_ONLY:
-            paths = [r["path"] for r in self.ledger().where(
-                F.array_contains(F.split("tables", ","), table)).select("path").collect()]
+            paths = [path for _, _, path, tables in self._entries() if table in tables]
             df = self.seed(table)
             if paths:
                 df = df.unionByName(self.spark.read.schema(df.schema).parquet(
@@ -115,10 +132,13 @@ class StateStore:
 
     def commit(self, run_id: str, kind: str, as_of: datetime, attempt: str, tables) -> None:
         """Record a run as complete; ``seq`` orders runs (the writer lock is held)."""
-        seq = (self.ledger().agg(F.max("seq")).first()[0] or 0) + 1
+        entries = self._entries()
+        seq = (entries[-1][0] if entries else 0) + 1
         row = (seq, run_id, kind, as_of, attempt, ",".join(tables), datetime.now(timezone.utc))
         self.spark.createDataFrame([row], LEDGER).coalesce(1).write.mode("append") \
             .parquet(f"{self.root}/_ledger")
+        if self._cache is not None:
+            self._cache.append((seq, run_id, attempt, list(tables)))
 
     def run(self, run_id: str, kind: str, as_of: datetime, build) -> bool:
         """Run ``build(store) -> {table: DataFrame}`` once for ``run_id``.

@@ -302,11 +302,14 @@ def test_estimate_tokens_vectors(spark):
 
 # --- writes: ids, merges, changes ------------------------------------------------------
 
-def test_new_ids_are_unique_and_contiguous(spark):
+def test_new_ids_are_unique_and_above_the_base(spark):
     rows = spark.range(1000).select(F.col("id").cast("string").alias("k"))
     out = with_new_ids(rows, F.lit(41).cast("bigint"), ["k"], buckets=7)
-    ids = sorted(r.id for r in out.collect())
-    assert ids == list(range(42, 1042))
+    ids = [r.id for r in out.collect()]
+    assert len(set(ids)) == 1000 and min(ids) > 41
+    assert max(ids) < 41 + 1000 + 7 * 40  # nearly dense for evenly hashed keys
+    again = sorted((r.k, r.id) for r in out.collect())
+    assert again == sorted((r.k, r.id) for r in out.collect())
 
 
 def test_merge_snapshots_is_idempotent_and_keeps_old_rows(spark):
@@ -325,7 +328,7 @@ def test_merge_snapshots_is_idempotent_and_keeps_old_rows(spark):
     assert set(by_user) == {"gone@x", "u@x", "new@x"}
     assert by_user["gone@x"].updated_at == ts(2026, 11, 1)
     assert by_user["u@x"].id == 8 and by_user["u@x"].updated_at == AS_OF
-    assert by_user["new@x"].id == 9
+    assert by_user["new@x"].id > 8
 
 
 def change(cid, action, key, limits=(None, None, None), at=AS_OF - timedelta(hours=1), custom=True):
@@ -352,7 +355,7 @@ def test_upsert_last_save_wins_and_negatives_are_rejected(spark):
     got = {r.entity_id: r for r in policy.upsert_budgets(configs_of(spark), ch, AS_OF).collect()}
     assert got["a@x"].daily_dollar_limit == D("6") and got["a@x"].is_custom
     assert got["a@x"].id == 1 and got["a@x"].created_by == "boot" and got["a@x"].updated_at == AS_OF
-    assert got[" a@x"].id == 3 and got[" a@x"].created_by is None
+    assert got[" a@x"].id > 2 and got[" a@x"].created_by is None
     assert got["b@x"].updated_at == ts(2026, 1, 1)
 
 
@@ -364,7 +367,7 @@ def test_changes_apply_in_order(spark):
         change(5, "delete", "zz@x", at=t)])
     got = {r.entity_id: r for r in policy.apply_budget_changes(configs_of(spark), ch, AS_OF).collect()}
     assert set(got) == {"a@x"}
-    assert got["a@x"].id == 3 and got["a@x"].created_at == AS_OF and got["a@x"].created_by is None
+    assert got["a@x"].id > 2 and got["a@x"].created_at == AS_OF and got["a@x"].created_by is None
     assert [r.entity_id for r in policy.unknown_deletes(configs_of(spark), ch).collect()] == ["zz@x"]
 
 
@@ -372,7 +375,8 @@ def test_enrollment_needs_a_usable_default(spark):
     log = table(spark, "request_log", [usage_row(n, "ep-a", ts(2026, 11, 20)) for n in ["a@x", "new@x", "", None]])
     defaults = table(spark, "default_budgets", [{"id": 3, "daily_dollar_limit": D("5"), "updated_at": AS_OF}])
     rows = policy.enroll_users(log, configs_of(spark), defaults, AS_OF).collect()
-    assert [(r.entity_id, r.daily_dollar_limit, r.id, r.is_custom) for r in rows] == [("new@x", D("5"), 3, False)]
+    assert [(r.entity_id, r.daily_dollar_limit, r.is_custom) for r in rows] == [("new@x", D("5"), False)]
+    assert rows[0].id > 2
     null_default = table(spark, "default_budgets", [{"id": 4, "updated_at": AS_OF}])
     assert policy.enroll_users(log, configs_of(spark), defaults.unionByName(null_default), AS_OF).count() == 0
 
@@ -459,6 +463,6 @@ def test_audit_details_are_json_with_nulls(spark):
                             audit.save_default_entries(version), AS_OF).collect()
     import json
 
-    assert rows[0].id == 5 and rows[0].user_id is None
+    assert rows[0].id > 4 and rows[0].user_id is None
     assert json.loads(rows[0].details) == {"daily": None, "weekly": 2.0, "monthly": 3.0, "propagated_count": 5}
     assert next_id_base(table(spark, "audit_log", [])) is not None
