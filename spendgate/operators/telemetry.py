@@ -122,29 +122,36 @@ def attributed_points(metrics: DataFrame, registrations: DataFrame) -> DataFrame
     return _raw_points(metrics).join(owners, "session_id", "left")
 
 
-def _totals(points: DataFrame, keys: list[str]) -> DataFrame:
-    """Per ``keys``: metric totals respecting temporality, added counts and point counts."""
-    qty = F.when(F.col("metric_type").isin("gauge", "sum"), F.col("value")).otherwise(F.col("sum_value"))
-    p = points.withColumn("_qty", qty)
+def point_kind() -> Column:
+    """How a point adds up: ``gauge`` (latest), ``cumulative`` (latest per start) or ``delta``."""
     cumulative = F.coalesce(F.upper(F.col("temporality")).contains("CUMULATIVE"), F.lit(False))
-    gauge = F.col("metric_type") == "gauge"
-    series = keys + ["series_attrs"]
+    return (F.when(F.col("metric_type") == "gauge", F.lit("gauge"))
+            .when(cumulative, F.lit("cumulative")).otherwise(F.lit("delta")))
 
-    delta = p.where(~gauge & ~cumulative).groupBy(*keys).agg(
-        F.sum("_qty").alias("total"), F.sum("count").alias("count"),
-        F.count(F.lit(1)).alias("points"))
+
+def series_partials(points: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per series (and start time, for cumulative series) with both partial totals.
+
+    A group carries the running sum (what delta points contribute) and its
+    latest point (what cumulative series and gauges contribute); one
+    aggregation serves all three kinds, so the points are read once.
+    """
+    qty = F.when(F.col("metric_type").isin("gauge", "sum"), F.col("value")).otherwise(F.col("sum_value"))
+    p = points.select(*keys, "series_attrs", "time_ns", "count", qty.alias("_qty"),
+                      point_kind().alias("kind"),
+                      F.when(point_kind() == "cumulative", F.col("start_ns")).alias("start_part"))
     latest = F.max_by(F.struct("_qty", "count"), "time_ns")
-    cum = p.where(~gauge & cumulative).groupBy(*series, "start_ns").agg(
-        latest.alias("_l"), F.count(F.lit(1)).alias("_n"))
-    cum = cum.groupBy(*keys).agg(F.sum("_l._qty").alias("total"), F.sum("_l.count").alias("count"),
-                                 F.sum("_n").alias("points"))
-    gauges = p.where(gauge).groupBy(*series).agg(latest.alias("_l"), F.count(F.lit(1)).alias("_n"))
-    gauges = gauges.groupBy(*keys).agg(F.sum("_l._qty").alias("total"),
-                                       F.sum("_l.count").alias("count"),
-                                       F.sum("_n").alias("points"))
-    return delta.unionByName(cum).unionByName(gauges).groupBy(*keys).agg(
-        F.sum("total").cast("double").alias("total"),
-        F.sum("count").cast("bigint").alias("count"),
+    return p.groupBy(*keys, "series_attrs", "start_part", "kind").agg(
+        F.sum("_qty").alias("sum_qty"), F.sum("count").alias("sum_count"),
+        F.count(F.lit(1)).alias("points"), latest.alias("_l"))
+
+
+def _totals(points: DataFrame, keys: list[str]) -> DataFrame:
+    """Per ``keys``: metric totals respecting temporality, added counts and point counts."""
+    latest_kind = F.col("kind").isin("gauge", "cumulative")
+    return series_partials(points, keys).groupBy(*keys).agg(
+        F.sum(F.when(latest_kind, F.col("_l._qty")).otherwise(F.col("sum_qty"))).cast("double").alias("total"),
+        F.sum(F.when(latest_kind, F.col("_l.count")).otherwise(F.col("sum_count"))).cast("bigint").alias("count"),
         F.sum("points").cast("bigint").alias("points"),
     )
 

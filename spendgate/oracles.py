@@ -17,5 +17,14 @@ def all_sql() -> dict[str, str]:
     return {p.stem: p.read_text() for p in sorted(_PACKAGE.glob("*/*.sql"))}
 
 
+NESTED_RESULTS = frozenset({"budget_violations", "history_summary", "otel_points"})
+"""Queries whose results hold arrays, structs or maps."""
+
+
 def sql(name: str) -> str:
     return all_sql()[name]
+
+
+def flat_sql() -> dict[str, str]:
+    """Reference SQL of the queries whose results are flat columns only."""
+    return {k: v for k, v in all_sql().items() if k not in NESTED_RESULTS}
