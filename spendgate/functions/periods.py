@@ -95,9 +95,24 @@ def windows(as_of: datetime | str) -> Windows:
     )
 
 
-def utc_date(ts: Column) -> Column:
-    """UTC calendar date of a timestamp column (the session zone is UTC)."""
-    return F.to_date(ts)
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(ts: Column | str) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone.
+
+    Computed from epoch microseconds, so a job gives the same dates in any
+    session; rounding is toward earlier days for times before 1970.
+    """
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    days = F.floor(F.unix_micros(ts).cast("decimal(20,0)") / F.lit(MICROS_PER_DAY))
+    return F.date_from_unix_date(days.cast("int"))
+
+
+def utc_midnight(d: Column | str) -> Column:
+    """00:00 UTC of a date as a timestamp, whatever the session time zone."""
+    d = F.col(d) if isinstance(d, str) else d
+    return F.timestamp_seconds(F.unix_date(d).cast("bigint") * F.lit(86400))
 
 
 def period_start_col(period: str, d: Column) -> Column:

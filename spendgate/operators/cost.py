@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendgate.functions.money import group_cost
-from spendgate.functions.periods import windows
+from spendgate.functions.periods import utc_date, utc_midnight, windows
 from spendgate.schemas import COST
 from spendgate.sources.prices import price_table
 from spendgate.sources.usage import adapt_fallback_usage, usage_scan
@@ -68,7 +68,7 @@ def windowed_daily_totals(daily: DataFrame, as_of: datetime | str) -> DataFrame:
     after ``as_of`` (for example when ``as_of`` is a midnight).
     """
     w = windows(as_of)
-    day_start = F.col("usage_date").cast("timestamp")
+    day_start = utc_midnight("usage_date")
     scanned = daily.where((day_start >= F.lit(w.trailing_30d)) & (day_start <= F.lit(w.as_of)))
     return scanned.groupBy("requester", "endpoint_name").agg(
         *_window_sums(day_start, as_of, F.col("request_count")))
@@ -144,7 +144,7 @@ def daily_user_endpoint_totals(usage: DataFrame) -> DataFrame:
     request counts add up to the number of log rows.
     """
     return usage.groupBy("requester", "endpoint_name",
-                         F.to_date("event_time").alias("usage_date")).agg(
+                         utc_date("event_time").alias("usage_date")).agg(
         F.sum("input_tokens").alias("input_tokens"),
         F.sum("output_tokens").alias("output_tokens"),
         F.sum("total_tokens").alias("total_tokens"),

@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendgate.functions.periods import PERIODS, period_end_col, period_start_col, windows
+from spendgate.functions.periods import PERIODS, period_end_col, period_start_col, utc_date, windows
 from spendgate.schemas import COST
 from spendgate.sources.usage import usage_scan
 
@@ -33,7 +33,7 @@ def period_bounds(usage: DataFrame, periods: Iterable[str] = PERIODS) -> DataFra
                  period_end_col(p, d).alias("period_end"))
         for p in periods
     ])
-    dates = usage.select(F.to_date("event_time").alias("usage_date")).where(d.isNotNull()).distinct()
+    dates = usage.select(utc_date("event_time").alias("usage_date")).where(d.isNotNull()).distinct()
     return dates.select(d, F.inline(spans))
 
 
@@ -100,7 +100,7 @@ def daily_rows(usage: DataFrame, as_of: datetime | str, days: int = 30,
         rows = rows.join(users.select("requester").distinct(), "requester", "left_semi")
     elif users is not None:
         rows = rows.where(F.col("requester").isin(list(users)))
-    return (rows.groupBy("requester", F.to_date("event_time").alias("usage_date")).agg(
+    return (rows.groupBy("requester", utc_date("event_time").alias("usage_date")).agg(
         F.sum("input_tokens").alias("input_tokens"),
         F.sum("output_tokens").alias("output_tokens"),
         F.sum("total_tokens").alias("total_tokens"),
@@ -147,7 +147,7 @@ def approx_active_users(usage: DataFrame, relative_sd: float = 0.01) -> DataFram
     shuffles one small sketch per date and task whatever the log size.
     """
     named = F.when(_named(), F.col("requester"))
-    return usage.groupBy(F.to_date("event_time").alias("usage_date")).agg(
+    return usage.groupBy(utc_date("event_time").alias("usage_date")).agg(
         F.approx_count_distinct(named, relative_sd).cast("double").alias("active_users"))
 
 

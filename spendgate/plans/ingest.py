@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType, TimestampType
 
+from spendgate.functions.periods import utc_date
 from spendgate.schemas import FALLBACK, INGESTED_USAGE, USAGE
 from spendgate.sources.usage import fallback_as_usage
 
@@ -41,7 +42,7 @@ LOADS = StructType([
 
 def with_event_date(df: DataFrame) -> DataFrame:
     """Add ``event_date``, the UTC date of ``event_time``."""
-    return df.withColumn("event_date", F.to_date("event_time"))
+    return df.withColumn("event_date", utc_date("event_time"))
 
 
 class UsageTable:

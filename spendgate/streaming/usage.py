@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
-from spendgate.functions.periods import utc
+from spendgate.functions.periods import utc, utc_date
 from spendgate.operators import audit, cost, policy
 from spendgate.plans.cycles import evaluation_changes
 from spendgate.plans.ingest import with_event_date
@@ -80,7 +80,7 @@ def daily_totals_stream(usage: DataFrame, lateness: str = STATE_WINDOW) -> DataF
                  F.sum("output_tokens").alias("output_tokens"),
                  F.sum("total_tokens").alias("total_tokens"),
                  F.count(F.lit(1)).alias("request_count"))
-            .select("requester", "endpoint_name", F.to_date("day.start").alias("usage_date"),
+            .select("requester", "endpoint_name", utc_date("day.start").alias("usage_date"),
                     "input_tokens", "output_tokens", "total_tokens", "request_count"))
 
 
