@@ -146,10 +146,17 @@ def series_partials(points: DataFrame, keys: list[str]) -> DataFrame:
         F.count(F.lit(1)).alias("points"), latest.alias("_l"))
 
 
-def _totals(points: DataFrame, keys: list[str]) -> DataFrame:
-    """Per ``keys``: metric totals respecting temporality, added counts and point counts."""
+def attribute_partials(partials: DataFrame, owners: DataFrame) -> DataFrame:
+    """Per (user, metric, type) totals from session-level series partials.
+
+    ``partials`` comes from :func:`series_partials` keyed by session;
+    ``owners`` has one row per ``session_id``.  Owners join the small
+    per-series rows, never the raw points, so a session holding a large
+    share of all points costs one row here.
+    """
     latest_kind = F.col("kind").isin("gauge", "cumulative")
-    return series_partials(points, keys).groupBy(*keys).agg(
+    j = partials.join(owners.select("session_id", "user_email"), "session_id", "left")
+    return j.groupBy("user_email", "name", "metric_type").agg(
         F.sum(F.when(latest_kind, F.col("_l._qty")).otherwise(F.col("sum_qty"))).cast("double").alias("total"),
         F.sum(F.when(latest_kind, F.col("_l.count")).otherwise(F.col("sum_count"))).cast("bigint").alias("count"),
         F.sum("points").cast("bigint").alias("points"),
@@ -158,7 +165,8 @@ def _totals(points: DataFrame, keys: list[str]) -> DataFrame:
 
 def attribute_metrics(metrics: DataFrame, registrations: DataFrame) -> DataFrame:
     """Metric totals per (user, metric name, type); unknown sessions stay under a NULL user."""
-    return _totals(attributed_points(metrics, registrations), ["user_email", "name", "metric_type"])
+    partials = series_partials(_raw_points(metrics), ["session_id", "name", "metric_type"])
+    return attribute_partials(partials, session_owners(registrations))
 
 
 def unmapped_otel_points(metrics: DataFrame, registrations: DataFrame) -> DataFrame:
@@ -211,21 +219,30 @@ def otel_histogram_quantiles(metrics: DataFrame, registrations: DataFrame) -> Da
     group and bucket in the shuffle, never whole groups), then each quantile
     is interpolated inside the bucket that holds its rank.
     """
-    pts = attributed_points(metrics, registrations).where(F.col("metric_type") == "histogram")
+    pts = _raw_points(metrics.where(F.col("metric_type") == "histogram"))
     keys = ["user_email", "name", "explicit_bounds"]
-    stats = pts.groupBy(*keys).agg(
-        F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("observations"),
+    # One row per point and bucket; a point's count rides on its first row only.
+    exploded = pts.select("session_id", "name", "explicit_bounds",
+                          F.posexplode_outer("bucket_counts").alias("pos", "c"), "count", "min", "max")
+    first_row = F.col("pos").isNull() | (F.col("pos") == 0)
+    per_session = exploded.groupBy("session_id", "name", "explicit_bounds", "pos").agg(
+        F.sum("c").alias("c"), F.sum(F.when(first_row, F.col("count"))).alias("n"),
         F.min("min").alias("lo"), F.max("max").alias("hi"))
-    per_bucket = pts.select(*keys, F.posexplode("bucket_counts").alias("pos", "c")) \
-        .groupBy(*keys, "pos").agg(F.sum("c").alias("c"))
+    owned = per_session.join(session_owners(registrations).select("session_id", "user_email"),
+                             "session_id", "left")
+    per_bucket = owned.groupBy(*keys, "pos").agg(
+        F.sum("c").alias("c"), F.sum("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi"))
     # A group's array has one entry per bucket: bounded by the histogram's layout.
     merged = per_bucket.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct("pos", "c"))).alias("buckets"))
-    j = stats.join(merged, keys, "left").withColumn(
-        "buckets", F.coalesce(F.col("buckets"), F.array().cast("array<struct<pos:int,c:bigint>>")))
-    return j.select(*keys, "observations",
-                    _bucket_estimate(0.5).cast("double").alias("p50"),
-                    _bucket_estimate(0.95).cast("double").alias("p95"))
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("observations"),
+        F.min("lo").alias("lo"), F.max("hi").alias("hi"),
+        F.sort_array(F.collect_list(F.when(F.col("pos").isNotNull(),
+                                           F.struct(F.col("pos").cast("int").alias("pos"),
+                                                    F.col("c").cast("bigint").alias("c")))))
+        .alias("buckets"))
+    return merged.select(*keys, "observations",
+                         _bucket_estimate(0.5).cast("double").alias("p50"),
+                         _bucket_estimate(0.95).cast("double").alias("p95"))
 
 
 def otel_cost(metrics: DataFrame, registrations: DataFrame, as_of: datetime | str,
@@ -234,10 +251,11 @@ def otel_cost(metrics: DataFrame, registrations: DataFrame, as_of: datetime | st
     w = windows(as_of)
     lo = int(w.trailing_30d.timestamp()) * 1_000_000_000
     hi = int(w.as_of.timestamp() * 1_000_000) * 1_000
-    pts = attributed_points(metrics.where(F.col("name") == metric), registrations)
-    return pts.where((F.col("time_ns") >= lo) & (F.col("time_ns") <= hi)
-                     & F.col("user_email").isNotNull() & (F.col("metric_type") == "sum")) \
-        .groupBy("user_email").agg(F.sum("value").alias("otel_cost"))
+    pts = _raw_points(metrics.where((F.col("name") == metric) & (F.col("metric_type") == "sum")))
+    per_session = pts.where((F.col("time_ns") >= lo) & (F.col("time_ns") <= hi)) \
+        .groupBy("session_id").agg(F.sum("value").alias("v"))
+    owned = per_session.join(session_owners(registrations), "session_id")
+    return owned.groupBy("user_email").agg(F.sum("v").alias("otel_cost"))
 
 
 def otel_cost_reconciliation(metrics: DataFrame, registrations: DataFrame, costs: DataFrame,
