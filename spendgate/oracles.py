@@ -1,4 +1,4 @@
-"""Reference SQL, one ``<query>.sql`` file beside each operator module.
+"""Specification SQL, one ``<query>.sql`` file beside each operator module.
 
 Each file states in plain DuckDB SQL, over views named after the tables,
 what a query returns at the default clock (2026-11-26 12:00 UTC).  Tests
@@ -13,7 +13,7 @@ _PACKAGE = Path(__file__).resolve().parent
 
 
 def all_sql() -> dict[str, str]:
-    """Query name -> SQL text for every reference SQL file in the package."""
+    """Query name -> SQL text for every specification SQL file in the package."""
     return {p.stem: p.read_text() for p in sorted(_PACKAGE.glob("*/*.sql"))}
 
 
@@ -26,5 +26,5 @@ def sql(name: str) -> str:
 
 
 def flat_sql() -> dict[str, str]:
-    """Reference SQL of the queries whose results are flat columns only."""
+    """Specification SQL of the queries whose results are flat columns only."""
     return {k: v for k, v in all_sql().items() if k not in NESTED_RESULTS}

@@ -54,6 +54,18 @@ def estimated_count(count: Column, chars: Column) -> Column:
     return F.coalesce(count, F.floor((chars + F.lit(1)) / F.lit(4)).cast("bigint"))
 
 
+def estimate_from_text(df: DataFrame, text_col: str, count_col: str) -> DataFrame:
+    """Fill missing ``count_col`` values from the text: ``floor((characters + 1) / 4)``.
+
+    Adds ``<count_col>_estimated``, true exactly where the text was used.
+    """
+    chars = F.length(F.col(text_col)).cast("bigint")
+    return df.withColumns({
+        f"{count_col}_estimated": F.col(count_col).isNull() & F.col(text_col).isNotNull(),
+        count_col: estimated_count(F.col(count_col).cast("bigint"), chars),
+    })
+
+
 def estimate_tokens(fallback: DataFrame) -> DataFrame:
     """Fill missing fallback token counts from character counts, flagging fills."""
     return fallback.select(

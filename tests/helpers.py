@@ -58,6 +58,6 @@ def duck_rows(con, sql: str):
 def assert_same_rows(df, con, sql: str):
     got, want = spark_rows(df), duck_rows(con, sql)
     cols = df.columns
-    assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from the reference SQL"
+    assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from the specification SQL"
     for g, w in zip(got, want):
         assert g == w, f"row differs:\n spark {dict(zip(cols, g))}\n sql   {dict(zip(cols, w))}"

@@ -466,3 +466,17 @@ def test_audit_details_are_json_with_nulls(spark):
     assert rows[0].id > 4 and rows[0].user_id is None
     assert json.loads(rows[0].details) == {"daily": None, "weekly": 2.0, "monthly": 3.0, "propagated_count": 5}
     assert next_id_base(table(spark, "audit_log", [])) is not None
+
+
+def test_estimate_from_text_and_otel_table_creation(spark, tmp_path):
+    from spendgate.sources.otel import otel_table
+    from spendgate.sources.usage import estimate_from_text
+
+    # Made-up conversation snippets for the test.
+    df = spark.createDataFrame([("", None), ("abc", None), ("abcdefg", 5), (None, None)],
+                               "text string, tokens bigint")
+    got = [(r.tokens, r.tokens_estimated) for r in estimate_from_text(df, "text", "tokens").collect()]
+    assert got == [(0, True), (1, True), (5, False), (None, False)]
+    path = str(tmp_path / "otel")
+    assert otel_table(spark, path).count() == 0
+    assert otel_table(spark, path).schema == schemas.OTEL_METRICS

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns exactly what the SQL returns."""
+"""Every query with specification SQL returns exactly what the SQL returns."""
 
 import pytest
 
@@ -11,7 +11,7 @@ NAMES = sorted(oracles.all_sql())
 
 @pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_specification_sql(spark, name, scale):
     from tests.conftest import data_root
 
     data = f"{data_root()}/{scale}"
