@@ -56,3 +56,21 @@ def test_stream_session_mappings_equal_batch(spark, sf001):
 def test_stream_otel_attribution_equals_batch(spark, sf001):
     assert spark_rows(stream_jobs.stream_otel_attribution(spark, sf001)) == \
         spark_rows(jobs.attribute_metrics(spark, sf001))
+
+
+def test_scheduled_run_expires_warnings_without_new_rows(spark, sf0001):
+    from spendgate.session import new_work_dir
+    from spendgate.sources.state import StateStore
+    from spendgate.streaming import usage as us
+
+    root = new_work_dir(spark, "stream-scheduled")
+    store = StateStore(spark, f"{root}/state", seed_dir=sf0001)
+    service = us.UsageService(store, us.daily_totals_table(spark, f"{root}/totals"),
+                              read_table(spark, sf0001, "endpoint_prices"), as_of=END)
+    stream_jobs._run(service.start(us.usage_stream(spark, stream_jobs.stream_source(sf0001, "request_log")),
+                                   f"{root}/_checkpoint"))
+    later = datetime(2026, 12, 8, tzinfo=timezone.utc)
+    assert service.run_scheduled(later)
+    assert not service.run_scheduled(later)
+    warnings_after = store.read("budget_warnings")
+    assert warnings_after.where(F.col("is_active") & (F.col("expires_at") <= F.lit(later))).count() == 0
