@@ -74,3 +74,40 @@ def test_scheduled_run_expires_warnings_without_new_rows(spark, sf0001):
     assert not service.run_scheduled(later)
     warnings_after = store.read("budget_warnings")
     assert warnings_after.where(F.col("is_active") & (F.col("expires_at") <= F.lit(later))).count() == 0
+
+
+def test_streams_resume_from_checkpoint_without_loss_or_duplicates(spark, sf001, tmp_path):
+    import pyarrow.parquet as pq
+
+    from spendgate.schemas import INGESTED_USAGE
+    from spendgate.streaming import usage as us
+
+    # Land the log in two files, restarting the streams between them.
+    log = pq.read_table(f"{sf001}/request_log.parquet")
+    half = log.num_rows // 2
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    out = str(tmp_path / "out")
+    totals = us.daily_totals_table(spark, str(tmp_path / "totals"))
+
+    def run():
+        stream = us.usage_stream(spark, str(landing), max_files_per_trigger=1)
+        for q in us.start_ingest(stream, out, str(tmp_path / "cp-ingest")):
+            stream_jobs._run(q)
+        q = (us.daily_totals_stream(us.usage_stream(spark, str(landing), max_files_per_trigger=1))
+             .writeStream.outputMode("update").foreachBatch(totals.write_batch)
+             .option("checkpointLocation", str(tmp_path / "cp-totals")).trigger(availableNow=True).start())
+        stream_jobs._run(q)
+
+    pq.write_table(log.slice(0, half), landing / "part-1.parquet")
+    run()
+    pq.write_table(log.slice(half), landing / "part-2.parquet")
+    run()
+    run()  # nothing new: changes nothing
+    ingested = spark.read.schema(INGESTED_USAGE).parquet(f"{out}/data")
+    assert spark_rows(ingested) == spark_rows(jobs.ingest_request_log(spark, sf001))
+    # Rows over 31 days behind the newest event leave the state; recent dates are exact.
+    batch = jobs.daily_user_endpoint_totals(spark, sf001)
+    newest = batch.agg(F.max("usage_date")).first()[0]
+    recent = batch.where(F.col("usage_date") >= F.date_sub(F.lit(newest), 30))
+    assert spark_rows(us.recent_daily_totals(totals.read())) == spark_rows(recent)
