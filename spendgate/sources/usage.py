@@ -24,7 +24,12 @@ def usage_scan(usage: DataFrame, since: datetime | str, as_of: datetime | str) -
     repeated rows all stay.  Rows with NULL ``event_time`` fall outside.
     """
     lo, hi = utc(since), utc(as_of)
-    return usage.where((F.col("event_time") >= F.lit(lo)) & (F.col("event_time") <= F.lit(hi)))
+    rows = usage.where((F.col("event_time") >= F.lit(lo)) & (F.col("event_time") <= F.lit(hi)))
+    if "event_date" in usage.columns:
+        # The ingested table is partitioned by the UTC date of event_time; Spark does not
+        # derive that bound from event_time, so state it for partition pruning.
+        rows = rows.where(F.col("event_date").between(F.lit(lo.date()), F.lit(hi.date())))
+    return rows
 
 
 def _plus_or_null(a: Column, b: Column) -> Column:

@@ -166,3 +166,22 @@ def test_evaluation_cycle_keys_and_ids_are_unique(spark, sf001):
     new = jobs.new_warnings(spark, sf001)
     active_new = out.join(new.select("user_id", "reason"), ["user_id", "reason"]).where("is_active")
     assert active_new.count() == new.count()
+
+
+def test_scan_of_ingested_table_prunes_date_partitions(spark, sf001):
+    from spendgate.operators import cost
+
+    table = UsageTable(spark, new_work_dir(spark, "ingest-prune"))
+    table.load_request_log(table_path(sf001, "request_log"))
+    usage = table.read()
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        cost.user_costs(usage, read_table(spark, sf001, "endpoint_prices"), AS_OF).explain()
+    plan = buf.getvalue()
+    assert "PartitionFilters: [isnotnull(event_date" in plan and "2026-10-27" in plan
+    got = sorted(map(tuple, cost.user_costs(usage, read_table(spark, sf001, "endpoint_prices"), AS_OF).collect()), key=str)
+    want = sorted(map(tuple, jobs.user_costs(spark, sf001, AS_OF).collect()), key=str)
+    assert got == want
