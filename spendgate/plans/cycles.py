@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendgate.functions.periods import utc
-from spendgate.operators import audit, cost, policy, warnings
+from spendgate.operators import audit, cost, enforcement, policy, telemetry, warnings
 from spendgate.operators.enforcement import costs_for_evaluation, merge_snapshots
 from spendgate.session import work_root
 from spendgate.sources.state import StateStore, run_id
@@ -178,3 +178,72 @@ def cycle_replay(store: StateStore, usage: DataFrame, prices: DataFrame,
         done += user_sync_cycle(store, usage, t)
         done += evaluation_cycle(store, usage, prices, t)
     return done
+
+
+def store_snapshots(store: StateStore, usage: DataFrame, prices: DataFrame,
+                    as_of: datetime | str) -> bool:
+    """Price usage at ``as_of`` and write the merged snapshots (none is ever deleted)."""
+    as_of = utc(as_of)
+    return store.run(run_id(as_of, "snapshots"), "snapshots", as_of, lambda st: {
+        "usage_snapshots": merge_snapshots(st.read("usage_snapshots"),
+                                           cost.user_costs(usage, prices, as_of), as_of)})
+
+
+def publish_verdicts(store: StateStore, directory: DataFrame, as_of: datetime | str) -> bool:
+    """Write the allow/deny table for every directory user from the stored state."""
+    as_of = utc(as_of)
+    return store.run(run_id(as_of, "verdicts"), "verdicts", as_of, lambda st: {
+        "budget_verdicts": enforcement.check_budgets(
+            directory, st.read("budget_configs"), st.read("default_budgets"),
+            st.read("usage_snapshots"))})
+
+
+def expire_and_audit(store: StateStore, as_of: datetime | str) -> bool:
+    """Resolve every ended warning and audit each one."""
+    as_of = utc(as_of)
+
+    def build(st: StateStore):
+        old = st.read("budget_warnings")
+        entries = audit.resolve_warning_entries(warnings.expired_warnings(old, as_of))
+        return {"budget_warnings": warnings.expire_warnings(old, as_of),
+                "audit_log": audit.audit_rows(st.read("audit_log"), entries, as_of)}
+
+    return store.run(run_id(as_of, "expire-warnings"), "expire-warnings", as_of, build)
+
+
+def resolve_and_audit(store: StateStore, keys: DataFrame, as_of: datetime | str) -> bool:
+    """Resolve warnings by hand; audit matched rows only, with user and reason."""
+    as_of = utc(as_of)
+
+    def build(st: StateStore):
+        old = st.read("budget_warnings")
+        entries = audit.resolve_warning_entries(warnings.matched_keys(old, keys))
+        return {"budget_warnings": warnings.resolve_warnings(old, keys, as_of),
+                "audit_log": audit.audit_rows(st.read("audit_log"), entries, as_of)}
+
+    return store.run(run_id(as_of, "resolve-warnings"), "resolve-warnings", as_of, build)
+
+
+def propagate_and_count(store: StateStore, as_of: datetime | str) -> int:
+    """Apply the current default to every non-custom row; returns how many rows it rewrote."""
+    as_of = utc(as_of)
+    counted: list[int] = []
+
+    def build(st: StateStore):
+        configs, defaults = st.read("budget_configs"), st.read("default_budgets")
+        counted.append(configs.agg(F.count_if(~F.col("is_custom"))).first()[0]
+                       if defaults.limit(1).count() else 0)
+        return {"budget_configs": policy.propagate_default(configs, defaults, as_of)}
+
+    store.run(run_id(as_of, "propagate-default"), "propagate-default", as_of, build)
+    return counted[0] if counted else 0
+
+
+def store_session_mappings(store: StateStore, registrations: DataFrame, batch: str) -> bool:
+    """Merge a batch of registrations into the stored session mapping.
+
+    ``batch`` names the registrations (for example their landing file), so
+    merging the same batch again is skipped; merging is idempotent anyway.
+    """
+    return store.run(f"sessions-{batch}", "sessions", None, lambda st: {
+        "session_mappings": telemetry.merge_sessions(st.read("session_mappings"), registrations)})

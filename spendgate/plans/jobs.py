@@ -10,6 +10,7 @@ state write it under the cluster's checkpoint folder and return the new table.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
@@ -23,7 +24,9 @@ from spendgate.session import new_work_dir
 from spendgate.sources import prices as prices_source
 from spendgate.sources import usage as usage_source
 from spendgate.sources.state import APPEND_ONLY, StateStore
-from spendgate.sources.tables import read_or_empty, read_table, table_path
+from spendgate.sources.tables import read_table, table_path
+
+log = logging.getLogger(__name__)
 
 DEFAULT_AS_OF = datetime(2026, 11, 26, 12, 0, tzinfo=timezone.utc)
 """Default evaluation clock: just after the bundled state dump (11:55 UTC)."""
@@ -206,13 +209,20 @@ def append_default(spark: SparkSession, data_dir: str, daily=DEFAULT_LIMITS[0],
 
 
 def propagate_default(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return policy.propagate_default(_t(spark, data_dir, "budget_configs"),
-                                    _t(spark, data_dir, "default_budgets"), as_of)
+    """Copy the current default onto every non-custom row, write the configs, log the count."""
+    store = _store(spark, data_dir, "propagate-default")
+    changed = cycles.propagate_and_count(store, as_of)
+    log.info("propagated the current default to %d non-custom budget rows", changed)
+    return store.read("budget_configs")
 
 
 def enroll_users(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return policy.enroll_users(_t(spark, data_dir, "request_log"), _t(spark, data_dir, "budget_configs"),
-                               _t(spark, data_dir, "default_budgets"), as_of)
+    """Enroll new requesters (appended to the configs, each audited); returns the new rows."""
+    store = _store(spark, data_dir, "enroll")
+    cycles.user_sync_cycle(store, _t(spark, data_dir, "request_log"), as_of)
+    before = _t(spark, data_dir, "budget_configs").select("entity_type", "entity_id")
+    after = store.read("budget_configs")
+    return after.join(before, ["entity_type", "entity_id"], "left_anti").select(*after.columns)
 
 
 def _changes_job(spark, data_dir, as_of, actions):
@@ -254,8 +264,11 @@ def _enforcement_inputs(spark, data_dir):
 
 
 def merge_snapshots(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return enforcement.merge_snapshots(_t(spark, data_dir, "usage_snapshots"),
-                                       user_costs(spark, data_dir, as_of), as_of)
+    """Price usage at ``as_of``, write the merged snapshots and return them."""
+    store = _store(spark, data_dir, "snapshots")
+    cycles.store_snapshots(store, _t(spark, data_dir, "request_log"),
+                           _t(spark, data_dir, "endpoint_prices"), as_of)
+    return store.read("usage_snapshots")
 
 
 def snapshot_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,8 +282,11 @@ def budget_violations(spark: SparkSession, data_dir: str) -> DataFrame:
                                          _t(spark, data_dir, "default_budgets"))
 
 
-def check_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enforcement.check_budgets(*_enforcement_inputs(spark, data_dir))
+def check_budgets(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Publish the allow/deny table for every directory user and return it."""
+    store = _store(spark, data_dir, "verdicts")
+    cycles.publish_verdicts(store, _t(spark, data_dir, "user_directory"), as_of)
+    return store.read("budget_verdicts")
 
 
 def budget_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,7 +328,10 @@ def active_warnings(spark: SparkSession, data_dir: str, users=None) -> DataFrame
 
 
 def expire_warnings(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return warnings.expire_warnings(_t(spark, data_dir, "budget_warnings"), as_of)
+    """Resolve every ended warning (each audited), write the table and return it."""
+    store = _store(spark, data_dir, "expire")
+    cycles.expire_and_audit(store, as_of)
+    return store.read("budget_warnings")
 
 
 def resolve_warnings(spark: SparkSession, data_dir: str, keys=None, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -320,7 +339,9 @@ def resolve_warnings(spark: SparkSession, data_dir: str, keys=None, as_of=DEFAUL
     stored = _t(spark, data_dir, "budget_warnings")
     if keys is None:
         keys = stored.where(F.col("reason") == "monthly_limit").select("user_id", "reason")
-    return warnings.resolve_warnings(stored, keys, as_of)
+    store = _store(spark, data_dir, "resolve")
+    cycles.resolve_and_audit(store, keys, as_of)
+    return store.read("budget_warnings")
 
 
 def append_audit(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -362,9 +383,11 @@ def cycle_replay(spark: SparkSession, data_dir: str, start=DEFAULT_AS_OF,
 # --- sessions and telemetry -----------------------------------------------------
 
 def merge_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Session mapping from registrations, merged into the stored mapping (empty if absent)."""
-    mappings = read_or_empty(spark, table_path(data_dir, "session_mappings"), "session_mappings")
-    return telemetry.merge_sessions(mappings, _t(spark, data_dir, "session_registrations"))
+    """Merge the registrations into the stored session mapping (empty if absent); write it."""
+    store = _store(spark, data_dir, "sessions")
+    cycles.store_session_mappings(store, _t(spark, data_dir, "session_registrations"),
+                                  "session_registrations")
+    return store.read("session_mappings")
 
 
 def session_owner_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

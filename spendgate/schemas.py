@@ -266,6 +266,16 @@ POINT_KINDS = ("gauge", "sum", "histogram", "exponential_histogram", "summary")
 
 # --- Derived shapes ---
 
+VERDICTS = _fields(
+    ("user_email", StringType()),
+    ("allowed", BooleanType()),
+    ("reason", StringType()),
+    ("usage", MONEY),
+    ("limit", MONEY),
+    ("period", StringType()),
+)
+"""The allow/deny table read by the per-request budget check."""
+
 INGESTED_USAGE = StructType(USAGE.fields + [StructField("event_date", DateType(), True)])
 
 TABLES: dict[str, StructType] = {
@@ -282,6 +292,7 @@ TABLES: dict[str, StructType] = {
     "session_mappings": SESSION_MAPPINGS,
     "otel_metrics": OTEL_METRICS,
     "user_directory": USER_DIRECTORY,
+    "budget_verdicts": VERDICTS,
 }
 
 STATE_TABLES = (

@@ -185,3 +185,25 @@ def test_scan_of_ingested_table_prunes_date_partitions(spark, sf001):
     got = sorted(map(tuple, cost.user_costs(usage, read_table(spark, sf001, "endpoint_prices"), AS_OF).collect()), key=str)
     want = sorted(map(tuple, jobs.user_costs(spark, sf001, AS_OF).collect()), key=str)
     assert got == want
+
+
+def test_expiry_and_resolve_jobs_audit_each_row_once(spark, sf001):
+    import json
+
+    from spendgate.operators import warnings as w
+
+    stored = read_table(spark, sf001, "budget_warnings")
+    expired = w.expired_warnings(stored, AS_OF).count()
+    store = StateStore(spark, new_work_dir(spark, "expire-audit"), seed_dir=sf001)
+    assert cycles.expire_and_audit(store, AS_OF)
+    assert not cycles.expire_and_audit(store, AS_OF)
+    log = store.read("audit_log")
+    new = log.where(F.col("created_at") == F.lit(AS_OF)).collect()
+    assert len(new) == expired and all(r.action == "resolve_warning" for r in new)
+    assert all(set(json.loads(r.details)) == {"reason"} for r in new)
+    keys = spark.createDataFrame([("nobody@x", "daily_limit")], "user_id string, reason string") \
+        .unionByName(stored.select("user_id", "reason").limit(2))
+    later = AS_OF + timedelta(hours=1)
+    assert cycles.resolve_and_audit(store, keys, later)
+    assert store.read("audit_log").where(F.col("created_at") == F.lit(later)).count() == 2
+    assert log.select("id").distinct().count() == log.count()
