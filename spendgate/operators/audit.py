@@ -85,10 +85,16 @@ def save_default_entries(version: DataFrame) -> DataFrame:
                                 propagated_count=F.col("propagated_count")))
 
 
-def audit_rows(log: DataFrame, new_entries: DataFrame, as_of: datetime | str) -> DataFrame:
-    """The entries as audit rows: new unique ids above the log's, ``created_at = as_of``."""
+def audit_rows(log: DataFrame, new_entries: DataFrame, as_of: datetime | str,
+               id_base: Column | None = None) -> DataFrame:
+    """The entries as audit rows: new unique ids above the log's, ``created_at = as_of``.
+
+    ``id_base`` is the greatest id in use when the caller knows it; otherwise
+    it is read from ``log``.
+    """
     rows = new_entries.select(*ENTRY_COLUMNS).withColumn("created_at", F.lit(utc(as_of)))
-    return with_new_ids(rows, next_id_base(log), ENTRY_COLUMNS).select(*AUDIT_COLUMNS)
+    base = id_base if id_base is not None else next_id_base(log)
+    return with_new_ids(rows, base, ENTRY_COLUMNS).select(*AUDIT_COLUMNS)
 
 
 def append_audit(log: DataFrame, new_entries: DataFrame, as_of: datetime | str) -> DataFrame:

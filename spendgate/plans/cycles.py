@@ -51,7 +51,7 @@ def evaluation_tables(store, costs: DataFrame, as_of: datetime) -> dict[str, Dat
     """New snapshots, warnings and audit rows of one evaluation from per-requester costs."""
     tables = evaluation_changes(store, costs, as_of)
     entries = tables.pop("audit_entries")
-    tables["audit_log"] = audit.audit_rows(store.read("audit_log"), entries, as_of)
+    tables["audit_log"] = audit.audit_rows(store.read("audit_log"), entries, as_of, store.audit_id_base())
     return tables
 
 
@@ -80,7 +80,7 @@ def user_sync_cycle(store: StateStore, usage: DataFrame, as_of: datetime | str)
         entries = audit.auto_assign_entries(enrolled, policy.AUTO_ASSIGN_SOURCE)
         return {
             "budget_configs": configs.unionByName(enrolled),
-            "audit_log": audit.audit_rows(st.read("audit_log"), entries, as_of),
+            "audit_log": audit.audit_rows(st.read("audit_log"), entries, as_of, st.audit_id_base()),
         }
 
     return store.run(run_id(as_of, "user-sync"), "user-sync", as_of, build)
@@ -106,8 +106,8 @@ def set_default_budget(store: StateStore, daily, weekly, monthly, updated_by: st
         return {
             "default_budgets": defaults,
             "budget_configs": policy.propagate_default(configs, defaults, as_of),
-            "audit_log": audit.audit_rows(st.read("audit_log"),
-                                          audit.save_default_entries(version), as_of),
+            "audit_log": audit.audit_rows(st.read("audit_log"), audit.save_default_entries(version),
+                                          as_of, st.audit_id_base()),
         }
 
     return store.run(run_id(as_of, "default-budget"), "default-budget", as_of, build)
@@ -143,7 +143,7 @@ def apply_budget_changes(store: StateStore, changes: DataFrame, as_of: datetime
                 audit.delete_budget_entries(removed))
         tables = {
             "budget_configs": new_configs,
-            "audit_log": audit.audit_rows(log, entries, as_of),
+            "audit_log": audit.audit_rows(log, entries, as_of, st.audit_id_base()),
         }
         if actions != "delete":
             tables["rejected_budget_changes"] = rejected
@@ -206,7 +206,7 @@ def expire_and_audit(store: StateStore, as_of: datetime | str) -> bool:
         old = st.read("budget_warnings")
         entries = audit.resolve_warning_entries(warnings.expired_warnings(old, as_of))
         return {"budget_warnings": warnings.expire_warnings(old, as_of),
-                "audit_log": audit.audit_rows(st.read("audit_log"), entries, as_of)}
+                "audit_log": audit.audit_rows(st.read("audit_log"), entries, as_of, st.audit_id_base())}
 
     return store.run(run_id(as_of, "expire-warnings"), "expire-warnings", as_of, build)
 
@@ -219,7 +219,7 @@ def resolve_and_audit(store: StateStore, keys: DataFrame, as_of: datetime | str)
         old = st.read("budget_warnings")
         entries = audit.resolve_warning_entries(warnings.matched_keys(old, keys))
         return {"budget_warnings": warnings.resolve_warnings(old, keys, as_of),
-                "audit_log": audit.audit_rows(st.read("audit_log"), entries, as_of)}
+                "audit_log": audit.audit_rows(st.read("audit_log"), entries, as_of, st.audit_id_base())}
 
     return store.run(run_id(as_of, "resolve-warnings"), "resolve-warnings", as_of, build)
 

@@ -25,7 +25,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from spendgate.schemas import STATE_TABLES
+from spendgate.schemas import STATE_TABLES, TABLES
 from spendgate.sources.tables import empty_table, read_or_empty, table_path
 
 APPEND_ONLY = {"audit_log"}
@@ -39,6 +39,7 @@ LEDGER = StructType([
     StructField("path", StringType(), False),
     StructField("tables", StringType(), True),
     StructField("completed_at", TimestampType(), True),
+    StructField("audit_high_id", LongType(), True),
 ])
 
 
@@ -51,6 +52,7 @@ class StateStore:
         self.seed_dir = seed_dir
         self._locked = False
         self._cache = None
+        self._rows = None
 
     # --- filesystem helpers (Hadoop FileSystem, so any cluster store works) ---
     def _fs_path(self, path: str):
@@ -65,17 +67,37 @@ class StateStore:
         fs.mkdirs(p.getParent())
         if not fs.createNewFile(p):
             raise RuntimeError(f"another writer holds {self.root}/_writer.lock")
-        self._locked, self._cache = True, None
+        self._locked, self._cache, self._rows = True, None, None
         try:
             yield
         finally:
-            self._locked, self._cache = False, None
+            self._locked, self._cache, self._rows = False, None, None
             fs.delete(p, False)
 
     # --- ledger ---
     def ledger(self) -> DataFrame:
         return read_or_empty_ledger(self.spark, f"{self.root}/_ledger")
 
+    def audit_id_base(self):
+        """Scalar column: the greatest audit id so far.
+
+        Runs record the highest audit id they wrote in the ledger, so after the
+        first run this is a literal and the audit log is never rescanned.
+        """
+        from pyspark.sql import functions as F
+
+        from spendgate.functions.ids import next_id_base
+
+        marks = [r["audit_high_id"] for r in self._ledger_rows() if r["audit_high_id"] is not None]
+        if marks:
+            return F.lit(max(marks)).cast("bigint")
+        return next_id_base(self.read("audit_log"))
+
+    def _ledger_rows(self):
+        if self._rows is None or not self._locked:
+            self._rows = self.ledger().select("seq", "audit_high_id").collect()
+        return self._rows
+
     def _entries(self) -> list[tuple[int, str, str, list[str]]]:
         """``(seq, run_id, path, tables)`` of completed runs, oldest first.
 
@@ -130,14 +152,29 @@ class StateStore:
             df.write.mode("errorifexists").parquet(f"{attempt}/{name}")
 
     def commit(self, run_id: str, kind: str, as_of: datetime, attempt: str, tables) -> None:
-        """Record a run as complete; ``seq`` orders runs (the writer lock is held)."""
+        """Record a run as complete; ``seq`` orders runs (the writer lock is held).
+
+        The highest audit id so far is carried forward, taken from this run's
+        own audit rows when it wrote any (a small read of just those rows).
+        """
+        from pyspark.sql import functions as F
+
         entries = self._entries()
         seq = (entries[-1][0] if entries else 0) + 1
-        row = (seq, run_id, kind, as_of, attempt, ",".join(tables), datetime.now(timezone.utc))
+        high = [r["audit_high_id"] for r in self._ledger_rows() if r["audit_high_id"] is not None]
+        if "audit_log" in tables:
+            written = self.spark.read.schema(TABLES["audit_log"]).parquet(f"{attempt}/audit_log") \
+                .agg(F.max("id")).first()[0]
+            if written is not None:
+                high.append(written)
+        row = (seq, run_id, kind, as_of, attempt, ",".join(tables), datetime.now(timezone.utc),
+               max(high) if high else None)
         self.spark.createDataFrame([row], LEDGER).coalesce(1).write.mode("append") \
             .parquet(f"{self.root}/_ledger")
         if self._cache is not None:
             self._cache.append((seq, run_id, attempt, list(tables)))
+        if self._rows is not None:
+            self._rows.append({"seq": seq, "audit_high_id": row[-1]})
 
     def run(self, run_id: str, kind: str, as_of: datetime, build) -> bool:
         """Run ``build(store) -> {table: DataFrame}`` once for ``run_id``.

@@ -5,6 +5,10 @@ micro-batch writes the rows it received into its own folder and records the
 batch in a ledger last; readers take, per key, the row of the greatest batch
 id.  Totals are therefore replaced, never added, and a replayed batch (same
 batch id after a restart) finds its ledger entry and writes nothing again.
+
+Every ``compact_every`` batches the current rows are folded into a base
+folder, so a read touches the last base and the batches after it, not the
+whole history.
 """
 
 from __future__ import annotations
@@ -14,22 +18,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 BATCHES = StructType([
     StructField("batch_id", LongType(), False),
     StructField("path", StringType(), False),
+    StructField("is_base", BooleanType(), True),
 ])
 
 
 class LatestRowsTable:
     """Rows keyed by ``keys``; every batch replaces the rows of the keys it carries."""
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: StructType):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: StructType,
+                 compact_every: int = 50):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
+        self.compact_every = compact_every
 
     def batches(self) -> DataFrame:
         from pyspark.sql.utils import AnalysisException
@@ -49,14 +56,37 @@ class LatestRowsTable:
             return False
         path = f"{self.root}/batches/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         batch.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
-        self.spark.createDataFrame([(batch_id, path)], BATCHES).coalesce(1).write \
-            .mode("append").parquet(f"{self.root}/_batches")
+        self._record(batch_id, path, False)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact()
         return True
 
+    def _record(self, batch_id: int, path: str, is_base: bool) -> None:
+        self.spark.createDataFrame([(batch_id, path, is_base)], BATCHES).coalesce(1).write \
+            .mode("append").parquet(f"{self.root}/_batches")
+
+    def _live_paths(self) -> list[str]:
+        """The latest base folder and the batch folders written after it."""
+        rows = self.batches().collect()
+        bases = [r for r in rows if r["is_base"]]
+        base_id = max((r["batch_id"] for r in bases), default=-1)
+        paths = {r["batch_id"]: r["path"] for r in rows if not r["is_base"] and r["batch_id"] > base_id}
+        base = [max(bases, key=lambda r: (r["batch_id"], r["path"]))["path"]] if bases else []
+        return base + [paths[b] for b in sorted(paths)]
+
+    def compact(self) -> None:
+        """Fold the current rows into one base folder tagged with the last batch id."""
+        rows = self.batches().where(~F.coalesce(F.col("is_base"), F.lit(False)))
+        last = rows.agg(F.max("batch_id")).first()[0]
+        if last is None:
+            return
+        path = f"{self.root}/batches/{last:012d}-base-{uuid.uuid4().hex[:8]}"
+        self.read().write.mode("errorifexists").parquet(path)
+        self._record(last, path, True)
+
     def read(self) -> DataFrame:
         """The current table: per key, the row from the latest batch that carried it."""
-        paths = [r["path"] for r in
-                 self.batches().groupBy("batch_id").agg(F.min("path").alias("path")).collect()]
+        paths = self._live_paths()
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         # One scan over all batch folders; the batch id is part of each folder name.

@@ -135,7 +135,8 @@ class UsageService:
                 entries = eval_entries if entries is None else entries.unionByName(eval_entries)
                 tables.update(evaluated)
             if entries is not None:
-                tables["audit_log"] = audit.audit_rows(st.read("audit_log"), entries, as_of)
+                tables["audit_log"] = audit.audit_rows(st.read("audit_log"), entries, as_of,
+                                                       st.audit_id_base())
             return tables
         return build
 
@@ -176,3 +177,6 @@ class _Overlay:
 
     def read(self, table: str) -> DataFrame:
         return self.changed[table] if table in self.changed else self.store.read(table)
+
+    def audit_id_base(self):
+        return self.store.audit_id_base()

@@ -111,3 +111,18 @@ def test_streams_resume_from_checkpoint_without_loss_or_duplicates(spark, sf001,
     newest = batch.agg(F.max("usage_date")).first()[0]
     recent = batch.where(F.col("usage_date") >= F.date_sub(F.lit(newest), 30))
     assert spark_rows(us.recent_daily_totals(totals.read())) == spark_rows(recent)
+
+
+def test_latest_rows_table_compaction_keeps_the_same_rows(spark, tmp_path):
+    from spendgate.streaming.sink import LatestRowsTable
+
+    schema = "k string, v bigint"
+    table = LatestRowsTable(spark, str(tmp_path / "t"), ["k"], spark.createDataFrame([], schema).schema,
+                            compact_every=3)
+    for b in range(7):
+        rows = [("a", b), (f"only{b}", b)] if b % 2 else [("a", 10 * b)]
+        assert table.write_batch(spark.createDataFrame(rows, schema), b)
+    assert not table.write_batch(spark.createDataFrame([("a", -1)], schema), 4)
+    got = dict(map(tuple, table.read().collect()))
+    assert got == {"a": 60, "only1": 1, "only3": 3, "only5": 5}
+    assert table.batches().where("is_base").count() == 2
