@@ -106,9 +106,9 @@ class StateStore:
         else can commit then) and re-read otherwise.
         """
         if self._cache is None:
-            rows = self.ledger().select("seq", "run_id", "path", "tables").collect()
-            entries = sorted((r["seq"], r["run_id"], r["path"], (r["tables"] or "").split(","))
-                             for r in rows)
+            rows = self.ledger().select("seq", "run_id", "path", "tables", "kind").collect()
+            entries = sorted((r["seq"], r["run_id"], r["path"], (r["tables"] or "").split(","),
+                              r["kind"]) for r in rows)
             if not self._locked:
                 return entries
             self._cache = entries
@@ -119,7 +119,7 @@ class StateStore:
 
     def _latest_writes(self) -> dict[str, str]:
         """Table name -> folder of the run that wrote it last."""
-        return {t: path for _, _, path, tables in self._entries() for t in tables}
+        return {t: path for _, _, path, tables, _ in self._entries() for t in tables}
 
     def seed(self, table: str) -> DataFrame:
         if self.seed_dir is not None:
@@ -128,8 +128,16 @@ class StateStore:
 
     def read(self, table: str) -> DataFrame:
         if table in APPEND_ONLY:
-            paths = [path for _, _, path, tables in self._entries() if table in tables]
-            df = self.seed(table)
+            writes = [(path, kind) for _, _, path, tables, kind in self._entries() if table in tables]
+            bases = [i for i, (_, kind) in enumerate(writes) if kind == COMPACTION]
+            if bases:
+                # A compaction holds every row up to it; later runs append to it.
+                writes = writes[bases[-1]:]
+                df = self.spark.read.schema(TABLES[table]).parquet(f"{writes[0][0]}/{table}")
+                paths = [p for p, _ in writes[1:]]
+            else:
+                df = self.seed(table)
+                paths = [p for p, _ in writes]
             if paths:
                 df = df.unionByName(self.spark.read.schema(df.schema).parquet(
                     *[f"{p}/{table}" for p in paths]))
@@ -172,7 +180,7 @@ class StateStore:
         self.spark.createDataFrame([row], LEDGER).coalesce(1).write.mode("append") \
             .parquet(f"{self.root}/_ledger")
         if self._cache is not None:
-            self._cache.append((seq, run_id, attempt, list(tables)))
+            self._cache.append((seq, run_id, attempt, list(tables), kind))
         if self._rows is not None:
             self._rows.append({"seq": seq, "audit_high_id": row[-1]})
 
@@ -191,6 +199,19 @@ class StateStore:
             return True
 
 
+COMPACTION = "compaction"
+
+
+def compact_append_only(store: StateStore, as_of: datetime) -> bool:
+    """Fold every append-only table (seed plus each run's rows) into one folder.
+
+    Readers then open one folder plus the runs after it instead of one folder
+    per run since the beginning.  Rows are unchanged; only files move.
+    """
+    return store.run(run_id(as_of, COMPACTION), COMPACTION, as_of,
+                     lambda st: {t: st.read(t) for t in sorted(APPEND_ONLY)})
+
+
 def read_or_empty_ledger(spark: SparkSession, path: str) -> DataFrame:
     from pyspark.sql.utils import AnalysisException
 

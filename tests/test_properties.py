@@ -207,3 +207,17 @@ def test_expiry_and_resolve_jobs_audit_each_row_once(spark, sf001):
     assert cycles.resolve_and_audit(store, keys, later)
     assert store.read("audit_log").where(F.col("created_at") == F.lit(later)).count() == 2
     assert log.select("id").distinct().count() == log.count()
+
+
+def test_audit_compaction_keeps_every_row(spark, sf0001):
+    from spendgate.sources.state import compact_append_only
+
+    usage = read_table(spark, sf0001, "request_log")
+    store = StateStore(spark, new_work_dir(spark, "compact"), seed_dir=sf0001)
+    cycles.user_sync_cycle(store, usage, AS_OF)
+    before = sorted(map(tuple, store.read("audit_log").collect()), key=str)
+    assert compact_append_only(store, AS_OF + timedelta(minutes=1))
+    assert sorted(map(tuple, store.read("audit_log").collect()), key=str) == before
+    cycles.user_sync_cycle(store, usage, AS_OF + timedelta(hours=1))
+    after = store.read("audit_log")
+    assert after.count() >= len(before) and after.select("id").distinct().count() == after.count()
