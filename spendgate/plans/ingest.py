@@ -25,6 +25,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType,
 
 from spendgate.functions.periods import utc_date
 from spendgate.schemas import FALLBACK, INGESTED_USAGE, USAGE
+from spendgate.sources.files import exists
 from spendgate.sources.usage import fallback_as_usage
 
 FALLBACK_USAGE = StructType(INGESTED_USAGE.fields[:-1]
@@ -53,18 +54,13 @@ class UsageTable:
         self.root = root.rstrip("/")
 
     def loads(self) -> DataFrame:
-        from pyspark.sql.utils import AnalysisException
-
-        try:
-            df = self.spark.read.schema(LOADS).parquet(f"{self.root}/_loads")
-            df.schema
-            return df
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return self.spark.createDataFrame([], LOADS)
-            raise
+        if not exists(self.spark, f"{self.root}/_loads"):
+            return self.spark.createDataFrame([], LOADS)
+        return self.spark.read.schema(LOADS).parquet(f"{self.root}/_loads")
 
     def _loaded(self, source: str, kind: str) -> bool:
+        if not exists(self.spark, f"{self.root}/_loads"):
+            return False
         return self.loads().where((F.col("source") == source) & (F.col("kind") == kind)) \
             .limit(1).count() > 0
 
@@ -96,6 +92,8 @@ class UsageTable:
         return self._load(source, "fallback", rows)
 
     def _paths(self, kind: str) -> list[str]:
+        if not exists(self.spark, f"{self.root}/_loads"):
+            return []
         return [r["path"] for r in self.loads().where(F.col("kind") == kind).select("path").collect()]
 
     def _read(self, kind: str, schema: StructType) -> DataFrame:

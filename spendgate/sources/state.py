@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from spendgate.schemas import STATE_TABLES, TABLES
+from spendgate.sources.files import exists
 from spendgate.sources.tables import empty_table, read_or_empty, table_path
 
 APPEND_ONLY = {"audit_log"}
@@ -95,7 +96,8 @@ class StateStore:
 
     def _ledger_rows(self):
         if self._rows is None or not self._locked:
-            self._rows = self.ledger().select("seq", "audit_high_id").collect()
+            self._rows = [] if not exists(self.spark, f"{self.root}/_ledger") else \
+                self.ledger().select("seq", "audit_high_id").collect()
         return self._rows
 
     def _entries(self) -> list[tuple[int, str, str, list[str]]]:
@@ -106,7 +108,8 @@ class StateStore:
         else can commit then) and re-read otherwise.
         """
         if self._cache is None:
-            rows = self.ledger().select("seq", "run_id", "path", "tables", "kind").collect()
+            rows = [] if not exists(self.spark, f"{self.root}/_ledger") else \
+                self.ledger().select("seq", "run_id", "path", "tables", "kind").collect()
             entries = sorted((r["seq"], r["run_id"], r["path"], (r["tables"] or "").split(","),
                               r["kind"]) for r in rows)
             if not self._locked:
@@ -213,16 +216,9 @@ def compact_append_only(store: StateStore, as_of: datetime) -> bool:
 
 
 def read_or_empty_ledger(spark: SparkSession, path: str) -> DataFrame:
-    from pyspark.sql.utils import AnalysisException
-
-    try:
-        df = spark.read.schema(LEDGER).parquet(path)
-        df.schema
-        return df
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], LEDGER)
-        raise
+    if not exists(spark, path):
+        return spark.createDataFrame([], LEDGER)
+    return spark.read.schema(LEDGER).parquet(path)
 
 
 def run_id(as_of: datetime, kind: str) -> str:

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from spendgate.schemas import TABLES
+from spendgate.sources.files import exists
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -25,11 +25,6 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
 
 def read_or_empty(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a dataset at ``path`` with the schema of ``name``; absent reads as empty."""
-    try:
-        df = spark.read.schema(TABLES[name]).parquet(path)
-        df.schema  # resolves the path now, so absence surfaces here
-        return df
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return empty_table(spark, name)
-        raise
+    if not exists(spark, path):
+        return empty_table(spark, name)
+    return spark.read.schema(TABLES[name]).parquet(path)

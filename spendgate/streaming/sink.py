@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
+from spendgate.sources.files import exists
+
 BATCHES = StructType([
     StructField("batch_id", LongType(), False),
     StructField("path", StringType(), False),
@@ -39,20 +41,14 @@ class LatestRowsTable:
         self.compact_every = compact_every
 
     def batches(self) -> DataFrame:
-        from pyspark.sql.utils import AnalysisException
-
-        try:
-            df = self.spark.read.schema(BATCHES).parquet(f"{self.root}/_batches")
-            df.schema
-            return df
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return self.spark.createDataFrame([], BATCHES)
-            raise
+        if not exists(self.spark, f"{self.root}/_batches"):
+            return self.spark.createDataFrame([], BATCHES)
+        return self.spark.read.schema(BATCHES).parquet(f"{self.root}/_batches")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> bool:
         """Store one micro-batch's rows; False when that batch id was stored before."""
-        if self.batches().where(F.col("batch_id") == batch_id).limit(1).count() > 0:
+        if exists(self.spark, f"{self.root}/_batches") and \
+                self.batches().where(F.col("batch_id") == batch_id).limit(1).count() > 0:
             return False
         path = f"{self.root}/batches/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         batch.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
@@ -67,6 +63,8 @@ class LatestRowsTable:
 
     def _live_paths(self) -> list[str]:
         """The latest base folder and the batch folders written after it."""
+        if not exists(self.spark, f"{self.root}/_batches"):
+            return []
         rows = self.batches().collect()
         bases = [r for r in rows if r["is_base"]]
         base_id = max((r["batch_id"] for r in bases), default=-1)
