@@ -25,8 +25,10 @@ from spendgate.operators.telemetry import SESSION_KEY, _pick, session_owners
 from spendgate.schemas import OTEL_METRICS, SESSION_MAPPINGS, SESSION_REGISTRATIONS
 from spendgate.streaming.sink import LatestRowsTable
 
-DUPLICATE_HORIZON = "7 days"
-"""How far apart in event time two exports of one point may arrive and still collapse."""
+DUPLICATE_HORIZON = "31 days"
+"""Event-time horizon of duplicate removal: points this far behind the newest point seen
+are still counted (and collapse with their copies); older ones are dropped as late, so
+it matches the 31 dates of the longest spend window."""
 
 
 def registrations_stream(spark: SparkSession, source: str) -> DataFrame:
