@@ -24,7 +24,7 @@ _HAS_SUM = ("histogram", "exponential_histogram", "summary")
 _HAS_TEMPORALITY = ("sum", "histogram", "exponential_histogram")
 
 
-def _pick(field: str, kinds=POINT_KINDS) -> Column:
+def point_field(field: str, kinds=POINT_KINDS) -> Column:
     """``field`` of the point struct named by ``metric_type`` (NULL for other kinds)."""
     out = None
     for k in kinds:
@@ -43,14 +43,14 @@ def otel_points(metrics: DataFrame) -> DataFrame:
     """One flat row per data point, read from the struct named by ``metric_type``."""
     return metrics.select(
         "name", "metric_type", "unit",
-        _ns_to_timestamp(_pick("start_time_unix_nano")).alias("start_time"),
-        _ns_to_timestamp(_pick("time_unix_nano")).alias("time"),
-        _pick("attributes").alias("attributes"),
-        _pick("value", ("gauge", "sum")).alias("value"),
-        _pick("count", _HAS_SUM).alias("count"),
-        _pick("sum", _HAS_SUM).alias("sum_value"),
-        _pick("aggregation_temporality", _HAS_TEMPORALITY).alias("temporality"),
-        _pick("is_monotonic", ("sum",)).alias("is_monotonic"),
+        _ns_to_timestamp(point_field("start_time_unix_nano")).alias("start_time"),
+        _ns_to_timestamp(point_field("time_unix_nano")).alias("time"),
+        point_field("attributes").alias("attributes"),
+        point_field("value", ("gauge", "sum")).alias("value"),
+        point_field("count", _HAS_SUM).alias("count"),
+        point_field("sum", _HAS_SUM).alias("sum_value"),
+        point_field("aggregation_temporality", _HAS_TEMPORALITY).alias("temporality"),
+        point_field("is_monotonic", ("sum",)).alias("is_monotonic"),
     )
 
 
@@ -60,17 +60,17 @@ def _raw_points(metrics: DataFrame) -> DataFrame:
     Maps cannot be compared, so a point's identity uses its attribute
     entries sorted by key.  Points exported twice collapse to one.
     """
-    attrs = _pick("attributes")
+    attrs = point_field("attributes")
     return metrics.select(
         "name", "metric_type",
-        _pick("start_time_unix_nano").alias("start_ns"),
-        _pick("time_unix_nano").alias("time_ns"),
+        point_field("start_time_unix_nano").alias("start_ns"),
+        point_field("time_unix_nano").alias("time_ns"),
         F.array_sort(F.map_entries(attrs)).alias("series_attrs"),
         F.try_element_at(attrs, F.lit(SESSION_KEY)).alias("session_id"),
-        _pick("value", ("gauge", "sum")).alias("value"),
-        _pick("count", _HAS_SUM).alias("count"),
-        _pick("sum", _HAS_SUM).alias("sum_value"),
-        _pick("aggregation_temporality", _HAS_TEMPORALITY).alias("temporality"),
+        point_field("value", ("gauge", "sum")).alias("value"),
+        point_field("count", _HAS_SUM).alias("count"),
+        point_field("sum", _HAS_SUM).alias("sum_value"),
+        point_field("aggregation_temporality", _HAS_TEMPORALITY).alias("temporality"),
         F.col("histogram.bucket_counts").alias("bucket_counts"),
         F.col("histogram.explicit_bounds").alias("explicit_bounds"),
         F.col("histogram.min").alias("min"),
@@ -171,7 +171,7 @@ def attribute_metrics(metrics: DataFrame, registrations: DataFrame) -> DataFrame
 
 def unmapped_otel_points(metrics: DataFrame, registrations: DataFrame) -> DataFrame:
     """Per metric name: all points, points without a session, points of unregistered sessions."""
-    sid = F.try_element_at(_pick("attributes"), F.lit(SESSION_KEY))
+    sid = F.try_element_at(point_field("attributes"), F.lit(SESSION_KEY))
     pts = metrics.select("name", sid.alias("session_id"))
     known = registrations.select("session_id").distinct().withColumn("_known", F.lit(True))
     j = pts.join(known, "session_id", "left")

@@ -21,7 +21,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from spendgate.operators.telemetry import SESSION_KEY, _pick, session_owners
+from spendgate.operators.telemetry import SESSION_KEY, point_field, session_owners
 from spendgate.schemas import OTEL_METRICS, SESSION_MAPPINGS, SESSION_REGISTRATIONS
 from spendgate.streaming.sink import LatestRowsTable
 
@@ -81,13 +81,13 @@ def series_totals_stream(metrics: DataFrame, horizon: str = DUPLICATE_HORIZON) -
     (for cumulative series and gauges); which one counts is decided per kind
     when the table is read.
     """
-    attrs = _pick("attributes")
-    temporality = _pick("aggregation_temporality", ("sum", "histogram", "exponential_histogram"))
+    attrs = point_field("attributes")
+    temporality = point_field("aggregation_temporality", ("sum", "histogram", "exponential_histogram"))
     cumulative = F.coalesce(F.upper(temporality).contains("CUMULATIVE"), F.lit(False))
     kind = (F.when(F.col("metric_type") == "gauge", F.lit("gauge"))
             .when(cumulative, F.lit("cumulative")).otherwise(F.lit("delta")))
-    time_ns = _pick("time_unix_nano")
-    start_ns = _pick("start_time_unix_nano")
+    time_ns = point_field("time_unix_nano")
+    start_ns = point_field("start_time_unix_nano")
     points = metrics.select(
         F.try_element_at(attrs, F.lit(SESSION_KEY)).alias("session_id"),
         "name", "metric_type",
@@ -95,9 +95,9 @@ def series_totals_stream(metrics: DataFrame, horizon: str = DUPLICATE_HORIZON) -
         kind.alias("kind"),
         start_ns.alias("start_ns"), time_ns.alias("time_ns"),
         F.timestamp_micros(F.floor(time_ns.cast("decimal(20,0)") / 1000).cast("bigint")).alias("point_time"),
-        F.when(F.col("metric_type").isin("gauge", "sum"), _pick("value", ("gauge", "sum")))
-        .otherwise(_pick("sum", ("histogram", "exponential_histogram", "summary"))).alias("qty"),
-        _pick("count", ("histogram", "exponential_histogram", "summary")).alias("count"),
+        F.when(F.col("metric_type").isin("gauge", "sum"), point_field("value", ("gauge", "sum")))
+        .otherwise(point_field("sum", ("histogram", "exponential_histogram", "summary"))).alias("qty"),
+        point_field("count", ("histogram", "exponential_histogram", "summary")).alias("count"),
         F.col("histogram.bucket_counts").alias("bucket_counts"),
     )
     identity = ["name", "metric_type", "series_attrs", "start_ns", "time_ns", "qty", "count",
