@@ -19,6 +19,7 @@ empty with its declared schema.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
@@ -158,10 +159,23 @@ class StateStore:
         return f"{self.root}/runs/{run_id}/attempt-{uuid.uuid4().hex[:12]}"
 
     def write(self, attempt: str, tables: dict[str, DataFrame]) -> None:
-        """Write each table of a run; for an append-only table, only the run's new rows."""
-        for name, df in tables.items():
+        """Write each table of a run; for an append-only table, only the run's new rows.
+
+        The tables of one run are independent outputs, so their jobs are
+        submitted together and share the cluster instead of running one by one.
+        """
+        def save(item):
+            name, df = item
             df.write.mode("errorifexists").parquet(f"{attempt}/{name}")
 
+        if len(tables) <= 1:
+            for item in tables.items():
+                save(item)
+            return
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            for done in [pool.submit(save, item) for item in tables.items()]:
+                done.result()
+
     def commit(self, run_id: str, kind: str, as_of: datetime, attempt: str, tables) -> None:
         """Record a run as complete; ``seq`` orders runs (the writer lock is held).
 
