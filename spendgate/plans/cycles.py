@@ -110,7 +110,8 @@ def set_default_budget(store: StateStore, daily, weekly, monthly, updated_by: st
                                           as_of, st.audit_id_base()),
         }
 
-    return store.run(run_id(as_of, "default-budget"), "default-budget", as_of, build)
+    limits = "-".join("none" if v is None else str(v) for v in policy.check_limits(daily, weekly, monthly))
+    return store.run(f"{run_id(as_of, 'default-budget')}-{limits}", "default-budget", as_of, build)
 
 
 def apply_budget_changes(store: StateStore, changes: DataFrame, as_of: datetime | str,
@@ -151,7 +152,20 @@ def apply_budget_changes(store: StateStore, changes: DataFrame, as_of: datetime
             tables["unknown_budget_deletes"] = policy.unknown_deletes(configs, changes)
         return tables
 
-    return store.run(run_id(as_of, f"budget-changes-{actions}"), "budget-changes", as_of, build)
+    name = f"{run_id(as_of, f'budget-changes-{actions}')}-{batch_fingerprint(changes)}"
+    return store.run(name, "budget-changes", as_of, build)
+
+
+def batch_fingerprint(changes: DataFrame) -> str:
+    """Identity of a change batch: count and hash of its distinct change ids (one small job).
+
+    A retry of the same batch at the same clock finds its completed run; a
+    different batch at the same clock is a different run.
+    """
+    ids = changes.select("change_id").distinct()
+    n, lo, hi, h = ids.agg(F.count(F.lit(1)), F.min("change_id"), F.max("change_id"),
+                           F.bit_xor(F.xxhash64("change_id"))).first()
+    return f"{n}-{lo}-{hi}-{(h or 0) & 0xFFFFFFFFFFFF:x}"
 
 
 def replay_clocks(start: datetime | str, end: datetime | str, step: timedelta) -> list[datetime]:
