@@ -221,3 +221,15 @@ def test_audit_compaction_keeps_every_row(spark, sf0001):
     cycles.user_sync_cycle(store, usage, AS_OF + timedelta(hours=1))
     after = store.read("audit_log")
     assert after.count() >= len(before) and after.select("id").distinct().count() == after.count()
+
+
+def test_same_batch_retries_but_a_new_batch_applies(spark, sf001):
+    changes = read_table(spark, sf001, "budget_changes")
+    store = StateStore(spark, new_work_dir(spark, "retry-batches"), seed_dir=sf001)
+    assert cycles.apply_budget_changes(store, changes, AS_OF)
+    assert not cycles.apply_budget_changes(store, changes, AS_OF)
+    assert cycles.apply_budget_changes(store, changes.limit(2), AS_OF)
+    assert cycles.set_default_budget(store, 1, 2, 3, "admin@x", AS_OF)
+    assert not cycles.set_default_budget(store, 1, 2, 3, "admin@x", AS_OF)
+    assert cycles.set_default_budget(store, 1, 2, None, "admin@x", AS_OF)
+    assert store.read("default_budgets").count() == read_table(spark, sf001, "default_budgets").count() + 2
