@@ -14,7 +14,7 @@ whole history.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,12 +33,14 @@ class LatestRowsTable:
     """Rows keyed by ``keys``; every batch replaces the rows of the keys it carries."""
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: StructType,
-                 compact_every: int = 50):
+                 compact_every: int = 50,
+                 retention: Callable[[DataFrame], DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
         self.compact_every = compact_every
+        self.retention = retention
 
     def batches(self) -> DataFrame:
         if not exists(self.spark, f"{self.root}/_batches"):
@@ -73,13 +75,20 @@ class LatestRowsTable:
         return base + [paths[b] for b in sorted(paths)]
 
     def compact(self) -> None:
-        """Fold the current rows into one base folder tagged with the last batch id."""
+        """Fold the current rows into one base folder tagged with the last batch id.
+
+        Rows the ``retention`` rule drops (for example days that fell out of
+        every window) are left behind, so the table stays bounded.
+        """
         rows = self.batches().where(~F.coalesce(F.col("is_base"), F.lit(False)))
         last = rows.agg(F.max("batch_id")).first()[0]
         if last is None:
             return
         path = f"{self.root}/batches/{last:012d}-base-{uuid.uuid4().hex[:8]}"
-        self.read().write.mode("errorifexists").parquet(path)
+        current = self.read()
+        if self.retention is not None:
+            current = self.retention(current)
+        current.write.mode("errorifexists").parquet(path)
         self._record(last, path, True)
 
     def read(self) -> DataFrame:

@@ -85,7 +85,9 @@ def daily_totals_stream(usage: DataFrame, lateness: str = STATE_WINDOW) -> DataF
 
 
 def daily_totals_table(spark: SparkSession, root: str) -> LatestRowsTable:
-    return LatestRowsTable(spark, root, DAILY_KEYS, DAILY_TOTALS)
+    """Stored daily totals; compaction keeps the 31 dates that spend windows can reach."""
+    return LatestRowsTable(spark, root, DAILY_KEYS, DAILY_TOTALS,
+                           retention=lambda rows: recent_daily_totals(rows, 30))
 
 
 def recent_daily_totals(totals: DataFrame, days: int = 30) -> DataFrame:

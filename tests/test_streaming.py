@@ -126,3 +126,16 @@ def test_latest_rows_table_compaction_keeps_the_same_rows(spark, tmp_path):
     got = dict(map(tuple, table.read().collect()))
     assert got == {"a": 60, "only1": 1, "only3": 3, "only5": 5}
     assert table.batches().where("is_base").count() == 2
+
+
+def test_daily_totals_compaction_keeps_only_reachable_dates(spark, tmp_path):
+    from datetime import date
+
+    from spendgate.streaming import usage as us
+
+    table = us.daily_totals_table(spark, str(tmp_path / "daily"))
+    table.compact_every = 2
+    rows = [("u", "ep", date(2026, 10, 1), 1, 1, 2, 1), ("u", "ep", date(2026, 11, 30), 1, 1, 2, 1)]
+    table.write_batch(spark.createDataFrame(rows[:1], us.DAILY_TOTALS), 0)
+    table.write_batch(spark.createDataFrame(rows[1:], us.DAILY_TOTALS), 1)
+    assert [r.usage_date for r in table.read().collect()] == [date(2026, 11, 30)]
