@@ -143,22 +143,25 @@ def series_partials(points: DataFrame, keys: list[str]) -> DataFrame:
     latest = F.max_by(F.struct("_qty", "count"), "time_ns")
     return p.groupBy(*keys, "series_attrs", "start_part", "kind").agg(
         F.sum("_qty").alias("sum_qty"), F.sum("count").alias("sum_count"),
-        F.count(F.lit(1)).alias("points"), latest.alias("_l"))
+        F.count(F.lit(1)).alias("points"), latest.alias("_l"),
+    ).select(*keys, "series_attrs", "start_part", "kind", "sum_qty", "sum_count", "points",
+             F.col("_l._qty").alias("latest_qty"), F.col("_l.count").alias("latest_count"))
 
 
 def attribute_partials(partials: DataFrame, owners: DataFrame) -> DataFrame:
     """Per (user, metric, type) totals from session-level series partials.
 
-    ``partials`` comes from :func:`series_partials` keyed by session;
-    ``owners`` has one row per ``session_id``.  Owners join the small
-    per-series rows, never the raw points, so a session holding a large
-    share of all points costs one row here.
+    ``partials`` has per session series ``kind``, ``sum_qty``, ``sum_count``,
+    ``points``, ``latest_qty`` and ``latest_count`` (from :func:`series_partials`
+    or the streaming series table); ``owners`` has one row per ``session_id``.
+    Owners join the small per-series rows, never the raw points, so a session
+    holding a large share of all points costs one row here.
     """
     latest_kind = F.col("kind").isin("gauge", "cumulative")
     j = partials.join(owners.select("session_id", "user_email"), "session_id", "left")
     return j.groupBy("user_email", "name", "metric_type").agg(
-        F.sum(F.when(latest_kind, F.col("_l._qty")).otherwise(F.col("sum_qty"))).cast("double").alias("total"),
-        F.sum(F.when(latest_kind, F.col("_l.count")).otherwise(F.col("sum_count"))).cast("bigint").alias("count"),
+        F.sum(F.when(latest_kind, F.col("latest_qty")).otherwise(F.col("sum_qty"))).cast("double").alias("total"),
+        F.sum(F.when(latest_kind, F.col("latest_count")).otherwise(F.col("sum_count"))).cast("bigint").alias("count"),
         F.sum("points").cast("bigint").alias("points"),
     )
 

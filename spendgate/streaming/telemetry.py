@@ -21,7 +21,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from spendgate.operators.telemetry import SESSION_KEY, point_field, session_owners
+from spendgate.operators.telemetry import SESSION_KEY, attribute_partials, point_field, session_owners
 from spendgate.schemas import OTEL_METRICS, SESSION_MAPPINGS, SESSION_REGISTRATIONS
 from spendgate.streaming.sink import LatestRowsTable
 
@@ -119,19 +119,8 @@ def series_totals_table(spark: SparkSession, root: str) -> LatestRowsTable:
 
 
 def attribute_series(series: DataFrame, owners: DataFrame) -> DataFrame:
-    """Per (user, metric, type) totals from session series totals and current owners.
-
-    ``owners`` has ``session_id`` and ``user_email`` (one row per session).
-    """
-    latest_kind = F.col("kind").isin("gauge", "cumulative")
-    j = series.join(owners.select("session_id", "user_email"), "session_id", "left")
-    return j.groupBy("user_email", "name", "metric_type").agg(
-        F.sum(F.when(latest_kind, F.col("latest_qty")).otherwise(F.col("sum_qty")))
-        .cast("double").alias("total"),
-        F.sum(F.when(latest_kind, F.col("latest_count")).otherwise(F.col("sum_count")))
-        .cast("bigint").alias("count"),
-        F.sum("points").cast("bigint").alias("points"),
-    )
+    """Per (user, metric, type) totals from the stored series table and current owners."""
+    return attribute_partials(series, owners)
 
 
 def owners_from_registrations(registrations: DataFrame) -> DataFrame:
