@@ -117,9 +117,7 @@ def state_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     and read back from it.
     """
     store = _store(spark, data_dir, "state")
-    store.run("seed", "seed", DEFAULT_AS_OF,
-              lambda st: {t: st.read(t) for t in STATE_TABLES if t not in APPEND_ONLY}
-              | {t: st.seed(t).limit(0) for t in STATE_TABLES if t in APPEND_ONLY})
+    store.run("seed", "seed", DEFAULT_AS_OF, _copy_state)
     counts = [store.read(t).agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(t).alias("table_name"), "row_count") for t in STATE_TABLES]
     out = counts[0]
@@ -128,6 +126,11 @@ def state_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def _copy_state(store: StateStore) -> dict[str, DataFrame]:
+    """All six state tables as one run; append-only tables add no rows of their own."""
+    return {t: store.seed(t).limit(0) if t in APPEND_ONLY else store.read(t) for t in STATE_TABLES}
+
+
 def ingest_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the request log into a new date-partitioned usage table and read it back."""
     table = ingest.UsageTable(spark, new_work_dir(spark, "usage-table"))
