@@ -3,11 +3,12 @@ import time
 
 import pytest
 
+from spendgate.session import build_session
+
+# Collected timestamps are rendered in the process time zone; the tests read them as UTC.
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from spendgate.session import build_session  # noqa: E402
-
 
 def data_root() -> str:
     """Folder holding sf0.001, sf0.01 and sf0.1, from the environment."""
