@@ -105,8 +105,11 @@ def utc_date(ts: Column | str) -> Column:
     session; rounding is toward earlier days for times before 1970.
     """
     ts = F.col(ts) if isinstance(ts, str) else ts
-    days = F.floor(F.unix_micros(ts).cast("decimal(20,0)") / F.lit(MICROS_PER_DAY))
-    return F.date_from_unix_date(days.cast("int"))
+    micros = F.unix_micros(ts)
+    # Subtracting the non-negative remainder leaves an exact multiple of a day,
+    # whose quotient is exact: integer arithmetic, floor semantics before 1970 too.
+    whole_days = micros - F.pmod(micros, F.lit(MICROS_PER_DAY))
+    return F.date_from_unix_date((whole_days / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
 def utc_midnight(d: Column | str) -> Column:
