@@ -33,8 +33,11 @@ def point_field(field: str, kinds=POINT_KINDS) -> Column:
     return out
 
 
-def _ns_to_timestamp(ns: Column) -> Column:
-    """Epoch nanoseconds to a timestamp, dividing by 1000 rounding down (exact)."""
+def ns_to_timestamp(ns: Column) -> Column:
+    """Epoch nanoseconds to a timestamp, dividing by 1000 rounding down.
+
+    Nanosecond epochs exceed a double's exact range, so the division is decimal.
+    """
     micros = F.floor(ns.cast("decimal(20,0)") / F.lit(1000)).cast("bigint")
     return F.timestamp_micros(micros)
 
@@ -43,8 +46,8 @@ def otel_points(metrics: DataFrame) -> DataFrame:
     """One flat row per data point, read from the struct named by ``metric_type``."""
     return metrics.select(
         "name", "metric_type", "unit",
-        _ns_to_timestamp(point_field("start_time_unix_nano")).alias("start_time"),
-        _ns_to_timestamp(point_field("time_unix_nano")).alias("time"),
+        ns_to_timestamp(point_field("start_time_unix_nano")).alias("start_time"),
+        ns_to_timestamp(point_field("time_unix_nano")).alias("time"),
         point_field("attributes").alias("attributes"),
         point_field("value", ("gauge", "sum")).alias("value"),
         point_field("count", _HAS_SUM).alias("count"),

@@ -21,7 +21,13 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from spendgate.operators.telemetry import SESSION_KEY, attribute_partials, point_field, session_owners
+from spendgate.operators.telemetry import (
+    SESSION_KEY,
+    attribute_partials,
+    ns_to_timestamp,
+    point_field,
+    session_owners,
+)
 from spendgate.schemas import OTEL_METRICS, SESSION_MAPPINGS, SESSION_REGISTRATIONS
 from spendgate.streaming.sink import LatestRowsTable
 
@@ -94,7 +100,7 @@ def series_totals_stream(metrics: DataFrame, horizon: str = DUPLICATE_HORIZON) -
         F.array_sort(F.map_entries(attrs)).alias("series_attrs"),
         kind.alias("kind"),
         start_ns.alias("start_ns"), time_ns.alias("time_ns"),
-        F.timestamp_micros(F.floor(time_ns.cast("decimal(20,0)") / 1000).cast("bigint")).alias("point_time"),
+        ns_to_timestamp(time_ns).alias("point_time"),
         F.when(F.col("metric_type").isin("gauge", "sum"), point_field("value", ("gauge", "sum")))
         .otherwise(point_field("sum", ("histogram", "exponential_histogram", "summary"))).alias("qty"),
         point_field("count", ("histogram", "exponential_histogram", "summary")).alias("count"),
