@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendgate.llm import language, mixing, sharding, simhash
+from spendgate.llm import (boilerplate, decontamination, embeddings, language, mixing, personal,
+                           secrets, sharding, simhash, substrings)
 from spendgate.llm.common import word_count
+from spendgate.llm.spans import span_summary
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,3 +49,48 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.assign_shards(docs, 16).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage of a document that repeats a benchmark item, edits allowed."""
+    return decontamination.find_benchmark_passages(
+        _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def page_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text of every web page without the lines its host repeats across pages."""
+    host, lines = boilerplate.url_host(F.col("url")), boilerplate.html_lines(F.col("html"))
+    pages = boilerplate.drop_site_boilerplate(_table(spark, data_dir, "pages"), host, lines)
+    return pages.select("page_id", host.alias("host"), F.size("kept_lines").alias("n_kept"),
+                        F.size("dropped_lines").alias("n_dropped"), F.array_join("kept_lines", "\n").alias("text"))
+
+
+def _digest(spans: DataFrame, base: tuple[str, ...], added: tuple[str, ...]) -> DataFrame:
+    summary = span_summary(spans, base, added)
+    return summary.select("doc_id", *[f"n_{kind}" for kind in base],
+                          F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets and multi-part credentials in every document, as spans."""
+    found = secrets.find_secrets(_table(spark, data_dir, "documents"))
+    return _digest(found, tuple(secrets.STRONG), tuple(secrets.WEAK))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document, as spans."""
+    found = personal.find_personal_data(_table(spark, data_dir, "documents"))
+    return _digest(found, tuple(personal.STRICT), ("likely",))
+
+
+def vector_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings with equal labels; the first of each stays."""
+    groups = embeddings.vector_groups(_table(spark, data_dir, "embeddings"))
+    return groups.select("*", (F.col("vec_id") == F.col("component_id")).alias("kept"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the 50-word windows that an earlier document has."""
+    cut = substrings.remove_repeated_windows(_table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"])
+    return cut.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("text", 256).alias("kept_sha256"))

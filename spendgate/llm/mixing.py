@@ -102,7 +102,9 @@ def draw_slots(targets: DataFrame, block_words: int, shard_slots: int, seed: int
     # Slots are listed in runs, dealt out evenly, so a large source is many small tasks.
     runs = plan.withColumn("_run", F.explode(F.sequence(
         F.lit(0).cast("long"), _whole(F.col("_slots") - 1, SLOTS_PER_TASK))))
-    slots = (runs.repartition("source", "_run")
+    # A fixed number of partitions: by their size before listing, the runs would all be merged into one.
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = (runs.repartition(tasks, "source", "_run")
              .withColumn("_k", F.explode(F.sequence(
                  F.col("_run") * SLOTS_PER_TASK,
                  F.least((F.col("_run") + 1) * SLOTS_PER_TASK, F.col("_slots")) - 1))))
@@ -139,14 +141,15 @@ def mix_sources(docs: DataFrame, size: Column, block_words: int = 2048, shard_sl
     layout = pack_blocks(sizes, block_words)
     slots = draw_slots(targets, block_words, shard_slots, seed)
     source = F.struct("source").alias("_source")
-    # A block is taken whole a few times and cut short at most once.
+    # A block is taken whole a few times and cut short at most once.  There are as many blocks as
+    # the corpus fills, so this side is never broadcast.
     uses = (slots.groupBy(source, "block")
             .agg(F.sum(F.when(F.col("words") == block_words, 1).otherwise(0)).alias("_whole"),
                  F.collect_list(F.when(F.col("words") < block_words, F.col("words"))).alias("_cuts")))
     covered = lambda words: F.greatest(F.least(F.col("last"), words) - F.col("first"), F.lit(0))
     taken = (F.col("_whole") * (F.col("last") - F.col("first"))
              + F.aggregate("_cuts", F.lit(0).cast("long"), lambda total, w: total + covered(w)))
-    counted = (layout.withColumn("_source", F.struct("source")).join(uses, ["_source", "block"], "left")
+    counted = (layout.withColumn("_source", F.struct("source")).join(uses.hint("merge"), ["_source", "block"], "left")
                .groupBy("row", "doc_id", "source", "size")
                .agg(F.coalesce(F.sum(taken), F.lit(0)).alias("taken")))
     mixed = (counted.withColumn("_source", F.struct("source"))
