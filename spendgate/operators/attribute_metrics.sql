@@ -3,7 +3,7 @@ WITH owners AS (
   SELECT session_id, arg_max(user_email, (registered_at, registration_id)) AS user_email
   FROM session_registrations GROUP BY session_id
 ), pts AS (
-  SELECT DISTINCT name, metric_type,
+  SELECT name, metric_type,
     CASE metric_type WHEN 'gauge' THEN gauge.start_time_unix_nano WHEN 'sum' THEN sum.start_time_unix_nano
       WHEN 'histogram' THEN histogram.start_time_unix_nano WHEN 'exponential_histogram' THEN exponential_histogram.start_time_unix_nano
       WHEN 'summary' THEN summary.start_time_unix_nano END AS st,
@@ -21,7 +21,7 @@ WITH owners AS (
     CASE metric_type WHEN 'sum' THEN sum.aggregation_temporality WHEN 'histogram' THEN histogram.aggregation_temporality
       WHEN 'exponential_histogram' THEN exponential_histogram.aggregation_temporality END AS temporality,
     histogram.bucket_counts AS buckets
-  FROM otel_metrics
+  FROM (SELECT DISTINCT * FROM otel_metrics)
 ), typed AS (
   SELECT p.*, o.user_email,
          CASE WHEN metric_type = 'gauge' THEN 'gauge'

@@ -60,18 +60,22 @@ def windowed_usage(usage: DataFrame, as_of: datetime | str) -> DataFrame:
         *_window_sums(F.col("event_time"), as_of, F.lit(1).cast("bigint")))
 
 
-def windowed_daily_totals(daily: DataFrame, as_of: datetime | str) -> DataFrame:
-    """:func:`windowed_usage` computed from per-day totals instead of raw rows.
+def windowed_stored_usage(daily: DataFrame, today: DataFrame, as_of: datetime | str) -> DataFrame:
+    """:func:`windowed_usage` from per-day totals and the single requests of the clock's day.
 
-    All windows start at midnight, so daily token and request totals give the
-    same sums as the raw rows whenever the date of ``as_of`` has no rows
-    after ``as_of`` (for example when ``as_of`` is a midnight).
+    All windows start at a midnight, so the totals of the days before the
+    clock's day give the same sums as their rows; of the day itself only the
+    requests up to ``as_of`` count.
     """
     w = windows(as_of)
-    day_start = utc_midnight("usage_date")
-    scanned = daily.where((day_start >= F.lit(w.trailing_30d)) & (day_start <= F.lit(w.as_of)))
-    return scanned.groupBy("requester", "endpoint_name").agg(
-        *_window_sums(day_start, as_of, F.col("request_count")))
+    columns = ["requester", "endpoint_name", *TOKEN_COLUMNS]
+    closed = daily.withColumn("event_time", utc_midnight("usage_date")).where(
+        (F.col("event_time") >= F.lit(w.trailing_30d)) & (F.col("event_time") < F.lit(w.day)))
+    rows = usage_scan(today, w.day, w.as_of).select(
+        *columns, "event_time", F.lit(1).cast("bigint").alias("request_count"))
+    return (closed.select(*columns, "event_time", "request_count").unionByName(rows)
+            .groupBy("requester", "endpoint_name")
+            .agg(*_window_sums(F.col("event_time"), as_of, F.col("request_count"))))
 
 
 def price_usage(windowed: DataFrame, prices: DataFrame) -> DataFrame:
@@ -150,3 +154,19 @@ def daily_user_endpoint_totals(usage: DataFrame) -> DataFrame:
         F.sum("total_tokens").alias("total_tokens"),
         F.count(F.lit(1)).alias("request_count"),
     )
+
+
+def hourly_user_endpoint_totals(usage: DataFrame) -> DataFrame:
+    """Per (requester, endpoint_name, UTC hour): token sums and request count.
+
+    Spend windows include requests made exactly at their clock, so the four
+    measures are also given for the requests on the hour itself: the windows of
+    any on-the-hour clock follow from the hours before it and these.
+    """
+    micros = F.unix_micros("event_time")
+    hour = F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
+    on_hour = F.col("event_time") == F.col("usage_hour")
+    return usage.withColumn("usage_hour", hour).groupBy("requester", "endpoint_name", "usage_hour").agg(
+        *[F.sum(c).alias(c) for c in TOKEN_COLUMNS], F.count(F.lit(1)).alias("request_count"),
+        *[F.sum(F.when(on_hour, F.col(c))).alias(f"on_hour_{c}") for c in TOKEN_COLUMNS],
+        F.count(F.when(on_hour, 1)).alias("on_hour_request_count"))

@@ -184,6 +184,19 @@ def sequenced_changes(configs: DataFrame, changes: DataFrame) -> DataFrame:
     ).drop("_stored")
 
 
+def budget_change_rejections(configs: DataFrame, changes: DataFrame) -> DataFrame:
+    """Changes that sequential application refuses, each with its ``reason``.
+
+    A save with a negative limit is refused whole and creates no key; a delete
+    is refused when its key has no row at that moment.
+    """
+    _, negative = split_saves(changes)
+    unknown = sequenced_changes(configs, changes).where((F.col("action") == "delete") & ~F.col("existed_before"))
+    columns = ["change_id", "action", *KEY, *LIMITS, "changed_at", "changed_by"]
+    return negative.select(*columns, F.lit("negative_limit").alias("reason")).unionByName(
+        unknown.select(*columns, F.lit("unknown_key").alias("reason")))
+
+
 def apply_budget_changes(configs: DataFrame, changes: DataFrame, as_of: datetime | str) -> DataFrame:
     """Apply saves and deletes as if one by one in ``(changed_at, change_id)`` order.
 

@@ -96,16 +96,18 @@ def daily_rows(usage: DataFrame, as_of: datetime | str, days: int = 30,
     w = windows(as_of)
     since = w.day - timedelta(days=days)
     rows = usage_scan(usage, since, w.as_of).where(F.col("requester").isNotNull())
-    if isinstance(users, DataFrame):
-        rows = rows.join(users.select("requester").distinct(), "requester", "left_semi")
-    elif users is not None:
+    if users is not None and not isinstance(users, DataFrame):
         rows = rows.where(F.col("requester").isin(list(users)))
-    return (rows.groupBy("requester", utc_date("event_time").alias("usage_date")).agg(
+    daily = rows.groupBy("requester", utc_date("event_time").alias("usage_date")).agg(
         F.sum("input_tokens").alias("input_tokens"),
         F.sum("output_tokens").alias("output_tokens"),
         F.sum("total_tokens").alias("total_tokens"),
         F.count(F.lit(1)).alias("request_count"),
-    ))
+    )
+    if isinstance(users, DataFrame):
+        # After the aggregate: a requester with very many rows is a few days here.
+        daily = daily.join(users.select("requester").distinct(), "requester", "left_semi")
+    return daily
 
 
 def daily_history(usage: DataFrame, as_of: datetime | str, days: int = 30,

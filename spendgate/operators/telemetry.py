@@ -13,6 +13,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from spendgate.functions.periods import windows
 from spendgate.schemas import POINT_KINDS
@@ -57,14 +58,31 @@ def otel_points(metrics: DataFrame) -> DataFrame:
     )
 
 
+def _comparable(value: Column, kind: DataType) -> Column:
+    """``value`` with every map inside it as entries sorted by key, since maps cannot be compared."""
+    if isinstance(kind, MapType):
+        return F.array_sort(F.map_entries(value))
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda x: _comparable(x, kind.elementType))
+    if isinstance(kind, StructType):
+        fields = F.struct(*[_comparable(value[f.name], f.dataType).alias(f.name) for f in kind])
+        return F.when(value.isNotNull(), fields)
+    return value
+
+
 def _raw_points(metrics: DataFrame) -> DataFrame:
-    """Points with raw nanosecond times, sortable attribute entries and the session id.
+    """Distinct points with raw nanosecond times, sortable attribute entries and the session id.
 
-    Maps cannot be compared, so a point's identity uses its attribute
-    entries sorted by key.  Points exported twice collapse to one.
+    Rows that are equal in every column of the table, resource and scope
+    included, were exported twice and collapse to one.  Two independent
+    64-bit hashes stand for the columns that are not read afterwards.
     """
     attrs = point_field("attributes")
+    # As text, a value keeps its place even between nulls, which hashes skip.
+    whole = F.to_json(F.struct(*[_comparable(F.col(f.name), f.dataType).alias(f.name)
+                                 for f in metrics.schema]))
     return metrics.select(
+        F.xxhash64(whole).alias("_same_a"), F.xxhash64(F.lit(1), whole).alias("_same_b"),
         "name", "metric_type",
         point_field("start_time_unix_nano").alias("start_ns"),
         point_field("time_unix_nano").alias("time_ns"),
@@ -78,7 +96,7 @@ def _raw_points(metrics: DataFrame) -> DataFrame:
         F.col("histogram.explicit_bounds").alias("explicit_bounds"),
         F.col("histogram.min").alias("min"),
         F.col("histogram.max").alias("max"),
-    ).dropDuplicates()
+    ).dropDuplicates().drop("_same_a", "_same_b")
 
 
 def session_owners(registrations: DataFrame) -> DataFrame:
@@ -143,12 +161,12 @@ def series_partials(points: DataFrame, keys: list[str]) -> DataFrame:
     p = points.select(*keys, "series_attrs", "time_ns", "count", qty.alias("_qty"),
                       point_kind().alias("kind"),
                       F.when(point_kind() == "cumulative", F.col("start_ns")).alias("start_part"))
-    latest = F.max_by(F.struct("_qty", "count"), "time_ns")
     return p.groupBy(*keys, "series_attrs", "start_part", "kind").agg(
         F.sum("_qty").alias("sum_qty"), F.sum("count").alias("sum_count"),
-        F.count(F.lit(1)).alias("points"), latest.alias("_l"),
-    ).select(*keys, "series_attrs", "start_part", "kind", "sum_qty", "sum_count", "points",
-             F.col("_l._qty").alias("latest_qty"), F.col("_l.count").alias("latest_count"))
+        F.count(F.lit(1)).alias("points"),
+        F.max_by("_qty", "time_ns").alias("latest_qty"),
+        F.max_by("count", "time_ns").alias("latest_count"),
+    )
 
 
 def attribute_partials(partials: DataFrame, owners: DataFrame) -> DataFrame:
@@ -178,14 +196,16 @@ def attribute_metrics(metrics: DataFrame, registrations: DataFrame) -> DataFrame
 def unmapped_otel_points(metrics: DataFrame, registrations: DataFrame) -> DataFrame:
     """Per metric name: all points, points without a session, points of unregistered sessions."""
     sid = F.try_element_at(point_field("attributes"), F.lit(SESSION_KEY))
-    pts = metrics.select("name", sid.alias("session_id"))
+    # One row per name and session enters the join, however many points it stands for.
+    per_session = metrics.groupBy("name", sid.alias("session_id")).agg(F.count(F.lit(1)).alias("n"))
     known = registrations.select("session_id").distinct().withColumn("_known", F.lit(True))
-    j = pts.join(known, "session_id", "left")
+    j = per_session.join(known, "session_id", "left")
+    no_session = F.col("session_id").isNull()
+    counted = lambda rows: F.coalesce(F.sum(F.when(rows, F.col("n"))), F.lit(0)).cast("bigint")
     return j.groupBy("name").agg(
-        F.count(F.lit(1)).alias("points"),
-        F.count_if(F.col("session_id").isNull()).cast("bigint").alias("missing_key"),
-        F.count_if(F.col("session_id").isNotNull() & F.col("_known").isNull()).cast("bigint")
-        .alias("unregistered"),
+        F.sum("n").cast("bigint").alias("points"),
+        counted(no_session).alias("missing_key"),
+        counted(~no_session & F.col("_known").isNull()).alias("unregistered"),
     )
 
 

@@ -226,7 +226,11 @@ def expire_and_audit(store: StateStore, as_of: datetime | str) -> bool:
 
 
 def resolve_and_audit(store: StateStore, keys: DataFrame, as_of: datetime | str) -> bool:
-    """Resolve warnings by hand; audit matched rows only, with user and reason."""
+    """Resolve warnings by hand; audit matched rows only, with user and reason.
+
+    The keys are part of the run's name: other keys at the same clock are
+    another run, and only a retry with the same keys does nothing.
+    """
     as_of = utc(as_of)
 
     def build(st: StateStore):
@@ -235,7 +239,10 @@ def resolve_and_audit(store: StateStore, keys: DataFrame, as_of: datetime | str)
         return {"budget_warnings": warnings.resolve_warnings(old, keys, as_of),
                 "audit_log": audit.audit_rows(st.read("audit_log"), entries, as_of, st.audit_id_base())}
 
-    return store.run(run_id(as_of, "resolve-warnings"), "resolve-warnings", as_of, build)
+    n, mark = keys.select("user_id", "reason").distinct().agg(
+        F.count(F.lit(1)), F.bit_xor(F.xxhash64("user_id", "reason"))).first()
+    name = f"{run_id(as_of, 'resolve-warnings')}-{n}-{(mark or 0) & 0xFFFFFFFFFFFF:x}"
+    return store.run(name, "resolve-warnings", as_of, build)
 
 
 def propagate_and_count(store: StateStore, as_of: datetime | str) -> int:

@@ -2,16 +2,17 @@
 
 The usage table lives at one location::
 
-    <root>/loads/<load_id>/event_date=YYYY-MM-DD/...   request-log rows
-    <root>/fallback/<load_id>/event_date=.../...       fallback-log rows
-    <root>/quarantine/<load_id>/                       rows without event_time
-    <root>/_loads/                                     one row per completed load
-
-A load writes into its own new folder and records itself in ``_loads`` last,
-so readers see only complete loads.  A load is identified by its source
-path, so loading the same input again adds nothing, and a load that stopped
-halfway is redone into a fresh folder.  Partitioning by ``event_date`` lets
-every windowed job prune to the dates it needs.
+    <root>/<kind>/load=<id>/event_date=YYYY-MM-DD/   rows, one partition folder per load and date
+    <root>/quarantine/load=<id>/                     rows without event_time
+    <root>/_files/load=<id>/                         the source files a load read
+    <root>/_loads/                                   a row when a load starts and one when it is done
+
+Files are told apart by path, size and modification time, so loading a
+folder again loads exactly the files that were added or replaced since.
+Readers skip loads that started but never finished, and their files count as
+not loaded, so a stop halfway neither loses nor repeats rows.  All loads are
+read by one scan, and partitioning by ``event_date`` lets every windowed job
+prune to the dates it needs.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
 from spendgate.functions.periods import utc_date
 from spendgate.schemas import FALLBACK, INGESTED_USAGE, USAGE
@@ -34,11 +35,21 @@ FALLBACK_USAGE = StructType(INGESTED_USAGE.fields[:-1]
 """Fallback rows in the usage shape, flagged where token counts were estimated."""
 
 LOADS = StructType([
-    StructField("source", StringType(), False),
+    StructField("load", StringType(), False),
     StructField("kind", StringType(), False),
+    StructField("source", StringType(), False),
+    StructField("done", BooleanType(), False),
+    StructField("at", TimestampType(), True),
+])
+
+LOADED_FILES = StructType([
     StructField("path", StringType(), False),
-    StructField("loaded_at", TimestampType(), True),
+    StructField("length", LongType(), False),
+    StructField("modificationTime", TimestampType(), False),
+    StructField("kind", StringType(), False),
+    StructField("load", StringType(), False),
 ])
+FILE_KEY = ["path", "length", "modificationTime"]
 
 
 def with_event_date(df: DataFrame) -> DataFrame:
@@ -47,77 +58,78 @@ def with_event_date(df: DataFrame) -> DataFrame:
 
 
 class UsageTable:
-    """The date-partitioned usage table and its load ledger."""
+    """The date-partitioned usage table and its record of loads."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def _scan(self, folder: str, schema: StructType) -> DataFrame:
+        """One scan over ``folder``; empty while nothing was written there."""
+        path = f"{self.root}/{folder}"
+        if not exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
     def loads(self) -> DataFrame:
-        if not exists(self.spark, f"{self.root}/_loads"):
-            return self.spark.createDataFrame([], LOADS)
-        return self.spark.read.schema(LOADS).parquet(f"{self.root}/_loads")
+        """One row per load with ``done``."""
+        return self._scan("_loads", LOADS).groupBy("load", "kind", "source").agg(
+            F.max("done").alias("done"), F.max("at").alias("at"))
 
-    def _loaded(self, source: str, kind: str) -> bool:
-        if not exists(self.spark, f"{self.root}/_loads"):
-            return False
-        return self.loads().where((F.col("source") == source) & (F.col("kind") == kind)) \
-            .limit(1).count() > 0
+    def _finished(self, rows: DataFrame) -> DataFrame:
+        """``rows`` without those of loads that never finished, which are few."""
+        broken = [r["load"] for r in self.loads().where(~F.col("done")).select("load").collect()]
+        return rows.where(~F.col("load").isin(broken)) if broken else rows
 
-    def _record(self, source: str, kind: str, path: str) -> None:
-        row = (source, kind, path, datetime.now(timezone.utc))
+    def _record(self, load: str, kind: str, source: str, done: bool) -> None:
+        row = (load, kind, source, done, datetime.now(timezone.utc))
         self.spark.createDataFrame([row], LOADS).coalesce(1).write.mode("append") \
             .parquet(f"{self.root}/_loads")
 
-    def _load(self, source: str, kind: str, rows: DataFrame) -> bool:
-        if self._loaded(source, kind):
+    def _new_files(self, source: str, kind: str) -> DataFrame:
+        """Files at ``source`` that no finished load of this kind has read."""
+        present = self.spark.read.format("binaryFile").load(source).select(*FILE_KEY)
+        loaded = self._finished(self._scan("_files", LOADED_FILES)).where(F.col("kind") == kind)
+        return present.join(loaded.select(*FILE_KEY), FILE_KEY, "left_anti")
+
+    def _load(self, source: str, kind: str, read) -> bool:
+        load = uuid.uuid4().hex[:12]
+        files = self._new_files(source, kind).withColumn("kind", F.lit(kind)).collect()
+        if not files:
             return False
-        load_id = uuid.uuid4().hex[:12]
-        path = f"{self.root}/{kind}/{load_id}"
-        placed = rows.where(F.col("event_time").isNotNull())
-        placed.write.mode("errorifexists").partitionBy("event_date").parquet(path)
-        rows.where(F.col("event_time").isNull()).write.mode("errorifexists") \
-            .parquet(f"{self.root}/quarantine/{load_id}")
-        self._record(source, kind, path)
+        self._record(load, kind, source, False)
+        rows = with_event_date(read([f["path"] for f in files]))
+        # Rows of a date are brought together first, so a date is a few files, not one per task.
+        rows.where(F.col("event_time").isNotNull()).hint("rebalance", "event_date") \
+            .write.mode("errorifexists").partitionBy("event_date").parquet(f"{self.root}/{kind}/load={load}")
+        rows.where(F.col("event_time").isNull()).drop("event_date").write.mode("errorifexists") \
+            .parquet(f"{self.root}/quarantine/load={load}")
+        self.spark.createDataFrame(files, StructType(LOADED_FILES.fields[:-1])).write \
+            .mode("errorifexists").parquet(f"{self.root}/_files/load={load}")
+        self._record(load, kind, source, True)
         return True
 
     def load_request_log(self, source: str) -> bool:
-        """Load a request-log dataset (read with its declared schema); False if loaded before."""
-        rows = with_event_date(self.spark.read.schema(USAGE).parquet(source))
-        return self._load(source, "loads", rows)
+        """Load the new files of a request-log dataset; False if there are none."""
+        return self._load(source, "loads", lambda paths: self.spark.read.schema(USAGE).parquet(*paths))
 
     def load_fallback_log(self, source: str) -> bool:
-        """Load a fallback-log dataset in the request-log shape with estimated token counts."""
-        rows = with_event_date(fallback_as_usage(self.spark.read.schema(FALLBACK).parquet(source)))
-        return self._load(source, "fallback", rows)
-
-    def _paths(self, kind: str) -> list[str]:
-        if not exists(self.spark, f"{self.root}/_loads"):
-            return []
-        return [r["path"] for r in self.loads().where(F.col("kind") == kind).select("path").collect()]
-
-    def _read(self, kind: str, schema: StructType) -> DataFrame:
-        paths = self._paths(kind)
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        df = None
-        for p in paths:
-            part = self.spark.read.schema(schema).option("basePath", p).parquet(p)
-            df = part if df is None else df.unionByName(part)
-        return df.select(*[f.name for f in schema.fields])
+        """Load new fallback-log files in the request-log shape with estimated token counts."""
+        return self._load(source, "fallback", lambda paths: fallback_as_usage(
+            self.spark.read.schema(FALLBACK).parquet(*paths)))
+
+    def _read(self, folder: str, schema: StructType) -> DataFrame:
+        stored = StructType(schema.fields + [StructField("load", StringType(), True)])
+        return self._finished(self._scan(folder, stored)).select(*schema.fieldNames())
 
     def read(self) -> DataFrame:
-        """The request-log rows of every completed load."""
+        """The request-log rows of every finished load."""
         return self._read("loads", INGESTED_USAGE)
 
     def read_fallback(self) -> DataFrame:
-        """The fallback-log rows of every completed load, with ``tokens_estimated``."""
+        """The fallback-log rows of every finished load, with ``tokens_estimated``."""
         return self._read("fallback", FALLBACK_USAGE)
 
     def quarantined(self) -> DataFrame:
-        """Rows of completed loads that could not be placed because ``event_time`` is NULL."""
-        ids = [p.rsplit("/", 1)[-1] for p in self._paths("loads") + self._paths("fallback")]
-        if not ids:
-            return self.spark.createDataFrame([], FALLBACK_USAGE)
-        return self.spark.read.schema(FALLBACK_USAGE).parquet(
-            *[f"{self.root}/quarantine/{i}" for i in ids])
+        """Rows of finished loads that could not be placed because ``event_time`` is NULL."""
+        return self._read("quarantine", FALLBACK_USAGE)

@@ -21,6 +21,7 @@ from spendgate.operators import audit, cost, enforcement, identity, policy, repo
 from spendgate.plans import cycles, ingest
 from spendgate.schemas import STATE_TABLES
 from spendgate.session import new_work_dir
+from spendgate.sources import otel as otel_source
 from spendgate.sources import prices as prices_source
 from spendgate.sources import usage as usage_source
 from spendgate.sources.state import APPEND_ONLY, StateStore
@@ -101,6 +102,25 @@ def price_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices_source.price_table(_t(spark, data_dir, "endpoint_prices"))
 
 
+def otel_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The telemetry table, created empty if no exporter has written to it yet."""
+    return otel_source.otel_table(spark, table_path(data_dir, "otel_metrics"))
+
+
+def hourly_user_endpoint_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cost.hourly_user_endpoint_totals(_t(spark, data_dir, "request_log"))
+
+
+def quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage_source.quarantined_rows(_t(spark, data_dir, "request_loads"),
+                                         _t(spark, data_dir, "fallback_loads"))
+
+
+def budget_change_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return policy.budget_change_rejections(_t(spark, data_dir, "budget_configs"),
+                                           _t(spark, data_dir, "budget_changes"))
+
+
 def adapt_fallback_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage_source.adapt_fallback_usage(_t(spark, data_dir, "fallback_log"))
 

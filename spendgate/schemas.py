@@ -278,8 +278,12 @@ VERDICTS = _fields(
 
 INGESTED_USAGE = StructType(USAGE.fields + [StructField("event_date", DateType(), True)])
 
+_DELIVERY = [StructField("load_id", LongType(), False), StructField("loaded_at", TimestampType(), False)]
+
 TABLES: dict[str, StructType] = {
     "request_log": USAGE,
+    "request_loads": StructType(_DELIVERY + USAGE.fields),
+    "fallback_loads": StructType(_DELIVERY + FALLBACK.fields),
     "fallback_log": FALLBACK,
     "endpoint_prices": PRICES,
     "default_budgets": DEFAULT_BUDGETS,

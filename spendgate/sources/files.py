@@ -1,8 +1,9 @@
-"""File-system checks through Hadoop's FileSystem, so they work on any cluster store."""
+"""File-system checks and file streams that work on any cluster store."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -10,3 +11,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     sc = spark.sparkContext
     p = sc._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(sc._jsc.hadoopConfiguration()).exists(p)
+
+
+def file_stream(spark: SparkSession, schema: StructType, source: str,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """A folder of Parquet files as a stream that reads every file once, however old it is.
+
+    By default, files a week older than the newest one are taken for seen;
+    here a late delivery with an old modification time is still read.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source)

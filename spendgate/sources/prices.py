@@ -23,17 +23,14 @@ def price_table(prices: DataFrame) -> DataFrame:
     )
     bad_rate = (F.col("input_rate").isNull() | F.col("output_rate").isNull()
                 | (F.col("input_rate") < 0) | (F.col("output_rate") < 0))
-    checked = (
-        F.when(F.col("_n") > 1,
-               F.raise_error(F.concat(F.lit("price list repeats endpoint "), F.col("endpoint_name"))))
-        .when(bad_rate,
-              F.raise_error(F.concat(F.lit("NULL or negative rate for endpoint "), F.col("endpoint_name"))))
-        .otherwise(F.col("input_rate"))
-        .cast("decimal(12,9)")
-    )
-    return grouped.select(
+    name = F.coalesce("endpoint_name", F.lit("NULL"))
+    valid = (F.when(F.col("_n") > 1, F.raise_error(F.concat(F.lit("price list repeats endpoint "), name)))
+             .when(bad_rate, F.raise_error(F.concat(F.lit("NULL or negative rate for endpoint "), name)))
+             .otherwise(F.lit(True)).cast("boolean"))
+    # A filter runs whichever columns are read afterwards.
+    return grouped.where(valid).select(
         "endpoint_name",
-        checked.alias("input_rate"),
+        "input_rate",
         "output_rate",
         unit_price_col().alias("unit_price"),
     )

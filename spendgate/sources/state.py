@@ -4,7 +4,7 @@ A state location holds one folder per completed run::
 
     <root>/runs/<run_id>/<attempt>/<table>/   Parquet, one folder per table
     <root>/_ledger/                           one row per completed run
-    <root>/_writer.lock                       present while a run is writing
+    <root>/_writers/<n>                       present while writer n is alive
 
 A run writes every table it changes into a new attempt folder and appends
 its ledger row last, so readers only ever see complete runs and a run that
@@ -18,6 +18,8 @@ empty with its declared schema.
 
 from __future__ import annotations
 
+import threading
+import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -30,6 +32,9 @@ from spendgate.schemas import STATE_TABLES, TABLES
 from spendgate.sources.files import exists
 from spendgate.sources.tables import empty_table, read_or_empty, table_path
 
+LEASE_SECONDS = 60.0
+"""A writer that gives no sign of life for this long is taken to be dead."""
+
 APPEND_ONLY = {"audit_log"}
 """Tables to which a run writes only its new rows; readers union every run's rows."""
 
@@ -48,8 +53,10 @@ LEDGER = StructType([
 class StateStore:
     """The state tables at one location, read from the latest complete run."""
 
-    def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None,
+                 lease_seconds: float = LEASE_SECONDS):
         self.spark = spark
+        self.lease_seconds = lease_seconds
         self.root = root.rstrip("/")
         self.seed_dir = seed_dir
         self._locked = False
@@ -62,19 +69,53 @@ class StateStore:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
+    def _last_writer(self) -> tuple[int, int]:
+        """Number and last sign of life of the newest writer; (0, 0) when there is none."""
+        fs, folder = self._fs_path(f"{self.root}/_writers")
+        fs.mkdirs(folder)
+        found = [(int(x.getPath().getName()), x.getModificationTime()) for x in fs.listStatus(folder)
+                 if x.getPath().getName().isdigit()]
+        return max(found, default=(0, 0))
+
+    def _enter(self) -> int:
+        """Wait until no other writer is alive, then become the next one.
+
+        A living writer touches its file several times per lease, so a file
+        that stayed untouched for a whole lease belongs to a process that died.
+        Its file stays; the next writer takes a higher number.
+        """
+        seen, since = None, 0.0
+        while True:
+            last = self._last_writer()
+            if last != seen:
+                seen, since = last, time.monotonic()
+            if last == (0, 0) or time.monotonic() - since >= self.lease_seconds:
+                fs, mine = self._fs_path(f"{self.root}/_writers/{last[0] + 1}")
+                if fs.createNewFile(mine):
+                    return last[0] + 1
+            time.sleep(min(self.lease_seconds / 10, 1.0))
+
     @contextmanager
     def writer(self):
-        """Hold the location's single-writer lock for the duration of a run."""
-        fs, p = self._fs_path(f"{self.root}/_writer.lock")
-        fs.mkdirs(p.getParent())
-        if not fs.createNewFile(p):
-            raise RuntimeError(f"another writer holds {self.root}/_writer.lock")
+        """Be the location's only writer for the duration of a run; waits for others."""
+        self._writer = self._enter()
+        fs, mine = self._fs_path(f"{self.root}/_writers/{self._writer}")
+        done = threading.Event()
+
+        def stay_alive():
+            while not done.wait(self.lease_seconds / 5):
+                fs.setTimes(mine, int(time.time() * 1000), -1)
+
+        alive = threading.Thread(target=stay_alive, daemon=True)
+        alive.start()
         self._locked, self._cache, self._rows = True, None, None
         try:
             yield
         finally:
             self._locked, self._cache, self._rows = False, None, None
-            fs.delete(p, False)
+            done.set()
+            alive.join()
+            fs.delete(mine, False)
 
     # --- ledger ---
     def ledger(self) -> DataFrame:
@@ -184,6 +225,8 @@ class StateStore:
         """
         from pyspark.sql import functions as F
 
+        if self._last_writer()[0] != self._writer:
+            raise RuntimeError(f"another writer took over {self.root} during run {run_id}")
         entries = self._entries()
         seq = (entries[-1][0] if entries else 0) + 1
         high = [r["audit_high_id"] for r in self._ledger_rows() if r["audit_high_id"] is not None]
@@ -236,5 +279,5 @@ def read_or_empty_ledger(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_id(as_of: datetime, kind: str) -> str:
-    """Sortable run id: the UTC clock, then the kind."""
-    return f"{as_of.astimezone(timezone.utc):%Y%m%dT%H%M%S}Z-{kind}"
+    """Sortable run id: the full UTC clock, then the kind."""
+    return f"{as_of.astimezone(timezone.utc):%Y%m%dT%H%M%S.%f}Z-{kind}"

@@ -100,3 +100,18 @@ def fallback_as_usage(fallback: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("destination_model"),
         (F.col("input_estimated") | F.col("output_estimated")).alias("tokens_estimated"),
     )
+
+
+def quarantined_rows(request_loads: DataFrame, fallback_loads: DataFrame) -> DataFrame:
+    """Delivered rows that ingestion sets aside because they have no event time.
+
+    ``source`` names the log; the other columns are as delivered, with what a
+    log does not have left NULL.  Together with the ingested rows these are
+    all rows delivered, per log and load.
+    """
+    requests = request_loads.where("event_time is null").withColumn("source", F.lit("request_log"))
+    fallback = fallback_loads.where("request_time is null").withColumn("source", F.lit("fallback_log")) \
+        .withColumnsRenamed({"input_token_count": "input_tokens", "output_token_count": "output_tokens"})
+    return requests.unionByName(fallback, allowMissingColumns=True).select(
+        "source", "load_id", "loaded_at", "requester", "requester_type", "endpoint_name", "input_tokens",
+        "output_tokens", "total_tokens", "destination_model", "input_character_count", "output_character_count")

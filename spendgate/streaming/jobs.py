@@ -8,11 +8,13 @@ same builders run with a processing-time trigger over a landing folder.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spendgate.schemas import INGESTED_USAGE
+from spendgate.operators.telemetry import attribute_metrics
+from spendgate.schemas import INGESTED_USAGE, OTEL_METRICS
 from spendgate.session import new_work_dir
 from spendgate.sources.state import StateStore
 from spendgate.sources.tables import read_table
@@ -48,18 +50,18 @@ def stream_ingest_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running daily totals from the request-log stream, for the last 31 dates."""
     root = new_work_dir(spark, "stream-daily")
-    table = us.daily_totals_table(spark, f"{root}/totals")
-    q = (us.daily_totals_stream(us.usage_stream(spark, stream_source(data_dir, "request_log")))
-         .writeStream.outputMode("update").foreachBatch(table.write_batch)
+    totals = us.UsageTotals(spark, f"{root}/totals")
+    q = (us.usage_stream(spark, stream_source(data_dir, "request_log")).writeStream
+         .foreachBatch(lambda rows, batch_id: totals.add(rows, batch_id, STREAM_AS_OF))
          .option("checkpointLocation", f"{root}/_checkpoint").trigger(**AVAILABLE_NOW).start())
     _run(q)
-    return us.recent_daily_totals(table.read())
+    return us.recent_daily_totals(totals.daily.read())
 
 
 def _usage_service(spark, data_dir, label, as_of, evaluate, sync):
     root = new_work_dir(spark, label)
     store = StateStore(spark, f"{root}/state", seed_dir=data_dir)
-    service = us.UsageService(store, us.daily_totals_table(spark, f"{root}/totals"),
+    service = us.UsageService(store, us.UsageTotals(spark, f"{root}/totals"),
                               read_table(spark, data_dir, "endpoint_prices"), as_of,
                               evaluate=evaluate, sync=sync)
     _run(service.start(us.usage_stream(spark, stream_source(data_dir, "request_log")),
@@ -73,6 +75,26 @@ def stream_evaluation(spark: SparkSession, data_dir: str, as_of=STREAM_AS_OF) ->
         .read("usage_snapshots")
 
 
+def incremental_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evaluate after every delivery of log files from stored totals; return the last snapshots.
+
+    The log so far is summed up once.  Each delivery then adds its own rows, and
+    one evaluation runs at its time, so no closed day is read again.
+    """
+    root = new_work_dir(spark, "incremental-evaluation")
+    store = StateStore(spark, f"{root}/state", seed_dir=data_dir)
+    totals, prices = us.UsageTotals(spark, f"{root}/totals"), read_table(spark, data_dir, "endpoint_prices")
+    deliveries = read_table(spark, data_dir, "request_loads")
+    micros = deliveries.select(F.unix_micros("loaded_at").alias("at")).distinct().orderBy("at").collect()
+    clocks = [datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=row["at"]) for row in micros]
+    if clocks:
+        totals.add(read_table(spark, data_dir, "request_log"), 0, clocks[0])
+    for number, clock in enumerate(clocks, 1):
+        delivered = deliveries.where(F.col("loaded_at") == F.lit(clock)).drop("load_id", "loaded_at")
+        us.UsageService(store, totals, prices, clock, sync=False).process(delivered, number)
+    return store.read("usage_snapshots")
+
+
 def stream_user_sync(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Enroll requesters as they appear in the log stream; return the budget configs.
 
@@ -97,10 +119,7 @@ def stream_session_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_otel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user telemetry totals from the metric stream, attributed via current owners."""
     root = new_work_dir(spark, "stream-otel")
-    table = tel.series_totals_table(spark, f"{root}/series")
-    q = (tel.series_totals_stream(tel.metrics_stream(spark, stream_source(data_dir, "otel_metrics")))
-         .writeStream.outputMode("update").foreachBatch(table.write_batch)
-         .option("checkpointLocation", f"{root}/_checkpoint").trigger(**AVAILABLE_NOW).start())
-    _run(q)
-    owners = tel.owners_from_registrations(read_table(spark, data_dir, "session_registrations"))
-    return tel.attribute_series(table.read(), owners)
+    _run(tel.start_points(tel.metrics_stream(spark, stream_source(data_dir, "otel_metrics")),
+                          f"{root}/points", f"{root}/_checkpoint"))
+    points = spark.read.schema(OTEL_METRICS).parquet(f"{root}/points")
+    return attribute_metrics(points, read_table(spark, data_dir, "session_registrations"))

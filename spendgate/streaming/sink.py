@@ -1,12 +1,12 @@
-"""A sink for update-mode streaming aggregates: the latest row per key wins.
+"""Tables that micro-batches add to, exactly once each.
 
-Update mode emits a key's running totals whenever they change.  Each
-micro-batch writes the rows it received into its own folder and records the
-batch in a ledger last; readers take, per key, the row of the greatest batch
-id.  Totals are therefore replaced, never added, and a replayed batch (same
-batch id after a restart) finds its ledger entry and writes nothing again.
+Each micro-batch writes its rows into its own folder and records itself in a
+ledger last, so a batch replayed after a restart finds its entry and writes
+nothing again.  Readers combine the batches' rows by the table's rule: the
+latest row per key, sums per key, or all rows.  The rules can be applied in
+any order and again to their own results, so arrival order does not matter.
 
-Every ``compact_every`` batches the current rows are folded into a base
+Every ``compact_every`` batches the combined rows are folded into a base
 folder, so a read touches the last base and the batches after it, not the
 whole history.
 """
@@ -16,7 +16,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
@@ -29,18 +29,41 @@ BATCHES = StructType([
 ])
 
 
-class LatestRowsTable:
-    """Rows keyed by ``keys``; every batch replaces the rows of the keys it carries."""
+BATCH = "_batch"
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: StructType,
-                 compact_every: int = 50,
-                 retention: Callable[[DataFrame], DataFrame] | None = None):
+
+def latest_rows(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Rule: per key, the row of the last batch that carried it."""
+    def combine(rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in (*keys, BATCH)]
+        latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("_v"))
+        return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return combine
+
+
+def summed_rows(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Rule: per key, the sums of every batch's values."""
+    def combine(rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in (*keys, BATCH)]
+        return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
+    return combine
+
+
+def all_rows(rows: DataFrame) -> DataFrame:
+    """Rule: every row of every batch."""
+    return rows.drop(BATCH)
+
+
+class BatchTable:
+    """Rows of ``schema`` from many micro-batches, combined by a rule when read."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType,
+                 combine: Callable[[DataFrame], DataFrame], compact_every: int = 50):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.keys = list(keys)
         self.schema = schema
+        self.combine = combine
         self.compact_every = compact_every
-        self.retention = retention
 
     def batches(self) -> DataFrame:
         if not exists(self.spark, f"{self.root}/_batches"):
@@ -74,34 +97,26 @@ class LatestRowsTable:
         base = [max(bases, key=lambda r: (r["batch_id"], r["path"]))["path"]] if bases else []
         return base + [paths[b] for b in sorted(paths)]
 
-    def compact(self) -> None:
+    def compact(self, keep: Column | None = None) -> None:
         """Fold the current rows into one base folder tagged with the last batch id.
 
-        Rows the ``retention`` rule drops (for example days that fell out of
-        every window) are left behind, so the table stays bounded.
+        Only rows that satisfy ``keep`` are carried over, if it is given.
         """
         rows = self.batches().where(~F.coalesce(F.col("is_base"), F.lit(False)))
         last = rows.agg(F.max("batch_id")).first()[0]
         if last is None:
             return
         path = f"{self.root}/batches/{last:012d}-base-{uuid.uuid4().hex[:8]}"
-        current = self.read()
-        if self.retention is not None:
-            current = self.retention(current)
+        current = self.read() if keep is None else self.read().where(keep)
         current.write.mode("errorifexists").parquet(path)
         self._record(last, path, True)
 
     def read(self) -> DataFrame:
-        """The current table: per key, the row from the latest batch that carried it."""
+        """The current table."""
         paths = self._live_paths()
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         # One scan over all batch folders; the batch id is part of each folder name.
         parts = self.spark.read.schema(self.schema).parquet(*paths).withColumn(
-            "_batch", F.regexp_extract(F.col("_metadata.file_path"), r"/batches/(\d+)-", 1)
-            .cast("bigint"))
-        values = [c for c in self.schema.fieldNames() if c not in self.keys]
-        latest = parts.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), "_batch").alias("_v"))
-        return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values]) \
-            .select(*self.schema.fieldNames())
+            BATCH, F.regexp_extract(F.col("_metadata.file_path"), r"/batches/(\d+)-", 1).cast("bigint"))
+        return self.combine(parts).select(*self.schema.fieldNames())

@@ -1,44 +1,25 @@
-"""Streaming session mappings and telemetry attribution.
+"""Streaming session mappings and telemetry points.
 
-Both keep their aggregates in Spark's state store and emit them in update
-mode into a :class:`~spendgate.streaming.sink.LatestRowsTable`.  Telemetry
-is aggregated per session, not per user; users are attached when the table
-is read, so a point that arrives before its session's registration, or a
-session whose owner changes, is attributed to the current owner.
+Registrations are aggregated per session in Spark's state store and emitted
+in update mode.  Metric points are stored as they arrive, by a file sink, and
+attributed when they are read: copies are recognised however far apart they
+arrive, and a point that precedes its session's registration, or a session
+whose owner changes, follows the current owner.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
+from pyspark.sql.streaming import StreamingQuery
 
-from spendgate.operators.telemetry import (
-    SESSION_KEY,
-    attribute_partials,
-    ns_to_timestamp,
-    point_field,
-    session_owners,
-)
+from spendgate.operators.telemetry import session_owners
 from spendgate.schemas import OTEL_METRICS, SESSION_MAPPINGS, SESSION_REGISTRATIONS
-from spendgate.streaming.sink import LatestRowsTable
-
-DUPLICATE_HORIZON = "31 days"
-"""Event-time horizon of duplicate removal: points this far behind the newest point seen
-are still counted (and collapse with their copies); older ones are dropped as late, so
-it matches the 31 dates of the longest spend window."""
+from spendgate.sources.files import file_stream
+from spendgate.streaming.sink import BatchTable, latest_rows
 
 
 def registrations_stream(spark: SparkSession, source: str) -> DataFrame:
-    return spark.readStream.schema(SESSION_REGISTRATIONS).parquet(source)
+    return file_stream(spark, SESSION_REGISTRATIONS, source)
 
 
 def session_mapping_stream(registrations: DataFrame) -> DataFrame:
@@ -47,87 +28,18 @@ def session_mapping_stream(registrations: DataFrame) -> DataFrame:
     The aggregate state holds one row per session, so the result does not
     depend on arrival order or batch boundaries.
     """
-    return registrations.groupBy("session_id").agg(
-        F.max_by("user_email", F.struct("registered_at", "registration_id")).alias("user_email"),
-        F.min("registered_at").alias("created_at"),
-    )
-
-
-def session_mapping_table(spark: SparkSession, root: str) -> LatestRowsTable:
-    return LatestRowsTable(spark, root, ["session_id"], SESSION_MAPPINGS)
+    return session_owners(registrations)
 
 
-SERIES_TOTALS = StructType([
-    StructField("session_id", StringType(), True),
-    StructField("name", StringType(), True),
-    StructField("metric_type", StringType(), True),
-    StructField("series_attrs", ArrayType(StructType([
-        StructField("key", StringType(), False), StructField("value", StringType(), True)])), True),
-    StructField("start_part", LongType(), True),
-    StructField("kind", StringType(), True),
-    StructField("sum_qty", DoubleType(), True),
-    StructField("sum_count", LongType(), True),
-    StructField("points", LongType(), True),
-    StructField("latest_qty", DoubleType(), True),
-    StructField("latest_count", LongType(), True),
-    StructField("latest_time", TimestampType(), True),
-])
-SERIES_KEYS = ["session_id", "name", "metric_type", "series_attrs", "start_part"]
+def session_mapping_table(spark: SparkSession, root: str) -> BatchTable:
+    return BatchTable(spark, root, SESSION_MAPPINGS, latest_rows(["session_id"]))
 
 
 def metrics_stream(spark: SparkSession, source: str) -> DataFrame:
-    return spark.readStream.schema(OTEL_METRICS).parquet(source)
+    return file_stream(spark, OTEL_METRICS, source)
 
 
-def series_totals_stream(metrics: DataFrame, horizon: str = DUPLICATE_HORIZON) -> DataFrame:
-    """Per session series (and start time for cumulative series): running partial totals.
-
-    Points exported twice collapse within ``horizon`` of event time.  A
-    group keeps both the running sum (for delta points) and the latest point
-    (for cumulative series and gauges); which one counts is decided per kind
-    when the table is read.
-    """
-    attrs = point_field("attributes")
-    temporality = point_field("aggregation_temporality", ("sum", "histogram", "exponential_histogram"))
-    cumulative = F.coalesce(F.upper(temporality).contains("CUMULATIVE"), F.lit(False))
-    kind = (F.when(F.col("metric_type") == "gauge", F.lit("gauge"))
-            .when(cumulative, F.lit("cumulative")).otherwise(F.lit("delta")))
-    time_ns = point_field("time_unix_nano")
-    start_ns = point_field("start_time_unix_nano")
-    points = metrics.select(
-        F.try_element_at(attrs, F.lit(SESSION_KEY)).alias("session_id"),
-        "name", "metric_type",
-        F.array_sort(F.map_entries(attrs)).alias("series_attrs"),
-        kind.alias("kind"),
-        start_ns.alias("start_ns"), time_ns.alias("time_ns"),
-        ns_to_timestamp(time_ns).alias("point_time"),
-        F.when(F.col("metric_type").isin("gauge", "sum"), point_field("value", ("gauge", "sum")))
-        .otherwise(point_field("sum", ("histogram", "exponential_histogram", "summary"))).alias("qty"),
-        point_field("count", ("histogram", "exponential_histogram", "summary")).alias("count"),
-        F.col("histogram.bucket_counts").alias("bucket_counts"),
-    )
-    identity = ["name", "metric_type", "series_attrs", "start_ns", "time_ns", "qty", "count",
-                "bucket_counts"]
-    distinct = points.withWatermark("point_time", horizon).dropDuplicatesWithinWatermark(identity)
-    grouped = distinct.withColumn(
-        "start_part", F.when(F.col("kind") == "cumulative", F.col("start_ns")))
-    latest = F.max_by(F.struct("qty", "count", "point_time"), "time_ns")
-    return grouped.groupBy(*SERIES_KEYS, "kind").agg(
-        F.sum("qty").alias("sum_qty"), F.sum("count").alias("sum_count"),
-        F.count(F.lit(1)).alias("points"), latest.alias("_l"),
-    ).select(*SERIES_KEYS, "kind", "sum_qty", "sum_count", "points",
-             F.col("_l.qty").alias("latest_qty"), F.col("_l.count").alias("latest_count"),
-             F.col("_l.point_time").alias("latest_time"))
-
-
-def series_totals_table(spark: SparkSession, root: str) -> LatestRowsTable:
-    return LatestRowsTable(spark, root, SERIES_KEYS, SERIES_TOTALS)
-
-
-def attribute_series(series: DataFrame, owners: DataFrame) -> DataFrame:
-    """Per (user, metric, type) totals from the stored series table and current owners."""
-    return attribute_partials(series, owners)
-
-
-def owners_from_registrations(registrations: DataFrame) -> DataFrame:
-    return session_owners(registrations)
+def start_points(metrics: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append metric points to the table at ``root``; no point is too late, none is stored twice."""
+    return (metrics.writeStream.format("parquet").option("path", root)
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())

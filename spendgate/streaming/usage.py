@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
-from spendgate.functions.periods import utc, utc_date
+from spendgate.functions.periods import utc, windows
 from spendgate.operators import audit, cost, policy
 from spendgate.plans.cycles import evaluation_changes
 from spendgate.plans.ingest import with_event_date
 from spendgate.schemas import USAGE
 from spendgate.session import work_root
+from spendgate.sources.files import file_stream
 from spendgate.sources.state import StateStore, run_id
-from spendgate.streaming.sink import LatestRowsTable
+from spendgate.streaming.sink import BatchTable, all_rows, summed_rows
 
 DAILY_TOTALS = StructType([
     StructField("requester", StringType(), True),
@@ -34,16 +35,14 @@ DAILY_TOTALS = StructType([
 ])
 DAILY_KEYS = ["requester", "endpoint_name", "usage_date"]
 
-STATE_WINDOW = "31 days"
-"""Event-time lateness kept in stream state: the 30-day window spans 31 dates."""
+TODAY = StructType([f for f in USAGE.fields if f.name in (
+    "requester", "endpoint_name", "event_time", "input_tokens", "output_tokens", "total_tokens")])
+"""What pricing needs of single requests."""
 
 
 def usage_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The request log as a stream of files, read with its declared schema."""
-    reader = spark.readStream.schema(USAGE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+    return file_stream(spark, USAGE, source, max_files_per_trigger)
 
 
 def start_ingest(usage: DataFrame, table_root: str, checkpoint_root: str,
@@ -67,27 +66,34 @@ def start_ingest(usage: DataFrame, table_root: str, checkpoint_root: str,
     return [placed, quarantined]
 
 
-def daily_totals_stream(usage: DataFrame, lateness: str = STATE_WINDOW) -> DataFrame:
-    """Running daily totals per (requester, endpoint, UTC date) in update mode.
+class UsageTotals:
+    """Stored usage from which spend at any clock follows without the raw log.
 
-    The watermark keeps state for ``lateness`` of event time, so rows up to
-    31 days behind the newest event still count while older day windows
-    leave the state store.
+    ``daily`` has token and request totals per requester, endpoint and UTC
+    date; every batch adds its own sums, so late rows reach their closed day,
+    however late they are.  ``today`` has the single requests of days that were
+    not over when they arrived: the day of the clock is priced from these, up
+    to the clock.  Clocks must not go back by a day or more.  Rows without an
+    event time are set aside in ``quarantine``.
     """
-    return (usage.withWatermark("event_time", lateness)
-            .groupBy("requester", "endpoint_name", F.window("event_time", "1 day").alias("day"))
-            .agg(F.sum("input_tokens").alias("input_tokens"),
-                 F.sum("output_tokens").alias("output_tokens"),
-                 F.sum("total_tokens").alias("total_tokens"),
-                 F.count(F.lit(1)).alias("request_count"))
-            .select("requester", "endpoint_name", utc_date("day.start").alias("usage_date"),
-                    "input_tokens", "output_tokens", "total_tokens", "request_count"))
 
+    def __init__(self, spark: SparkSession, root: str):
+        self.daily = BatchTable(spark, f"{root}/daily", DAILY_TOTALS, summed_rows(DAILY_KEYS))
+        self.today = BatchTable(spark, f"{root}/today", TODAY, all_rows, compact_every=0)
+        self.quarantine = BatchTable(spark, f"{root}/quarantine", USAGE, all_rows)
 
-def daily_totals_table(spark: SparkSession, root: str) -> LatestRowsTable:
-    """Stored daily totals; compaction keeps the 31 dates that spend windows can reach."""
-    return LatestRowsTable(spark, root, DAILY_KEYS, DAILY_TOTALS,
-                           retention=lambda rows: recent_daily_totals(rows, 30))
+    def add(self, rows: DataFrame, batch_id: int, as_of: datetime) -> None:
+        """Take in one batch of raw rows; a batch taken in before changes nothing."""
+        day = F.lit(windows(as_of).day)
+        self.quarantine.write_batch(rows.where("event_time is null"), batch_id)
+        self.daily.write_batch(cost.daily_user_endpoint_totals(rows.where("event_time is not null")), batch_id)
+        self.today.write_batch(rows.where(F.col("event_time") >= day), batch_id)
+        if (batch_id + 1) % 50 == 0:
+            self.today.compact(F.col("event_time") >= day)
+
+    def windowed(self, as_of: datetime) -> DataFrame:
+        """The three spend windows at ``as_of``, as :func:`cost.windowed_usage` over the log."""
+        return cost.windowed_stored_usage(self.daily.read(), self.today.read(), as_of)
 
 
 def recent_daily_totals(totals: DataFrame, days: int = 30) -> DataFrame:
@@ -99,15 +105,15 @@ def recent_daily_totals(totals: DataFrame, days: int = 30) -> DataFrame:
 class UsageService:
     """One writer per state location for everything driven by the request-log stream.
 
-    Every micro-batch stores its daily totals, then in a single run on the
-    state store enrolls the batch's new requesters (``sync``) and evaluates
-    budgets from the stored daily totals (``evaluate``).  Costs come from
-    token totals, never from rounded dollars, so they equal a batch job over
-    the whole log.  ``as_of`` fixes the clock of every trigger (for replays);
+    Every micro-batch adds its usage to the stored totals, then in a single run
+    on the state store enrolls the batch's new requesters (``sync``) and
+    evaluates budgets from the totals (``evaluate``).  Costs come from token
+    totals, never from rounded dollars, so they equal a batch job over the
+    whole log.  ``as_of`` fixes the clock of every trigger (for replays);
     without it each trigger uses the current time.
     """
 
-    def __init__(self, store: StateStore, totals: LatestRowsTable, prices: DataFrame,
+    def __init__(self, store: StateStore, totals: UsageTotals, prices: DataFrame,
                  as_of: datetime | str | None = None, evaluate: bool = True, sync: bool = True,
                  name: str = "usage"):
         self.store, self.totals, self.prices, self.name = store, totals, prices, name
@@ -130,8 +136,7 @@ class UsageService:
                 entries = audit.auto_assign_entries(enrolled, policy.AUTO_ASSIGN_SOURCE)
             if self.evaluate:
                 costs = cost.costs_per_requester(cost.price_usage(
-                    cost.windowed_daily_totals(self.totals.read(), as_of), self.prices)
-                ).checkpoint(eager=True)
+                    self.totals.windowed(as_of), self.prices)).checkpoint(eager=True)
                 evaluated = evaluation_changes(_Overlay(st, tables), costs, as_of)
                 eval_entries = evaluated.pop("audit_entries")
                 entries = eval_entries if entries is None else entries.unionByName(eval_entries)
@@ -143,7 +148,7 @@ class UsageService:
         return build
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` handler for :func:`daily_totals_stream` output.
+        """``foreachBatch`` handler for raw request-log rows.
 
         The run is named by the stream and batch id, so a batch replayed
         after a restart finds its completed run and changes nothing.
@@ -152,7 +157,7 @@ class UsageService:
         work_root(batch.sparkSession)
         batch.persist()
         try:
-            self.totals.write_batch(batch, batch_id)
+            self.totals.add(batch, batch_id, as_of)
             self.store.run(f"stream-{self.name}-{batch_id:012d}", "stream", as_of,
                            self._build(as_of, batch.select("requester")))
         finally:
@@ -166,7 +171,7 @@ class UsageService:
                               self._build(as_of, None))
 
     def start(self, usage: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-        return (daily_totals_stream(usage).writeStream.outputMode("update")
+        return (usage.writeStream
                 .foreachBatch(self.process).option("checkpointLocation", checkpoint)
                 .trigger(**(trigger or {"availableNow": True})).start())
 

@@ -1,13 +1,22 @@
 """Streams, once every file is read, equal the batch jobs over the same tables."""
 
+import os
+import time
 from datetime import datetime, timezone
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from spendgate.operators import cost, enforcement
+from spendgate.operators.telemetry import attribute_metrics
 from spendgate.plans import jobs
+from spendgate.schemas import INGESTED_USAGE, OTEL_METRICS
+from spendgate.sources.state import StateStore
 from spendgate.sources.tables import read_table
 from spendgate.streaming import jobs as stream_jobs
+from spendgate.streaming import telemetry as tel
+from spendgate.streaming import usage as us
 from tests.helpers import spark_rows
 
 END = datetime(2026, 12, 1, tzinfo=timezone.utc)
@@ -60,12 +69,10 @@ def test_stream_otel_attribution_equals_batch(spark, sf001):
 
 def test_scheduled_run_expires_warnings_without_new_rows(spark, sf0001):
     from spendgate.session import new_work_dir
-    from spendgate.sources.state import StateStore
-    from spendgate.streaming import usage as us
 
     root = new_work_dir(spark, "stream-scheduled")
     store = StateStore(spark, f"{root}/state", seed_dir=sf0001)
-    service = us.UsageService(store, us.daily_totals_table(spark, f"{root}/totals"),
+    service = us.UsageService(store, us.UsageTotals(spark, f"{root}/totals"),
                               read_table(spark, sf0001, "endpoint_prices"), as_of=END)
     stream_jobs._run(service.start(us.usage_stream(spark, stream_jobs.stream_source(sf0001, "request_log")),
                                    f"{root}/_checkpoint"))
@@ -77,25 +84,20 @@ def test_scheduled_run_expires_warnings_without_new_rows(spark, sf0001):
 
 
 def test_streams_resume_from_checkpoint_without_loss_or_duplicates(spark, sf001, tmp_path):
-    import pyarrow.parquet as pq
-
-    from spendgate.schemas import INGESTED_USAGE
-    from spendgate.streaming import usage as us
-
     # Land the log in two files, restarting the streams between them.
     log = pq.read_table(f"{sf001}/request_log.parquet")
     half = log.num_rows // 2
     landing = tmp_path / "landing"
     landing.mkdir()
     out = str(tmp_path / "out")
-    totals = us.daily_totals_table(spark, str(tmp_path / "totals"))
+    totals = us.UsageTotals(spark, str(tmp_path / "totals"))
 
     def run():
         stream = us.usage_stream(spark, str(landing), max_files_per_trigger=1)
         for q in us.start_ingest(stream, out, str(tmp_path / "cp-ingest")):
             stream_jobs._run(q)
-        q = (us.daily_totals_stream(us.usage_stream(spark, str(landing), max_files_per_trigger=1))
-             .writeStream.outputMode("update").foreachBatch(totals.write_batch)
+        q = (us.usage_stream(spark, str(landing), max_files_per_trigger=1).writeStream
+             .foreachBatch(lambda rows, batch_id: totals.add(rows, batch_id, END))
              .option("checkpointLocation", str(tmp_path / "cp-totals")).trigger(availableNow=True).start())
         stream_jobs._run(q)
 
@@ -106,19 +108,15 @@ def test_streams_resume_from_checkpoint_without_loss_or_duplicates(spark, sf001,
     run()  # nothing new: changes nothing
     ingested = spark.read.schema(INGESTED_USAGE).parquet(f"{out}/data")
     assert spark_rows(ingested) == spark_rows(jobs.ingest_request_log(spark, sf001))
-    # Rows over 31 days behind the newest event leave the state; recent dates are exact.
-    batch = jobs.daily_user_endpoint_totals(spark, sf001)
-    newest = batch.agg(F.max("usage_date")).first()[0]
-    recent = batch.where(F.col("usage_date") >= F.date_sub(F.lit(newest), 30))
-    assert spark_rows(us.recent_daily_totals(totals.read())) == spark_rows(recent)
+    assert spark_rows(totals.daily.read()) == spark_rows(jobs.daily_user_endpoint_totals(spark, sf001))
 
 
 def test_latest_rows_table_compaction_keeps_the_same_rows(spark, tmp_path):
-    from spendgate.streaming.sink import LatestRowsTable
+    from spendgate.streaming.sink import BatchTable, latest_rows
 
     schema = "k string, v bigint"
-    table = LatestRowsTable(spark, str(tmp_path / "t"), ["k"], spark.createDataFrame([], schema).schema,
-                            compact_every=3)
+    table = BatchTable(spark, str(tmp_path / "t"), spark.createDataFrame([], schema).schema,
+                       latest_rows(["k"]), compact_every=3)
     for b in range(7):
         rows = [("a", b), (f"only{b}", b)] if b % 2 else [("a", 10 * b)]
         assert table.write_batch(spark.createDataFrame(rows, schema), b)
@@ -128,14 +126,65 @@ def test_latest_rows_table_compaction_keeps_the_same_rows(spark, tmp_path):
     assert table.batches().where("is_base").count() == 2
 
 
-def test_daily_totals_compaction_keeps_only_reachable_dates(spark, tmp_path):
-    from datetime import date
+def test_summed_rows_stay_equal_through_compaction(spark, tmp_path):
+    from spendgate.streaming.sink import BatchTable, summed_rows
+
+    schema = "k string, v bigint"
+    table = BatchTable(spark, str(tmp_path / "t"), spark.createDataFrame([], schema).schema,
+                       summed_rows(["k"]), compact_every=3)
+    for b in range(7):
+        assert table.write_batch(spark.createDataFrame([("a", b), ("nothing", None)], schema), b)
+        assert not table.write_batch(spark.createDataFrame([("a", 100)], schema), b)
+    assert dict(map(tuple, table.read().collect())) == {"a": 21, "nothing": None}
+
+
+@pytest.fixture
+def newest_first(spark, sf001, tmp_path):
+    """A table as two files: its newer half first, then the older half in a file dated a month back."""
+    def land(name, order_by):
+        rows = read_table(spark, sf001, name).withColumn("_order", order_by).orderBy("_order").toArrow()
+        rows = rows.drop_columns(["_order"])
+        folder = tmp_path / f"{name}.parquet"
+        folder.mkdir()
+        half = rows.num_rows // 2
+        pq.write_table(rows.slice(half), folder / "a.parquet")
+        yield str(folder)
+        pq.write_table(rows.slice(0, half), folder / "b.parquet")
+        old = time.time() - 30 * 86400
+        os.utime(folder / "b.parquet", (old, old))
+        yield str(folder)
+    return land
+
+
+def test_late_and_old_files_count_in_every_usage_stream(spark, sf001, tmp_path, newest_first):
+    store = StateStore(spark, str(tmp_path / "state"), seed_dir=sf001)
+    noon = datetime(2026, 11, 26, 12, tzinfo=timezone.utc)
+    prices = read_table(spark, sf001, "endpoint_prices")
+    service = us.UsageService(store, us.UsageTotals(spark, str(tmp_path / "totals")), prices, as_of=noon)
+    for folder in newest_first("request_log", F.col("event_time")):
+        stream = us.usage_stream(spark, folder)
+        stream_jobs._run(service.start(stream, str(tmp_path / "cp")))
+        for q in us.start_ingest(stream, str(tmp_path / "table"), str(tmp_path / "cp-ingest")):
+            stream_jobs._run(q)
+    log = read_table(spark, sf001, "request_log")
+    assert spark.read.schema(INGESTED_USAGE).parquet(str(tmp_path / "table" / "data")).count() == \
+        log.where("event_time is not null").count()
+    # The clock is inside a day: of that day, only the requests before noon count.
+    wanted = enforcement.merge_snapshots(read_table(spark, sf001, "usage_snapshots"),
+                                         cost.user_costs(log, prices, noon), noon)
+    columns = [c for c in wanted.columns if c not in ("id", "updated_at")]
+    assert spark_rows(store.read("usage_snapshots").select(columns)) == spark_rows(wanted.select(columns))
+    users = store.read("budget_configs").where("entity_type = 'user'").select(F.col("entity_id").alias("requester"))
+    named = log.where("requester is not null and requester != ''").select("requester").distinct()
+    assert named.join(users, "requester", "left_anti").count() == 0
 
-    from spendgate.streaming import usage as us
 
-    table = us.daily_totals_table(spark, str(tmp_path / "daily"))
-    table.compact_every = 2
-    rows = [("u", "ep", date(2026, 10, 1), 1, 1, 2, 1), ("u", "ep", date(2026, 11, 30), 1, 1, 2, 1)]
-    table.write_batch(spark.createDataFrame(rows[:1], us.DAILY_TOTALS), 0)
-    table.write_batch(spark.createDataFrame(rows[1:], us.DAILY_TOTALS), 1)
-    assert [r.usage_date for r in table.read().collect()] == [date(2026, 11, 30)]
+def test_late_and_old_files_count_in_the_telemetry_streams(spark, sf001, tmp_path, newest_first):
+    when = F.coalesce("sum.time_unix_nano", "gauge.time_unix_nano", "histogram.time_unix_nano")
+    for folder in newest_first("otel_metrics", when):
+        stream_jobs._run(tel.start_points(tel.metrics_stream(spark, folder), str(tmp_path / "points"),
+                                          str(tmp_path / "cp")))
+    points = spark.read.schema(OTEL_METRICS).parquet(str(tmp_path / "points"))
+    assert points.count() == read_table(spark, sf001, "otel_metrics").count()
+    owners = read_table(spark, sf001, "session_registrations")
+    assert spark_rows(attribute_metrics(points, owners)) == spark_rows(jobs.attribute_metrics(spark, sf001))
