@@ -29,8 +29,9 @@ def drop_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told: no letters, or no language more likely than not."""
-    found = identify_language(docs, fit_languages(docs), "_lang", "_score")
-    return found.where((F.col("_lang") != UNDETERMINED) & (F.col("_score") >= LEAST_CERTAINTY)).select(*docs.columns)
+    packed = docs.select(F.struct(*docs.columns).alias("doc"), "text")
+    found = identify_language(packed, fit_languages(docs), "lang", "score")
+    return found.where((F.col("lang") != UNDETERMINED) & (F.col("score") >= LEAST_CERTAINTY)).select("doc.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -60,10 +61,11 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     mixed, _, _ = mix_sources(docs, word_count(F.col("text")))
     share = F.coalesce(F.sum("taken") / F.sum("size"), F.lit(0.0))
     chance = F.pmod(F.xxhash64(F.lit("mix"), "doc_id"), F.lit(1 << 20)) / (1 << 20)
-    copies = (mixed.groupBy("doc_id").agg(share.alias("_share"))
-              .select(F.col("doc_id").alias("_id"), F.floor(F.col("_share") + chance).cast("int").alias("_copies")))
-    return (docs.join(copies.where("_copies > 0"), F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns))
+    copies = (mixed.groupBy("doc_id").agg(share.alias("share"))
+              .select("doc_id", F.floor(F.col("share") + chance).cast("int").alias("copies")))
+    packed = docs.select(F.struct(*docs.columns).alias("doc"))
+    return (packed.join(copies.where("copies > 0"), F.col("doc.doc_id").eqNullSafe(F.col("doc_id")))
+            .select(F.explode(F.array_repeat("doc", F.col("copies"))).alias("doc")).select("doc.*"))
 
 
 def shuffle_into_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -37,19 +37,19 @@ def drop_site_boilerplate(pages: DataFrame, host: Column, lines: Column, max_rat
     empty lines columns give empty lists; repeated rows count as pages of their
     own; existing columns of the two names are replaced.
     """
-    pages = (pages.drop("kept_lines", "dropped_lines").withColumn("_host", host)
-             .withColumn("_lines", F.coalesce(lines, F.array().cast("array<string>"))))
+    pages = pages.drop("kept_lines", "dropped_lines")
+    packed = pages.select(F.struct(*pages.columns).alias("page"), host.alias("host"),
+                          F.coalesce(lines, F.array().cast("array<string>")).alias("lines"))
     # The null entry of each page counts the page itself.
-    marks = F.array_append(F.array_distinct(F.transform("_lines", lambda line: F.xxhash64(line))),
+    marks = F.array_append(F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line))),
                            F.lit(None).cast("long"))
-    counts = (pages.where("_host is not null").select("_host", F.explode(marks).alias("_line"))
-              .groupBy("_host", "_line").agg(F.count("*").alias("_pages")).where(F.col("_pages") >= min_pages))
-    site = counts.where("_line is null").select("_host", F.col("_pages").alias("_all"))
-    common = (counts.where("_line is not null").join(site, "_host")
-              .where(F.col("_pages") > F.col("_all") * max_ratio)
-              .groupBy("_host").agg(F.collect_list("_line").alias("_common")))
-    repeated = lambda line: F.coalesce(F.array_contains("_common", F.xxhash64(line)), F.lit(False))
-    return (pages.join(common, "_host", "left")
-            .withColumn("kept_lines", F.filter("_lines", lambda line: ~repeated(line)))
-            .withColumn("dropped_lines", F.filter("_lines", repeated))
-            .drop("_host", "_lines", "_common"))
+    counts = (packed.where("host is not null").select("host", F.explode(marks).alias("line"))
+              .groupBy("host", "line").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages))
+    site = counts.where("line is null").select("host", F.col("pages").alias("all_pages"))
+    common = (counts.where("line is not null").join(site, "host")
+              .where(F.col("pages") > F.col("all_pages") * max_ratio)
+              .groupBy("host").agg(F.collect_list("line").alias("common")))
+    repeated = lambda line: F.coalesce(F.array_contains("common", F.xxhash64(line)), F.lit(False))
+    return packed.join(common, "host", "left").select(
+        "page", F.filter("lines", lambda line: ~repeated(line)).alias("kept_lines"),
+        F.filter("lines", repeated).alias("dropped_lines")).select("page.*", "kept_lines", "dropped_lines")

@@ -267,5 +267,6 @@ def identify_language(docs: DataFrame, model: LanguageModel, lang: str = "lang_p
     def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         return shared.value.predict(texts)
 
-    return (docs.withColumn("_found", predict("text")).withColumn(lang, F.col("_found.lang"))
-            .withColumn(score, F.col("_found.score")).drop("_found"))
+    docs = docs.drop(lang, score)
+    return (docs.select(F.struct(*docs.columns).alias("doc"), predict("text").alias("found"))
+            .select("doc.*", F.col("found.lang").alias(lang), F.col("found.score").alias(score)))

@@ -12,26 +12,25 @@ from spendgate.llm.permutation import permuted
 NUMBERING_BUCKETS = 4096
 
 
-def number_rows(df: DataFrame, keys: Sequence[str], number: str, total: str) -> DataFrame:
-    """Add a gapless global row number from 0, and the row count.
+def number_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A gapless global row number from 0: columns ``doc`` (the row), ``number`` and ``total``.
 
     Rows are hashed on ``keys`` into a fixed number of buckets, numbered inside
     their bucket and shifted by the sizes of the buckets before it, so no task
     sorts more than a bucket.  The numbers depend on the keys alone, not on
     files or partitions; rows that are equal in ``keys`` may swap theirs.
     """
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(NUMBERING_BUCKETS)).cast("int")
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(NUMBERING_BUCKETS)).cast("int").alias("bucket")
+    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     # At most NUMBERING_BUCKETS rows, so this side is always small enough to broadcast.
-    offsets = (df.groupBy(bucket.alias("_bucket")).agg(F.count("*").alias("_rows"))
-               .select("_bucket",
-                       F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"),
-                       F.sum("_rows").over(Window.partitionBy()).alias(total)))
-    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(*keys))
-    return (df.withColumn("_bucket", bucket).withColumn("_within", within)
-            .join(F.broadcast(offsets), "_bucket")
-            .withColumn(number, F.col("_offset") + F.col("_within") - 1)
-            .drop("_bucket", "_offset", "_within"))
+    offsets = (df.select(bucket).groupBy("bucket").agg(F.count("*").alias("rows"))
+               .select("bucket", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("offset"),
+                       F.sum("rows").over(Window.partitionBy()).alias("total")))
+    # The row travels as one value, so that its column names cannot clash with these.
+    within = F.row_number().over(Window.partitionBy("bucket").orderBy(*[F.col("doc")[key] for key in keys]))
+    return (df.select(F.struct(*df.columns).alias("doc"), bucket).withColumn("within", within)
+            .join(F.broadcast(offsets), "bucket")
+            .select("doc", (F.col("offset") + F.col("within") - 1).alias("number"), "total"))
 
 
 def assign_shards(docs: DataFrame, n_shards: int, keys: Sequence[str] = ("doc_id",),
@@ -47,9 +46,7 @@ def assign_shards(docs: DataFrame, n_shards: int, keys: Sequence[str] = ("doc_id
     own, an empty table stays empty, and existing ``shard`` and ``slot``
     columns are replaced.
     """
-    numbered = number_rows(docs.drop("shard", "slot"), keys, "_number", "_total")
-    place = permuted(F.col("_number"), F.col("_total"), F.lit(seed))
-    return (numbered.withColumn("_place", place)
-            .withColumn("shard", (F.col("_place") % n_shards).cast("int"))
-            .withColumn("slot", F.floor(F.col("_place") / n_shards).cast("long"))
-            .drop("_number", "_total", "_place"))
+    place = permuted(F.col("number"), F.col("total"), F.lit(seed)).alias("place")
+    return number_rows(docs.drop("shard", "slot"), keys).select("doc", place).select(
+        "doc", (F.col("place") % n_shards).cast("int").alias("shard"),
+        F.floor(F.col("place") / n_shards).cast("long").alias("slot")).select("doc.*", "shard", "slot")
