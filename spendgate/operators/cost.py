@@ -170,3 +170,27 @@ def hourly_user_endpoint_totals(usage: DataFrame) -> DataFrame:
         *[F.sum(c).alias(c) for c in TOKEN_COLUMNS], F.count(F.lit(1)).alias("request_count"),
         *[F.sum(F.when(on_hour, F.col(c))).alias(f"on_hour_{c}") for c in TOKEN_COLUMNS],
         F.count(F.when(on_hour, 1)).alias("on_hour_request_count"))
+
+
+def monthly_group_spend(usage: DataFrame, prices: DataFrame, directory: DataFrame) -> DataFrame:
+    """Spend, tokens, requests and users per UTC calendar month and directory group.
+
+    Costs are rounded per month, requester and endpoint before they are added.
+    A user counts fully in each of their groups, so groups do not add up to the
+    bill; requesters without any group stand under a NULL group.
+    """
+    month = F.trunc(utc_date("event_time"), "month")
+    totals = usage.groupBy(month.alias("usage_month"), "requester", "endpoint_name").agg(
+        *[F.sum(c).alias(c) for c in TOKEN_COLUMNS], F.count(F.lit(1)).alias("requests"))
+    costs = totals.join(price_table(prices), "endpoint_name", "left").withColumn("cost", group_cost(
+        F.col("input_tokens"), F.col("output_tokens"), F.col("input_rate"), F.col("output_rate"),
+        F.col("unit_price")))
+    members = directory.select(
+        F.col("email").alias("requester"),
+        F.explode(F.array_compact(F.array_distinct("groups"))).alias("group_name"))
+    # One row per requester and month joins the groups, whatever the number of requests.
+    per_user = costs.groupBy("usage_month", "requester").agg(
+        F.sum("cost").alias("cost"), F.sum("total_tokens").alias("total_tokens"), F.sum("requests").alias("requests"))
+    return per_user.join(members, "requester", "left").groupBy("usage_month", "group_name").agg(
+        F.sum("cost").cast(COST).alias("dollar_cost"), F.sum("total_tokens").alias("total_tokens"),
+        F.sum("requests").alias("request_count"), F.countDistinct("requester").alias("users"))

@@ -111,6 +111,18 @@ def hourly_user_endpoint_totals(spark: SparkSession, data_dir: str) -> DataFrame
     return cost.hourly_user_endpoint_totals(_t(spark, data_dir, "request_log"))
 
 
+def monthly_group_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cost.monthly_group_spend(*[_t(spark, data_dir, name) for name in (
+        "request_log", "endpoint_prices", "user_directory")])
+
+
+def split_identities(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Users logged under several spellings, and whom that lets past their budget."""
+    return identity.split_identities(
+        _t(spark, data_dir, "user_directory"), user_costs(spark, data_dir, as_of),
+        _t(spark, data_dir, "budget_configs"), _t(spark, data_dir, "default_budgets"))
+
+
 def quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage_source.quarantined_rows(_t(spark, data_dir, "request_loads"),
                                          _t(spark, data_dir, "fallback_loads"))
