@@ -59,7 +59,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     random number per document decides about fractions.
     """
     mixed, _, _ = mix_sources(docs, word_count(F.col("text")))
-    share = F.coalesce(F.sum("taken") / F.sum("size"), F.lit(0.0))
+    share = F.coalesce(F.try_divide(F.sum("taken"), F.sum("size")), F.lit(0.0))
     chance = F.pmod(F.xxhash64(F.lit("mix"), "doc_id"), F.lit(1 << 20)) / (1 << 20)
     copies = (mixed.groupBy("doc_id").agg(share.alias("share"))
               .select("doc_id", F.floor(F.col("share") + chance).cast("int").alias("copies")))

@@ -28,8 +28,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         work_root(spark)
     return df.checkpoint()
-
-
-def with_row_key(df: DataFrame, name: str) -> DataFrame:
-    """Tells repeated rows apart by their place in the input."""
-    return df.withColumn(name, F.monotonically_increasing_id())
