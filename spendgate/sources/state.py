@@ -4,7 +4,7 @@ A state location holds one folder per completed run::
 
     <root>/runs/<run_id>/<attempt>/<table>/   Parquet, one folder per table
     <root>/_ledger/                           one row per completed run
-    <root>/_writers/<n>                       present while writer n is alive
+    <root>/_writers/<n>                       present while writer n is alive; <n>.dead if it died
 
 A run writes every table it changes into a new attempt folder and appends
 its ledger row last, so readers only ever see complete runs and a run that
@@ -69,30 +69,39 @@ class StateStore:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
-    def _last_writer(self) -> tuple[int, int]:
-        """Number and last sign of life of the newest writer; (0, 0) when there is none."""
+    def _writers(self) -> tuple[int, int, int]:
+        """The highest number known to be dead, then the living writer and its last sign of life.
+
+        The last two are 0 when nobody is writing.
+        """
         fs, folder = self._fs_path(f"{self.root}/_writers")
         fs.mkdirs(folder)
-        found = [(int(x.getPath().getName()), x.getModificationTime()) for x in fs.listStatus(folder)
-                 if x.getPath().getName().isdigit()]
-        return max(found, default=(0, 0))
+        files = {x.getPath().getName(): x.getModificationTime() for x in fs.listStatus(folder)}
+        dead = max((int(name.removesuffix(".dead")) for name in files if name.endswith(".dead")), default=0)
+        alive = [(int(name), seen) for name, seen in files.items() if name.isdigit() and int(name) > dead]
+        return dead, *max(alive, default=(0, 0))
 
     def _enter(self) -> int:
         """Wait until no other writer is alive, then become the next one.
 
         A living writer touches its file several times per lease, so a file
         that stayed untouched for a whole lease belongs to a process that died.
-        Its file stays; the next writer takes a higher number.
+        It is marked as dead, which also stops that process from committing
+        should it only have been asleep.
         """
         seen, since = None, 0.0
         while True:
-            last = self._last_writer()
-            if last != seen:
-                seen, since = last, time.monotonic()
-            if last == (0, 0) or time.monotonic() - since >= self.lease_seconds:
-                fs, mine = self._fs_path(f"{self.root}/_writers/{last[0] + 1}")
+            dead, writer, _ = state = self._writers()
+            if state != seen:
+                seen, since = state, time.monotonic()
+            elif time.monotonic() - since >= self.lease_seconds:
+                fs, mark = self._fs_path(f"{self.root}/_writers/{writer}.dead")
+                fs.createNewFile(mark)
+                continue
+            if not writer:
+                fs, mine = self._fs_path(f"{self.root}/_writers/{dead + 1}")
                 if fs.createNewFile(mine):
-                    return last[0] + 1
+                    return dead + 1
             time.sleep(min(self.lease_seconds / 10, 1.0))
 
     @contextmanager
@@ -225,7 +234,7 @@ class StateStore:
         """
         from pyspark.sql import functions as F
 
-        if self._last_writer()[0] != self._writer:
+        if self._writers()[1] != self._writer:
             raise RuntimeError(f"another writer took over {self.root} during run {run_id}")
         entries = self._entries()
         seq = (entries[-1][0] if entries else 0) + 1

@@ -50,6 +50,7 @@ def test_a_killed_run_is_taken_over_and_completed_once(spark, sf0001, tmp_path):
     log, prices = read_table(spark, sf0001, "request_log"), read_table(spark, sf0001, "endpoint_prices")
     assert cycles.evaluation_cycle(store, log, prices, NOON)
     audit = store.read("audit_log").count()
+    store.lease_seconds = 3600  # the dead writer is not waited for again
     assert not cycles.evaluation_cycle(store, log, prices, NOON)
     assert store.read("audit_log").count() == audit
     assert store.ledger().count() == 1
