@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendgate.llm.common import cut_lineage
+
+BROADCAST_LINES = 500_000
+
 _UNSEEN = r"(?is)<(script|style|noscript)\b.*?</\1\s*>|<!--.*?-->|<!doctype[^>]*>"
 _BREAKS = (r"(?i)</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|footer|form|h[1-6]|head|header"
            r"|hr|html|li|main|nav|ol|option|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>")
@@ -31,7 +35,9 @@ def drop_site_boilerplate(pages: DataFrame, host: Column, lines: Column, max_rat
     occurrences there go.  How often one page repeats a line does not matter.
 
     A host has at most (lines per page / ``max_ratio``) such lines, so they
-    travel to its pages as one short list, and pages are not regrouped.
+    travel to its pages as one short list, and pages are not regrouped.  Up to
+    ``BROADCAST_LINES`` of them in all are broadcast; beyond, the join is a
+    shuffle whose large partitions Spark splits.
 
     Pages without a host are kept whole, as are lines on small sites; null or
     empty lines columns give empty lists; repeated rows count as pages of their
@@ -43,12 +49,15 @@ def drop_site_boilerplate(pages: DataFrame, host: Column, lines: Column, max_rat
     # The null entry of each page counts the page itself.
     marks = F.array_append(F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line))),
                            F.lit(None).cast("long"))
-    counts = (packed.where("host is not null").select("host", F.explode(marks).alias("line"))
-              .groupBy("host", "line").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages))
+    counts = cut_lineage(packed.where("host is not null").select("host", F.explode(marks).alias("line"))
+                         .groupBy("host", "line").agg(F.count("*").alias("pages"))
+                         .where(F.col("pages") >= min_pages))
     site = counts.where("line is null").select("host", F.col("pages").alias("all_pages"))
-    common = (counts.where("line is not null").join(site, "host")
-              .where(F.col("pages") > F.col("all_pages") * max_ratio)
-              .groupBy("host").agg(F.collect_list("line").alias("common")))
+    frequent = cut_lineage(counts.where("line is not null").join(site, "host")
+                           .where(F.col("pages") > F.col("all_pages") * max_ratio).select("host", "line"))
+    common = frequent.groupBy("host").agg(F.collect_list("line").alias("common"))
+    if frequent.count() <= BROADCAST_LINES:  # then the pages of a large host stay spread over tasks
+        common = F.broadcast(common)
     repeated = lambda line: F.coalesce(F.array_contains("common", F.xxhash64(line)), F.lit(False))
     return packed.join(common, "host", "left").select(
         "page", F.filter("lines", lambda line: ~repeated(line)).alias("kept_lines"),
