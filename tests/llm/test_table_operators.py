@@ -150,6 +150,20 @@ def test_learned_candidates_add_numbers_without_a_prefix(documents):
     assert kinds == {i: "phone" for i in range(400)} | {5000: "likely"}
 
 
+def test_many_numbers_and_addresses_without_their_mark_are_added(documents):
+    # Made-up phone numbers, addresses and order numbers.
+    forms = ["4 (212) 555-{}", "(212) 555-{}", "212-555-{}"]
+    rows = [(i, f"please call +{i % 9 + 1} ({i % 900 + 100}) 555-{i % 9000 + 1000} today") for i in range(200)]
+    rows += [(1000 + i, f"order no {10 ** 9 + i * 7919} was sent") for i in range(200)]
+    rows += [(2000 + i, f"please call {forms[i % 3].format(1000 + i)} today") for i in range(300)]
+    rows += [(3000 + i, f"ask jane{i} at example dot com today") for i in range(100)]
+    rows += [(4000 + i, f"they were at home. Then {i} left") for i in range(100)]
+    found = personal.find_personal_data(documents(rows))
+    kinds = {row.doc_id: row.kind for row in found.where("kind is not null").collect()}
+    assert kinds == ({i: "phone" for i in range(200)} | {i: "likely" for i in range(2000, 2300)}
+                     | {i: "likely" for i in range(3000, 3100)})
+
+
 def test_vector_groups_equal_comparing_all_pairs(spark):
     rng = np.random.default_rng(4)
     rows = []
