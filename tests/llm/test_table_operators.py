@@ -164,6 +164,13 @@ def test_many_numbers_and_addresses_without_their_mark_are_added(documents):
                      | {i: "likely" for i in range(3000, 3100)})
 
 
+def test_a_small_table_has_the_same_candidates_added(documents):
+    # Made-up phone number and address.
+    rows = [(1, "please call (212) 555-1234 today"), (2, "order no 1000007919 was sent"),
+            (3, "ask jane [at] example [dot] com"), (4, "they were at home. Then")]
+    assert [row[:2] for row in spans(personal.find_personal_data(documents(rows)))] == [(1, "likely"), (3, "likely")]
+
+
 def test_vector_groups_equal_comparing_all_pairs(spark):
     rng = np.random.default_rng(4)
     rows = []
