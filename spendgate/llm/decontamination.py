@@ -21,8 +21,8 @@ def _hashes(text: str | None) -> np.ndarray:
     return word_hashes((text or "").encode("utf-8", "surrogatepass").lower())
 
 
-def edit_distance(a: np.ndarray, b: np.ndarray) -> int:
-    """Insertions, deletions and replacements of words that turn ``a`` into ``b``.
+def prefix_distances(a: np.ndarray, b: np.ndarray) -> list[int]:
+    """Insertions, deletions and replacements of words that turn ``a`` into the first 0, 1, ... words of ``b``.
 
     Each bit of the integers below stands for one row of the usual table.
     """
@@ -30,15 +30,21 @@ def edit_distance(a: np.ndarray, b: np.ndarray) -> int:
     for i, word in enumerate(a.tolist()):
         where[word] = where.get(word, 0) | 1 << i
     rows, last, distance = (1 << len(a)) - 1, 1 << len(a) >> 1, len(a)
-    up, down = rows, 0
+    up, down, distances = rows, 0, [distance]
     for word in b.tolist():
         same = where.get(word, 0)
         diagonal = (((same & up) + up) ^ up) | same | down
         right, left = down | (rows & ~(diagonal | up)), up & diagonal
         distance += bool(right & last) - bool(left & last)
+        distances.append(distance)
         right, left = right << 1 | 1, left << 1
         up, down = (left | ~(diagonal | right)) & rows, right & diagonal & rows
-    return distance if len(a) else len(b)
+    return distances if len(a) else list(range(len(b) + 1))
+
+
+def edit_distance(a: np.ndarray, b: np.ndarray) -> int:
+    """Insertions, deletions and replacements of words that turn ``a`` into ``b``."""
+    return prefix_distances(a, b)[-1]
 
 
 def random_walks(words: np.ndarray, starts: np.ndarray, length: int, seed: int = 7) -> np.ndarray:
@@ -126,12 +132,18 @@ class BenchmarkIndex:
             length = len(item.words)
             keys = sampled(random_walks(words, starts, length))
             met = starts[(keys == item.keys).any(axis=0)]
-            close = sorted((edit_distance(item.words, words[at:at + length]), at) for at in met.tolist())
-            taken: list[int] = []
-            for edits, at in close:
-                if edits <= item.edits and all(abs(at - other) >= length for other in taken):
-                    taken.append(at)
-                    passages.append((item.item_id, at, min(at + length, len(words)), edits))
+            close = []
+            for at in met.tolist():
+                # Added and dropped words move the end; of equally good ends the one nearest to the item's length counts.
+                distances = prefix_distances(item.words, words[at:at + length + item.edits])
+                edits, _, size = min((d, abs(size - length), size) for size, d in enumerate(distances))
+                if edits <= item.edits:
+                    close.append((edits, at, at + size))
+            taken: list[tuple[int, int]] = []
+            for edits, at, end in sorted(close):
+                if all(end <= start or at >= stop for start, stop in taken):
+                    taken.append((at, end))
+                    passages.append((item.item_id, at, end, edits))
         return passages
 
 
@@ -139,13 +151,13 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: f
     """Where documents repeat benchmark items, up to a share of edited words.
 
     Returns one row per passage: ``doc_id``, ``item_id``, ``start`` and ``end``
-    (word numbers) and ``edits``.  A passage is a window as long as the item
-    whose word edit distance is at most ``1 - similarity`` of its length;
-    letter case is ignored.
+    (word numbers) and ``edits``.  The word edit distance of a passage is at most
+    ``1 - similarity`` of the item's length, and added or dropped words make it
+    longer or shorter than the item; letter case is ignored.
 
     CGK random walks turn windows and items into strings in which few edits
     change few places; equal keys from repeated random samples of those places
-    make a window a candidate, and the exact edit distance decides.  Windows
+    make an item-sized window a candidate, and the exact edit distance decides.  Windows
     that share no whole run of words with an item cannot be close enough and
     are not embedded.  The benchmark is indexed in blocks of bounded size, and
     each block is held against all documents, which are not shuffled.

@@ -121,6 +121,21 @@ def test_edited_benchmark_items_are_found(spark, documents, edits, caught):
     assert pairs == ({(i, i): (40, 70, edits) for i, _ in items} if caught else {})
 
 
+@pytest.mark.parametrize("change", ["dropped", "added"])
+def test_benchmark_items_with_dropped_or_added_words_are_found(spark, documents, change):
+    rng = random.Random(3)
+    items = [(i, " ".join(f"w{rng.randrange(5000)}" for _ in range(50))) for i in range(20)]
+    rows = []
+    for i, text in items:
+        words = text.split()
+        for at in sorted(rng.sample(range(5, 45), 7), reverse=True):
+            words[at:at + (change == "dropped")] = [] if change == "dropped" else ["new"]
+        rows.append((i, " ".join(["before"] * 40 + words + ["after"] * 40)))
+    found = find_benchmark_passages(documents(rows), spark.createDataFrame(items, "item_id long, text string"))
+    size = 43 if change == "dropped" else 57
+    assert {tuple(row) for row in found.collect()} == {(i, i, 40, 40 + size, 7) for i, _ in items}
+
+
 def test_benchmark_passages_of_odd_tables(spark, odd_documents):
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "one"), (3, "one"), (None, "no id here")],
                                 "item_id long, text string")
