@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendgate.llm.spans import match_spans
@@ -33,8 +33,8 @@ def find_secrets(docs: DataFrame, scope: int = 300) -> DataFrame:
     Assigned passwords and tokens, access key ids and long hexadecimal strings
     are always reported.  Names of accounts, bare 40-character keys and
     endpoints are common in harmless text, so they count only as parts of one
-    credential: each is joined with the parts whose start lies within ``scope``
-    characters of its own.  An identifier needs a secret there, a bare key an
+    credential: each is joined with the parts that overlap it or have at most
+    ``scope`` characters between them and it.  An identifier needs a secret there, a bare key an
     identifier or an endpoint, and an endpoint both of the others.
 
     The join is a window over each document's own spans, so texts are not
@@ -46,8 +46,15 @@ def find_secrets(docs: DataFrame, scope: int = 300) -> DataFrame:
     value = F.regexp_extract("value", ASSIGNED, 2)
     spans = spans.withColumn("kind", F.when((F.col("kind") != "assign") | (F.length(value) >= 6), F.col("kind")))
     role = F.create_map(*[F.lit(x) for pair in ROLES.items() for x in pair])[F.col("kind")]
-    near = Window.partitionBy("row").orderBy("start").rangeBetween(-scope, scope)
-    has = lambda wanted: F.coalesce(F.max(F.col("_role") == wanted).over(near), F.lit(False))
+    # Both windows grow from row to row; one that shrinks would be summed up anew for each span.
+    ahead = Window.partitionBy("row").orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
+    behind = Window.partitionBy("row").orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, 0)
+
+    def has(wanted: str) -> Column:
+        part = F.col("_role") == wanted
+        return (F.coalesce(F.max(F.when(part, F.col("end"))).over(ahead) >= F.col("start") - scope, F.lit(False))
+                | F.coalesce(F.min(F.when(part, F.col("start"))).over(behind) <= F.col("end") + scope, F.lit(False)))
+
     linked = (F.when(F.col("kind") == "identifier", F.col("_secret"))
               .when(F.col("kind") == "key", F.col("_identifier") | F.col("_endpoint"))
               .when(F.col("kind") == "endpoint", F.col("_identifier") & F.col("_secret"))

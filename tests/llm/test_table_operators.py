@@ -111,6 +111,14 @@ def test_secrets_and_linked_credentials(documents, odd_documents):
     assert secrets.find_secrets(odd_documents.limit(0)).count() == 0
 
 
+def test_a_long_part_does_not_hide_its_neighbours(documents):
+    # Made-up credentials.
+    text = f"token={'aB3' * 170} https://db.example/a user: somebody"
+    far = f"token={'aB3' * 170} {'far ' * 90} https://db.example/a user: somebody"
+    found = spans(secrets.find_secrets(documents([(1, text), (2, far)])))
+    assert [row[:2] for row in found] == [(1, "assign"), (1, "endpoint"), (1, "identifier"), (2, "assign")]
+
+
 def plain_personal_data(text):
     digits = lambda match: re.sub("[^0-9]", "", match[0])
 
