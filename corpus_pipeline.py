@@ -17,14 +17,23 @@ from spendgate.llm.simhash import simhash_groups
 from spendgate.session import new_work_dir
 
 LEAST_CERTAINTY = 0.5
-BROADCAST_IDS = 1_000_000
+BROADCAST_ROWS = 1_000_000
 SHARDS = 64
 
 
-def drop_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without the ids listed; texts are only shuffled when the list is long."""
-    ids = cut_lineage(ids.select("doc_id").distinct())
-    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_anti")
+def number_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` packed as ``doc``, each with a ``row`` of its own; written once, so that numbers stay."""
+    folder = new_work_dir(spark, "rows")
+    (docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc"))
+     .write.parquet(f"{folder}/numbered"))
+    return spark.read.parquet(f"{folder}/numbered")
+
+
+def drop_rows(numbered: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents without the rows listed; texts are only shuffled when the list is long."""
+    rows = cut_lineage(rows.select("row").distinct())
+    return (numbered.join(F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows, "row", "left_anti")
+            .select("doc.*"))
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,21 +44,25 @@ def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of SimHash near-duplicates."""
-    groups = cut_lineage(simhash_groups(docs))
-    kept = drop_documents(docs, groups.where("doc_id != component_id"))
-    repeated = groups.groupBy("doc_id").count().where("count > 1 and doc_id is not null")
-    if repeated.isEmpty():
-        return kept
-    # Rows that share an id are one document.
-    several = kept.join(repeated.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return drop_documents(kept, repeated).unionByName(several).select(*docs.columns)
+    """Keep the document with the smallest id of each group of SimHash near-duplicates.
+
+    Ids may be missing or shared: a document without one stays only if its whole group has none.
+    """
+    numbered = number_rows(spark, docs)
+    groups = simhash_groups(numbered.select(F.col("row").alias("doc_id"), "doc.text"))
+    ids = numbered.select("row", F.col("doc.doc_id").alias("id"))
+    members = cut_lineage(groups.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row"))
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row"))["row"]
+    kept = members.groupBy("component_id").agg(first.alias("row"))
+    return drop_rows(numbered, members.join(kept.select("row"), "row", "left_anti"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item, edits allowed."""
-    passages = find_benchmark_passages(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return drop_documents(docs, passages).select(*docs.columns)
+    numbered = number_rows(spark, docs)
+    passages = find_benchmark_passages(numbered.select(F.col("row").alias("doc_id"), "doc.text"),
+                                       spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return drop_rows(numbered, passages.select(F.col("doc_id").alias("row")))
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

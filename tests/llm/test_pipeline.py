@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -53,3 +54,15 @@ def test_stages_take_odd_documents(spark, folder, odd_documents):
             assert found.count() <= 10
     kept = dict(corpus_pipeline.STAGES)["near_duplicates"](spark, odd_documents, folder)
     assert sorted(row.doc_id for row in kept.collect() if row.doc_id is not None) == [1, 4, 5, 6, 7]
+
+
+def test_documents_with_shared_or_missing_ids_are_judged_by_their_text(spark, folder, documents):
+    rng, stages = random.Random(8), dict(corpus_pipeline.STAGES)
+    one, two, three = (prose(rng, 120) for _ in range(3))
+    leak = spark.read.parquet(f"{folder}/benchmark.parquet").first().text
+    docs = documents([(1, one), (1, two), (None, three), (None, three), (None, one), (None, leak), (1, leak + " x")])
+    texts = lambda found: sorted((row.text, row.doc_id) for row in found.collect())
+    found = stages["near_duplicates"](spark, docs.where(~F.col("text").startswith(leak)), folder)
+    assert texts(found) == sorted([(one, 1), (two, 1), (three, None)])
+    found = stages["decontamination"](spark, docs, folder)
+    assert sorted(row.text for row in found.collect()) == sorted([one, one, two, three, three])
