@@ -37,9 +37,15 @@ def drop_rows(numbered: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: no letters, or no language more likely than not."""
+    """Drop documents whose language cannot be told: no letters, or no language more likely than not.
+
+    Where no document has a language label there is none to learn, and all documents with letters stay.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     packed = docs.select(F.struct(*docs.columns).alias("doc"), "text")
-    found = identify_language(packed, fit_languages(docs), "lang", "score")
+    found = identify_language(packed, model, "lang", "score")
     return found.where((F.col("lang") != UNDETERMINED) & (F.col("score") >= LEAST_CERTAINTY)).select("doc.*")
 
 

@@ -66,3 +66,9 @@ def test_documents_with_shared_or_missing_ids_are_judged_by_their_text(spark, fo
     assert texts(found) == sorted([(one, 1), (two, 1), (three, None)])
     found = stages["decontamination"](spark, docs, folder)
     assert sorted(row.text for row in found.collect()) == sorted([one, one, two, three, three])
+
+
+def test_documents_without_any_language_label_stay(spark, folder, documents):
+    docs = documents([(1, "the house and garden"), (2, "été"), (3, "12345 ???"), (4, None)])
+    found = dict(corpus_pipeline.STAGES)["language"](spark, docs, folder)
+    assert sorted(row.doc_id for row in found.collect()) == [1, 2]
