@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendgate.llm import (boilerplate, decontamination, embeddings, language, mixing, personal,
+from spendgate.llm import (alignment, boilerplate, decontamination, embeddings, language, mixing, personal,
                            secrets, sharding, simhash, substrings)
 from spendgate.llm.common import word_count
 from spendgate.llm.spans import span_summary
@@ -94,3 +96,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = substrings.remove_repeated_windows(_table(spark, data_dir, "documents"))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"])
     return cut.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("text", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level and a SentencePiece vocabulary line up in every document.
+
+    Their files are in ``tokenizer_dir``, by default the folder TOKENIZER_DIR.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.json"), "rb") as first, \
+            open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as second:
+        return alignment.token_alignment(_table(spark, data_dir, "documents"), first.read(), second.read())
