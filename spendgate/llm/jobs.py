@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendgate.llm import (alignment, boilerplate, decontamination, embeddings, language, mixing, personal,
-                           secrets, sharding, simhash, substrings)
+                           quality, secrets, sharding, simhash, substrings)
 from spendgate.llm.common import word_count
 from spendgate.llm.spans import span_summary
 
@@ -107,3 +107,14 @@ def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     with open(os.path.join(folder, "byte_bpe_50k.json"), "rb") as first, \
             open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as second:
         return alignment.token_alignment(_table(spark, data_dir, "documents"), first.read(), second.read())
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score of every document, learned from two thirds of the labelled ones.
+
+    ``held_out`` marks the documents whose labels the model never saw.
+    """
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 3 == 1
+    scored = quality.score_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), ~held_out)
+    return scored.select("doc_id", (~F.col("learned_from")).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
