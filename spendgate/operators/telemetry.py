@@ -63,40 +63,58 @@ def _comparable(value: Column, kind: DataType) -> Column:
     if isinstance(kind, MapType):
         return F.array_sort(F.map_entries(value))
     if isinstance(kind, ArrayType):
-        return F.transform(value, lambda x: _comparable(x, kind.elementType))
+        plain = not isinstance(kind.elementType, (MapType, ArrayType, StructType))
+        return value if plain else F.transform(value, lambda x: _comparable(x, kind.elementType))
     if isinstance(kind, StructType):
         fields = F.struct(*[_comparable(value[f.name], f.dataType).alias(f.name) for f in kind])
         return F.when(value.isNotNull(), fields)
     return value
 
 
-def _raw_points(metrics: DataFrame) -> DataFrame:
-    """Distinct points with raw nanosecond times, sortable attribute entries and the session id.
+IDENTITY = "identity"
+"""A hash of a whole row of the telemetry table.
+
+It only has to tell apart points of one session, name, time and quantity, so 64 bits are plenty.
+"""
+
+
+def identified_points(metrics: DataFrame) -> DataFrame:
+    """The telemetry table with its ``IDENTITY``, computed unless the table was stored with it."""
+    if IDENTITY in metrics.columns:
+        return metrics
+    whole = F.struct(*[_comparable(F.col(f.name), f.dataType).alias(f.name) for f in metrics.schema])
+    # As text, a value keeps its place even between nulls, which hashes skip.
+    return metrics.withColumn(IDENTITY, F.xxhash64(F.to_json(whole)))
+
+
+def distinct_points(metrics: DataFrame, **wanted: Column) -> DataFrame:
+    """``name``, ``metric_type``, ``session_id`` and the ``wanted`` columns of every distinct point.
 
     Rows that are equal in every column of the table, resource and scope
-    included, were exported twice and collapse to one.  Two independent
-    64-bit hashes stand for the columns that are not read afterwards.
+    included, were exported twice and collapse to one.
     """
-    attrs = point_field("attributes")
-    # As text, a value keeps its place even between nulls, which hashes skip.
-    whole = F.to_json(F.struct(*[_comparable(F.col(f.name), f.dataType).alias(f.name)
-                                 for f in metrics.schema]))
-    return metrics.select(
-        F.xxhash64(whole).alias("_same_a"), F.xxhash64(F.lit(1), whole).alias("_same_b"),
-        "name", "metric_type",
-        point_field("start_time_unix_nano").alias("start_ns"),
-        point_field("time_unix_nano").alias("time_ns"),
-        F.array_sort(F.map_entries(attrs)).alias("series_attrs"),
-        F.try_element_at(attrs, F.lit(SESSION_KEY)).alias("session_id"),
-        point_field("value", ("gauge", "sum")).alias("value"),
-        point_field("count", _HAS_SUM).alias("count"),
-        point_field("sum", _HAS_SUM).alias("sum_value"),
-        point_field("aggregation_temporality", _HAS_TEMPORALITY).alias("temporality"),
-        F.col("histogram.bucket_counts").alias("bucket_counts"),
-        F.col("histogram.explicit_bounds").alias("explicit_bounds"),
-        F.col("histogram.min").alias("min"),
-        F.col("histogram.max").alias("max"),
-    ).dropDuplicates().drop("_same_a", "_same_b")
+    session = F.try_element_at(point_field("attributes"), F.lit(SESSION_KEY))
+    return identified_points(metrics).select(
+        IDENTITY, "name", "metric_type", session.alias("session_id"),
+        *[column.alias(name) for name, column in wanted.items()]).dropDuplicates()
+
+
+def series_points(metrics: DataFrame) -> DataFrame:
+    """Distinct points as parts of their series, with the quantities that add up.
+
+    ``series`` stands for the full attributes of the session's point; ``kind`` says how
+    the series adds up: ``gauge`` (latest point), ``cumulative`` (latest per start)
+    or ``delta``.  ``qty`` is the value of gauges and sums, else the sum.
+    """
+    attributes = F.to_json(F.struct(F.array_sort(F.map_entries(point_field("attributes")))))
+    cumulative = F.coalesce(F.upper(point_field("aggregation_temporality", _HAS_TEMPORALITY))
+                            .contains("CUMULATIVE"), F.lit(False))
+    return distinct_points(
+        metrics, series=F.xxhash64(attributes),
+        start_ns=point_field("start_time_unix_nano"), time_ns=point_field("time_unix_nano"),
+        count=point_field("count", _HAS_SUM), qty=F.coalesce(point_field("value", ("gauge", "sum")), point_field("sum", _HAS_SUM)),
+        kind=F.when(F.col("metric_type") == "gauge", F.lit("gauge")).when(cumulative, F.lit("cumulative"))
+        .otherwise(F.lit("delta")))
 
 
 def session_owners(registrations: DataFrame) -> DataFrame:
@@ -137,36 +155,23 @@ def session_owner_conflicts(registrations: DataFrame) -> DataFrame:
     return per.where(F.col("owners") >= 2)
 
 
-def attributed_points(metrics: DataFrame, registrations: DataFrame) -> DataFrame:
-    """Distinct points with ``user_email``, the owner of their session (NULL if none)."""
-    owners = session_owners(registrations).select("session_id", "user_email")
-    return _raw_points(metrics).join(owners, "session_id", "left")
-
-
-def point_kind() -> Column:
-    """How a point adds up: ``gauge`` (latest), ``cumulative`` (latest per start) or ``delta``."""
-    cumulative = F.coalesce(F.upper(F.col("temporality")).contains("CUMULATIVE"), F.lit(False))
-    return (F.when(F.col("metric_type") == "gauge", F.lit("gauge"))
-            .when(cumulative, F.lit("cumulative")).otherwise(F.lit("delta")))
-
-
-def series_partials(points: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per series (and start time, for cumulative series) with both partial totals.
+def series_partials(points: DataFrame) -> DataFrame:
+    """One row per session series (and start time, for cumulative series) with both partial totals.
 
     A group carries the running sum (what delta points contribute) and its
     latest point (what cumulative series and gauges contribute); one
-    aggregation serves all three kinds, so the points are read once.
+    aggregation serves all three kinds, so the points are read once.  Of points
+    with equal times, a hash of the whole row decides, whatever their order.
     """
-    qty = F.when(F.col("metric_type").isin("gauge", "sum"), F.col("value")).otherwise(F.col("sum_value"))
-    p = points.select(*keys, "series_attrs", "time_ns", "count", qty.alias("_qty"),
-                      point_kind().alias("kind"),
-                      F.when(point_kind() == "cumulative", F.col("start_ns")).alias("start_part"))
-    return p.groupBy(*keys, "series_attrs", "start_part", "kind").agg(
-        F.sum("_qty").alias("sum_qty"), F.sum("count").alias("sum_count"),
-        F.count(F.lit(1)).alias("points"),
-        F.max_by("_qty", "time_ns").alias("latest_qty"),
-        F.max_by("count", "time_ns").alias("latest_count"),
-    )
+    # One number for both, which keeps the aggregation on hashes.
+    order = (F.coalesce("time_ns", F.lit(0)).cast("decimal(19,0)") * F.lit(10 ** 18).cast("decimal(19,0)")
+             + F.pmod(IDENTITY, F.lit(10 ** 18)).cast("decimal(18,0)"))
+    keys = ["session_id", "name", "metric_type", "series", "kind"]
+    return (points.withColumn("start_part", F.when(F.col("kind") == "cumulative", F.col("start_ns")))
+            .withColumn("order", order).groupBy(*keys, "start_part").agg(
+                F.sum("qty").alias("sum_qty"), F.sum("count").alias("sum_count"),
+                F.count(F.lit(1)).alias("points"),
+                F.max_by("qty", "order").alias("latest_qty"), F.max_by("count", "order").alias("latest_count")))
 
 
 def attribute_partials(partials: DataFrame, owners: DataFrame) -> DataFrame:
@@ -174,7 +179,7 @@ def attribute_partials(partials: DataFrame, owners: DataFrame) -> DataFrame:
 
     ``partials`` has per session series ``kind``, ``sum_qty``, ``sum_count``,
     ``points``, ``latest_qty`` and ``latest_count`` (from :func:`series_partials`
-    or the streaming series table); ``owners`` has one row per ``session_id``.
+    over stored or streamed points); ``owners`` has one row per ``session_id``.
     Owners join the small per-series rows, never the raw points, so a session
     holding a large share of all points costs one row here.
     """
@@ -189,8 +194,7 @@ def attribute_partials(partials: DataFrame, owners: DataFrame) -> DataFrame:
 
 def attribute_metrics(metrics: DataFrame, registrations: DataFrame) -> DataFrame:
     """Metric totals per (user, metric name, type); unknown sessions stay under a NULL user."""
-    partials = series_partials(_raw_points(metrics), ["session_id", "name", "metric_type"])
-    return attribute_partials(partials, session_owners(registrations))
+    return attribute_partials(series_partials(series_points(metrics)), session_owners(registrations))
 
 
 def unmapped_otel_points(metrics: DataFrame, registrations: DataFrame) -> DataFrame:
@@ -245,7 +249,8 @@ def otel_histogram_quantiles(metrics: DataFrame, registrations: DataFrame) -> Da
     group and bucket in the shuffle, never whole groups), then each quantile
     is interpolated inside the bucket that holds its rank.
     """
-    pts = _raw_points(metrics.where(F.col("metric_type") == "histogram"))
+    pts = distinct_points(metrics.where(F.col("metric_type") == "histogram"), **{
+        field: F.col(f"histogram.{field}") for field in ("count", "min", "max", "bucket_counts", "explicit_bounds")})
     keys = ["user_email", "name", "explicit_bounds"]
     # One row per point and bucket; a point's count rides on its first row only.
     exploded = pts.select("session_id", "name", "explicit_bounds",
@@ -277,7 +282,8 @@ def otel_cost(metrics: DataFrame, registrations: DataFrame, as_of: datetime | st
     w = windows(as_of)
     lo = int(w.trailing_30d.timestamp()) * 1_000_000_000
     hi = int(w.as_of.timestamp() * 1_000_000) * 1_000
-    pts = _raw_points(metrics.where((F.col("name") == metric) & (F.col("metric_type") == "sum")))
+    pts = distinct_points(metrics.where((F.col("name") == metric) & (F.col("metric_type") == "sum")),
+                          time_ns=F.col("sum.time_unix_nano"), value=F.col("sum.value"))
     per_session = pts.where((F.col("time_ns") >= lo) & (F.col("time_ns") <= hi)) \
         .groupBy("session_id").agg(F.sum("value").alias("v"))
     owned = per_session.join(session_owners(registrations), "session_id")

@@ -3,8 +3,7 @@
 A state location holds one folder per completed run::
 
     <root>/runs/<run_id>/<attempt>/<table>/   Parquet, one folder per table
-    <root>/_ledger/                           one row per completed run
-    <root>/_writers/<n>                       present while writer n is alive; <n>.dead if it died
+    <root>/_ledger/                           one row per completed run, numbered
 
 A run writes every table it changes into a new attempt folder and appends
 its ledger row last, so readers only ever see complete runs and a run that
@@ -14,27 +13,27 @@ writes nothing twice.  Tables a run did not change are read from the run
 that last wrote them; before any run, from an optional seed folder holding
 one ``<table>.parquet`` dataset per table; a table written nowhere reads as
 empty with its declared schema.
+
+A location has one writer: a streaming query, or the scheduler of the batch
+jobs.  Should two runs overlap all the same, both take the same number in the
+ledger; the first row with a number counts, and the other run fails unseen.
 """
 
 from __future__ import annotations
 
-import threading
-import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from spendgate.functions.ids import next_id_base
 from spendgate.schemas import STATE_TABLES, TABLES
 from spendgate.sources.files import exists
 from spendgate.sources.tables import empty_table, read_or_empty, table_path
 
-LEASE_SECONDS = 60.0
-"""A writer that gives no sign of life for this long is taken to be dead."""
-
 APPEND_ONLY = {"audit_log"}
 """Tables to which a run writes only its new rows; readers union every run's rows."""
 
@@ -53,82 +52,31 @@ LEDGER = StructType([
 class StateStore:
     """The state tables at one location, read from the latest complete run."""
 
-    def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None,
-                 lease_seconds: float = LEASE_SECONDS):
+    def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None):
         self.spark = spark
-        self.lease_seconds = lease_seconds
         self.root = root.rstrip("/")
         self.seed_dir = seed_dir
-        self._locked = False
-        self._cache = None
-        self._rows = None
+        self._running = None
 
-    # --- filesystem helpers (Hadoop FileSystem, so any cluster store works) ---
-    def _fs_path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+    # --- ledger ---
+    def ledger(self) -> DataFrame:
+        path = f"{self.root}/_ledger"
+        if not exists(self.spark, path):
+            return self.spark.createDataFrame([], LEDGER)
+        return self.spark.read.schema(LEDGER).parquet(path)
 
-    def _writers(self) -> tuple[int, int, int]:
-        """The highest number known to be dead, then the living writer and its last sign of life.
+    def _runs(self) -> list[Row]:
+        """Completed runs, oldest first.
 
-        The last two are 0 when nobody is writing.
-        """
-        fs, folder = self._fs_path(f"{self.root}/_writers")
-        fs.mkdirs(folder)
-        files = {x.getPath().getName(): x.getModificationTime() for x in fs.listStatus(folder)}
-        dead = max((int(name.removesuffix(".dead")) for name in files if name.endswith(".dead")), default=0)
-        alive = [(int(name), seen) for name, seen in files.items() if name.isdigit() and int(name) > dead]
-        return dead, *max(alive, default=(0, 0))
-
-    def _enter(self) -> int:
-        """Wait until no other writer is alive, then become the next one.
-
-        A living writer touches its file several times per lease, so a file
-        that stayed untouched for a whole lease belongs to a process that died.
-        It is marked as dead, which also stops that process from committing
-        should it only have been asleep.
+        The ledger holds one small row per run, so it is read to the driver.
+        During a run it is read once: all its tables come from the same state.
         """
-        seen, since = None, 0.0
-        while True:
-            dead, writer, _ = state = self._writers()
-            if state != seen:
-                seen, since = state, time.monotonic()
-            elif time.monotonic() - since >= self.lease_seconds:
-                fs, mark = self._fs_path(f"{self.root}/_writers/{writer}.dead")
-                fs.createNewFile(mark)
-                continue
-            if not writer:
-                fs, mine = self._fs_path(f"{self.root}/_writers/{dead + 1}")
-                if fs.createNewFile(mine):
-                    return dead + 1
-            time.sleep(min(self.lease_seconds / 10, 1.0))
-
-    @contextmanager
-    def writer(self):
-        """Be the location's only writer for the duration of a run; waits for others."""
-        self._writer = self._enter()
-        fs, mine = self._fs_path(f"{self.root}/_writers/{self._writer}")
-        done = threading.Event()
-
-        def stay_alive():
-            while not done.wait(self.lease_seconds / 5):
-                fs.setTimes(mine, int(time.time() * 1000), -1)
-
-        alive = threading.Thread(target=stay_alive, daemon=True)
-        alive.start()
-        self._locked, self._cache, self._rows = True, None, None
-        try:
-            yield
-        finally:
-            self._locked, self._cache, self._rows = False, None, None
-            done.set()
-            alive.join()
-            fs.delete(mine, False)
-
-    # --- ledger ---
-    def ledger(self) -> DataFrame:
-        return read_or_empty_ledger(self.spark, f"{self.root}/_ledger")
+        if self._running is not None:
+            return self._running
+        first = {}
+        for run in sorted(self.ledger().collect(), key=lambda run: (run["seq"], run["completed_at"], run["path"])):
+            first.setdefault(run["seq"], run)
+        return list(first.values())
 
     def audit_id_base(self):
         """Scalar column: the greatest audit id so far.
@@ -136,44 +84,17 @@ class StateStore:
         Runs record the highest audit id they wrote in the ledger, so after the
         first run this is a literal and the audit log is never rescanned.
         """
-        from pyspark.sql import functions as F
-
-        from spendgate.functions.ids import next_id_base
-
-        marks = [r["audit_high_id"] for r in self._ledger_rows() if r["audit_high_id"] is not None]
+        marks = [run["audit_high_id"] for run in self._runs() if run["audit_high_id"] is not None]
         if marks:
             return F.lit(max(marks)).cast("bigint")
         return next_id_base(self.read("audit_log"))
 
-    def _ledger_rows(self):
-        if self._rows is None or not self._locked:
-            self._rows = [] if not exists(self.spark, f"{self.root}/_ledger") else \
-                self.ledger().select("seq", "audit_high_id").collect()
-        return self._rows
-
-    def _entries(self) -> list[tuple[int, str, str, list[str]]]:
-        """``(seq, run_id, path, tables)`` of completed runs, oldest first.
-
-        The ledger holds one small row per run, so it is read to the driver;
-        the copy is reused while this process holds the writer lock (nobody
-        else can commit then) and re-read otherwise.
-        """
-        if self._cache is None:
-            rows = [] if not exists(self.spark, f"{self.root}/_ledger") else \
-                self.ledger().select("seq", "run_id", "path", "tables", "kind").collect()
-            entries = sorted((r["seq"], r["run_id"], r["path"], (r["tables"] or "").split(","),
-                              r["kind"]) for r in rows)
-            if not self._locked:
-                return entries
-            self._cache = entries
-        return self._cache
-
     def completed(self, run_id: str) -> bool:
-        return any(e[1] == run_id for e in self._entries())
+        return any(run["run_id"] == run_id for run in self._runs())
 
     def _latest_writes(self) -> dict[str, str]:
         """Table name -> folder of the run that wrote it last."""
-        return {t: path for _, _, path, tables, _ in self._entries() for t in tables}
+        return {t: run["path"] for run in self._runs() for t in run["tables"].split(",")}
 
     def seed(self, table: str) -> DataFrame:
         if self.seed_dir is not None:
@@ -182,7 +103,7 @@ class StateStore:
 
     def read(self, table: str) -> DataFrame:
         if table in APPEND_ONLY:
-            writes = [(path, kind) for _, _, path, tables, kind in self._entries() if table in tables]
+            writes = [(run["path"], run["kind"]) for run in self._runs() if table in run["tables"].split(",")]
             bases = [i for i, (_, kind) in enumerate(writes) if kind == COMPACTION]
             if bases:
                 # A compaction holds every row up to it; later runs append to it.
@@ -227,18 +148,14 @@ class StateStore:
                 done.result()
 
     def commit(self, run_id: str, kind: str, as_of: datetime, attempt: str, tables) -> None:
-        """Record a run as complete; ``seq`` orders runs (the writer lock is held).
+        """Record a run as complete, in the place after the runs it has read.
 
         The highest audit id so far is carried forward, taken from this run's
         own audit rows when it wrote any (a small read of just those rows).
         """
-        from pyspark.sql import functions as F
-
-        if self._writers()[1] != self._writer:
-            raise RuntimeError(f"another writer took over {self.root} during run {run_id}")
-        entries = self._entries()
-        seq = (entries[-1][0] if entries else 0) + 1
-        high = [r["audit_high_id"] for r in self._ledger_rows() if r["audit_high_id"] is not None]
+        runs = self._runs()
+        seq = (runs[-1]["seq"] if runs else 0) + 1
+        high = [run["audit_high_id"] for run in runs if run["audit_high_id"] is not None]
         if "audit_log" in tables:
             written = self.spark.read.schema(TABLES["audit_log"]).parquet(f"{attempt}/audit_log") \
                 .agg(F.max("id")).first()[0]
@@ -246,19 +163,18 @@ class StateStore:
                 high.append(written)
         row = (seq, run_id, kind, as_of, attempt, ",".join(tables), datetime.now(timezone.utc),
                max(high) if high else None)
-        self.spark.createDataFrame([row], LEDGER).coalesce(1).write.mode("append") \
-            .parquet(f"{self.root}/_ledger")
-        if self._cache is not None:
-            self._cache.append((seq, run_id, attempt, list(tables), kind))
-        if self._rows is not None:
-            self._rows.append({"seq": seq, "audit_high_id": row[-1]})
+        self.spark.createDataFrame([row], LEDGER).coalesce(1).write.mode("append").parquet(f"{self.root}/_ledger")
+        self._running = None
+        if attempt not in {run["path"] for run in self._runs()}:
+            raise RuntimeError(f"another run on {self.root} finished during run {run_id}")
 
     def run(self, run_id: str, kind: str, as_of: datetime, build) -> bool:
         """Run ``build(store) -> {table: DataFrame}`` once for ``run_id``.
 
         Returns False without doing anything when the run already completed.
         """
-        with self.writer():
+        self._running = self._runs()
+        try:
             if self.completed(run_id):
                 return False
             tables = build(self)
@@ -266,6 +182,8 @@ class StateStore:
             self.write(attempt, tables)
             self.commit(run_id, kind, as_of, attempt, list(tables))
             return True
+        finally:
+            self._running = None
 
 
 COMPACTION = "compaction"
@@ -281,12 +199,6 @@ def compact_append_only(store: StateStore, as_of: datetime) -> bool:
                      lambda st: {t: st.read(t) for t in sorted(APPEND_ONLY)})
 
 
-def read_or_empty_ledger(spark: SparkSession, path: str) -> DataFrame:
-    if not exists(spark, path):
-        return spark.createDataFrame([], LEDGER)
-    return spark.read.schema(LEDGER).parquet(path)
-
-
 def run_id(as_of: datetime, kind: str) -> str:
     """Sortable run id: the full UTC clock, then the kind."""
     return f"{as_of.astimezone(timezone.utc):%Y%m%dT%H%M%S.%f}Z-{kind}"

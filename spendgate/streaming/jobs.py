@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendgate.operators.telemetry import attribute_metrics
-from spendgate.schemas import INGESTED_USAGE, OTEL_METRICS
+from spendgate.schemas import INGESTED_USAGE
 from spendgate.session import new_work_dir
 from spendgate.sources.state import StateStore
 from spendgate.sources.tables import read_table
@@ -107,7 +107,7 @@ def stream_user_sync(spark: SparkSession, data_dir: str, as_of=None) -> DataFram
 def stream_session_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the session-to-user mapping current from the registration stream."""
     root = new_work_dir(spark, "stream-sessions")
-    table = tel.session_mapping_table(spark, f"{root}/mappings")
+    table = tel.SessionMappings(spark, f"{root}/mappings")
     q = (tel.session_mapping_stream(
         tel.registrations_stream(spark, stream_source(data_dir, "session_registrations")))
          .writeStream.outputMode("update").foreachBatch(table.write_batch)
@@ -121,5 +121,5 @@ def stream_otel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "stream-otel")
     _run(tel.start_points(tel.metrics_stream(spark, stream_source(data_dir, "otel_metrics")),
                           f"{root}/points", f"{root}/_checkpoint"))
-    points = spark.read.schema(OTEL_METRICS).parquet(f"{root}/points")
+    points = spark.read.schema(tel.STORED_POINTS).parquet(f"{root}/points")
     return attribute_metrics(points, read_table(spark, data_dir, "session_registrations"))

@@ -1,122 +1,51 @@
-"""Tables that micro-batches add to, exactly once each.
+"""Tables that every micro-batch of a stream adds to or replaces, safe to repeat.
 
-Each micro-batch writes its rows into its own folder and records itself in a
-ledger last, so a batch replayed after a restart finds its entry and writes
-nothing again.  Readers combine the batches' rows by the table's rule: the
-latest row per key, sums per key, or all rows.  The rules can be applied in
-any order and again to their own results, so arrival order does not matter.
-
-Every ``compact_every`` batches the combined rows are folded into a base
-folder, so a read touches the last base and the batches after it, not the
-whole history.
+A batch that is replayed after a restart has the same number and the same rows,
+so it overwrites its own partition with what was there.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from spendgate.sources.files import exists
 
-BATCHES = StructType([
-    StructField("batch_id", LongType(), False),
-    StructField("path", StringType(), False),
-    StructField("is_base", BooleanType(), True),
-])
-
-
-BATCH = "_batch"
-
-
-def latest_rows(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """Rule: per key, the row of the last batch that carried it."""
-    def combine(rows: DataFrame) -> DataFrame:
-        values = [c for c in rows.columns if c not in (*keys, BATCH)]
-        latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("_v"))
-        return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-    return combine
-
-
-def summed_rows(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """Rule: per key, the sums of every batch's values."""
-    def combine(rows: DataFrame) -> DataFrame:
-        values = [c for c in rows.columns if c not in (*keys, BATCH)]
-        return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
-    return combine
-
-
-def all_rows(rows: DataFrame) -> DataFrame:
-    """Rule: every row of every batch."""
-    return rows.drop(BATCH)
-
 
-class BatchTable:
-    """Rows of ``schema`` from many micro-batches, combined by a rule when read."""
+def write_partitions(rows: DataFrame, path: str, *by: str) -> None:
+    """Write ``rows``, replacing exactly the partitions that they have rows for."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType,
-                 combine: Callable[[DataFrame], DataFrame], compact_every: int = 50):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.combine = combine
-        self.compact_every = compact_every
 
-    def batches(self) -> DataFrame:
-        if not exists(self.spark, f"{self.root}/_batches"):
-            return self.spark.createDataFrame([], BATCHES)
-        return self.spark.read.schema(BATCHES).parquet(f"{self.root}/_batches")
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows at ``path``; empty while nothing was written there."""
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> bool:
-        """Store one micro-batch's rows; False when that batch id was stored before."""
-        if exists(self.spark, f"{self.root}/_batches") and \
-                self.batches().where(F.col("batch_id") == batch_id).limit(1).count() > 0:
-            return False
-        path = f"{self.root}/batches/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        batch.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
-        self._record(batch_id, path, False)
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self.compact()
-        return True
 
-    def _record(self, batch_id: int, path: str, is_base: bool) -> None:
-        self.spark.createDataFrame([(batch_id, path, is_base)], BATCHES).coalesce(1).write \
-            .mode("append").parquet(f"{self.root}/_batches")
+class RunningTable:
+    """A table that each micro-batch derives from what the batch before it left.
 
-    def _live_paths(self) -> list[str]:
-        """The latest base folder and the batch folders written after it."""
-        if not exists(self.spark, f"{self.root}/_batches"):
-            return []
-        rows = self.batches().collect()
-        bases = [r for r in rows if r["is_base"]]
-        base_id = max((r["batch_id"] for r in bases), default=-1)
-        paths = {r["batch_id"]: r["path"] for r in rows if not r["is_base"] and r["batch_id"] > base_id}
-        base = [max(bases, key=lambda r: (r["batch_id"], r["path"]))["path"]] if bases else []
-        return base + [paths[b] for b in sorted(paths)]
+    Two partitions take turns, so a batch that stops halfway has not touched the
+    rows it started from, and storage holds two copies however many batches came.
+    """
 
-    def compact(self, keep: Column | None = None) -> None:
-        """Fold the current rows into one base folder tagged with the last batch id.
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark, self.path, self.schema = spark, path, schema
 
-        Only rows that satisfy ``keep`` are carried over, if it is given.
-        """
-        rows = self.batches().where(~F.coalesce(F.col("is_base"), F.lit(False)))
-        last = rows.agg(F.max("batch_id")).first()[0]
-        if last is None:
-            return
-        path = f"{self.root}/batches/{last:012d}-base-{uuid.uuid4().hex[:8]}"
-        current = self.read() if keep is None else self.read().where(keep)
-        current.write.mode("errorifexists").parquet(path)
-        self._record(last, path, True)
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as the last batch left it, or the last one before number ``before``."""
+        stored = read_stored(self.spark, self.path, StructType([*self.schema, StructField("batch", LongType()),
+                                                                StructField("turn", LongType())]))
+        if before is not None:
+            stored = stored.where(F.col("batch") < before)
+        return stored.where(F.col("batch") == stored.agg(F.max("batch")).scalar()).select(*self.schema.fieldNames())
 
-    def read(self) -> DataFrame:
-        """The current table."""
-        paths = self._live_paths()
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        # One scan over all batch folders; the batch id is part of each folder name.
-        parts = self.spark.read.schema(self.schema).parquet(*paths).withColumn(
-            BATCH, F.regexp_extract(F.col("_metadata.file_path"), r"/batches/(\d+)-", 1).cast("bigint"))
-        return self.combine(parts).select(*self.schema.fieldNames())
+    def update(self, batch_id: int, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Store ``change`` of the table as batch ``batch_id``."""
+        rows = change(self.read(before=batch_id)).select(*self.schema.fieldNames())
+        # Written first to the checkpoint folder, since a table cannot be read and replaced in one job.
+        write_partitions(rows.checkpoint().withColumns({"batch": F.lit(batch_id).cast("long"), "turn": F.lit(batch_id % 2)}),
+                         self.path, "turn")

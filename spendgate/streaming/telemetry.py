@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
-from spendgate.operators.telemetry import session_owners
+from spendgate.operators.telemetry import IDENTITY, identified_points, session_owners
 from spendgate.schemas import OTEL_METRICS, SESSION_MAPPINGS, SESSION_REGISTRATIONS
 from spendgate.sources.files import file_stream
-from spendgate.streaming.sink import BatchTable, latest_rows
+from spendgate.streaming.sink import RunningTable
 
 
 def registrations_stream(spark: SparkSession, source: str) -> DataFrame:
@@ -31,8 +32,17 @@ def session_mapping_stream(registrations: DataFrame) -> DataFrame:
     return session_owners(registrations)
 
 
-def session_mapping_table(spark: SparkSession, root: str) -> BatchTable:
-    return BatchTable(spark, root, SESSION_MAPPINGS, latest_rows(["session_id"]))
+class SessionMappings(RunningTable):
+    """The session-to-user mapping; every micro-batch replaces the sessions whose state changed."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, SESSION_MAPPINGS)
+
+    def write_batch(self, changed: DataFrame, batch_id: int) -> None:
+        self.update(batch_id, lambda stored: stored.join(changed, "session_id", "left_anti").unionByName(changed))
+
+
+STORED_POINTS = StructType([*OTEL_METRICS, StructField(IDENTITY, LongType())])
 
 
 def metrics_stream(spark: SparkSession, source: str) -> DataFrame:
@@ -40,6 +50,9 @@ def metrics_stream(spark: SparkSession, source: str) -> DataFrame:
 
 
 def start_points(metrics: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append metric points to the table at ``root``; no point is too late, none is stored twice."""
-    return (metrics.writeStream.format("parquet").option("path", root)
+    """Append metric points to the table at ``root``; no point is too late, none is stored twice.
+
+    Their identity is computed here, once, so readers recognise copies without comparing whole points.
+    """
+    return (identified_points(metrics).writeStream.format("parquet").option("path", root)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())

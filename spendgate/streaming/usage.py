@@ -7,7 +7,7 @@ id, so a batch replayed after a restart writes nothing twice.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +18,11 @@ from spendgate.functions.periods import utc, windows
 from spendgate.operators import audit, cost, policy
 from spendgate.plans.cycles import evaluation_changes
 from spendgate.plans.ingest import with_event_date
-from spendgate.schemas import USAGE
+from spendgate.schemas import INGESTED_USAGE, USAGE
 from spendgate.session import work_root
 from spendgate.sources.files import file_stream
 from spendgate.sources.state import StateStore, run_id
-from spendgate.streaming.sink import BatchTable, all_rows, summed_rows
+from spendgate.streaming.sink import RunningTable, read_stored, write_partitions
 
 DAILY_TOTALS = StructType([
     StructField("requester", StringType(), True),
@@ -35,9 +35,8 @@ DAILY_TOTALS = StructType([
 ])
 DAILY_KEYS = ["requester", "endpoint_name", "usage_date"]
 
-TODAY = StructType([f for f in USAGE.fields if f.name in (
-    "requester", "endpoint_name", "event_time", "input_tokens", "output_tokens", "total_tokens")])
-"""What pricing needs of single requests."""
+KEPT_DAYS = 45
+"""Days before the clock for which daily totals are stored; spend windows reach back 30."""
 
 
 def usage_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -70,30 +69,37 @@ class UsageTotals:
     """Stored usage from which spend at any clock follows without the raw log.
 
     ``daily`` has token and request totals per requester, endpoint and UTC
-    date; every batch adds its own sums, so late rows reach their closed day,
-    however late they are.  ``today`` has the single requests of days that were
-    not over when they arrived: the day of the clock is priced from these, up
-    to the clock.  Clocks must not go back by a day or more.  Rows without an
-    event time are set aside in ``quarantine``.
+    date.  Every batch adds its own sums, so late rows reach their closed day, and
+    drops dates more than ``KEPT_DAYS`` before its clock, which no window reaches
+    any more; a row dated ahead of the clock removes nothing.  ``requests`` has the
+    single requests of days that were not over when they arrived, partitioned by
+    date: the day of the clock is priced from these, up to the clock.  Clocks must
+    not go back by a day or more.  Rows without an event time are in ``quarantine``.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.daily = BatchTable(spark, f"{root}/daily", DAILY_TOTALS, summed_rows(DAILY_KEYS))
-        self.today = BatchTable(spark, f"{root}/today", TODAY, all_rows, compact_every=0)
-        self.quarantine = BatchTable(spark, f"{root}/quarantine", USAGE, all_rows)
+        self.spark, self.root = spark, root
+        self.daily = RunningTable(spark, f"{root}/daily", DAILY_TOTALS)
 
     def add(self, rows: DataFrame, batch_id: int, as_of: datetime) -> None:
         """Take in one batch of raw rows; a batch taken in before changes nothing."""
-        day = F.lit(windows(as_of).day)
-        self.quarantine.write_batch(rows.where("event_time is null"), batch_id)
-        self.daily.write_batch(cost.daily_user_endpoint_totals(rows.where("event_time is not null")), batch_id)
-        self.today.write_batch(rows.where(F.col("event_time") >= day), batch_id)
-        if (batch_id + 1) % 50 == 0:
-            self.today.compact(F.col("event_time") >= day)
+        day = windows(as_of).day
+        dated = with_event_date(rows.where("event_time is not null")).withColumn("batch", F.lit(batch_id))
+        write_partitions(rows.where("event_time is null").withColumn("batch", F.lit(batch_id)),
+                         f"{self.root}/quarantine", "batch")
+        write_partitions(dated.where(F.col("event_time") >= F.lit(day)), f"{self.root}/requests", "event_date", "batch")
+        new = cost.daily_user_endpoint_totals(dated)
+        kept = F.col("usage_date") >= F.lit(day.date() - timedelta(days=KEPT_DAYS))
+        self.daily.update(batch_id, lambda stored: stored.unionByName(new).where(kept).groupBy(*DAILY_KEYS).agg(
+            *[F.sum(c).alias(c) for c in DAILY_TOTALS.fieldNames() if c not in DAILY_KEYS]))
+
+    def quarantine(self) -> DataFrame:
+        return read_stored(self.spark, f"{self.root}/quarantine", USAGE)
 
     def windowed(self, as_of: datetime) -> DataFrame:
         """The three spend windows at ``as_of``, as :func:`cost.windowed_usage` over the log."""
-        return cost.windowed_stored_usage(self.daily.read(), self.today.read(), as_of)
+        requests = read_stored(self.spark, f"{self.root}/requests", INGESTED_USAGE)
+        return cost.windowed_stored_usage(self.daily.read(), requests, as_of)
 
 
 def recent_daily_totals(totals: DataFrame, days: int = 30) -> DataFrame:

@@ -32,7 +32,10 @@ def test_histogram_quantiles_fall_in_the_right_bucket(spark, sf001):
     got = {(r.user_email, r.name, tuple(r.explicit_bounds or ())): r
            for r in telemetry.otel_histogram_quantiles(metrics, regs).collect()}
     # Brute force: merge buckets in Python from the distinct attributed points.
-    pts = telemetry.attributed_points(metrics, regs).where(F.col("metric_type") == "histogram").collect()
+    fields = {f: F.col(f"histogram.{f}") for f in ("count", "min", "max", "bucket_counts", "explicit_bounds")}
+    owners = telemetry.session_owners(regs)
+    pts = telemetry.distinct_points(metrics.where(F.col("metric_type") == "histogram"), **fields) \
+        .join(owners, "session_id", "left").collect()
     groups: dict = {}
     for p in pts:
         key = (p.user_email, p.name, tuple(p.explicit_bounds or ()))

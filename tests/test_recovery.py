@@ -4,7 +4,6 @@ import os
 import signal
 import subprocess
 import sys
-import threading
 import time
 from datetime import datetime, timezone
 from pathlib import Path
@@ -28,7 +27,7 @@ from datetime import datetime, timezone
 from spendgate.session import build_session
 from spendgate.sources.state import StateStore
 spark = build_session("local[1]")
-store = StateStore(spark, sys.argv[1], seed_dir=sys.argv[2], lease_seconds=2)
+store = StateStore(spark, sys.argv[1], seed_dir=sys.argv[2])
 def build(st):
     st.write(st.new_attempt("killed"), {"budget_warnings": st.read("budget_warnings")})
     print("WRITING", flush=True)
@@ -37,7 +36,7 @@ store.run("killed", "evaluation", datetime.now(timezone.utc), build)
 """
 
 
-def test_a_killed_run_is_taken_over_and_completed_once(spark, sf0001, tmp_path):
+def test_a_killed_run_leaves_nothing_and_the_next_one_completes_once(spark, sf0001, tmp_path):
     root = str(tmp_path / "state")
     paths = os.pathsep.join([str(Path(cycles.__file__).parents[2]), os.environ.get("PYTHONPATH", "")])
     other = subprocess.Popen([sys.executable, "-c", KILLED_RUN, root, sf0001], stdout=subprocess.PIPE,
@@ -46,34 +45,28 @@ def test_a_killed_run_is_taken_over_and_completed_once(spark, sf0001, tmp_path):
     assert any("WRITING" in line for line in other.stdout)
     os.killpg(other.pid, signal.SIGKILL)
     other.wait()
-    store = StateStore(spark, root, seed_dir=sf0001, lease_seconds=2)
+    store = StateStore(spark, root, seed_dir=sf0001)
     log, prices = read_table(spark, sf0001, "request_log"), read_table(spark, sf0001, "endpoint_prices")
     assert cycles.evaluation_cycle(store, log, prices, NOON)
     audit = store.read("audit_log").count()
-    store.lease_seconds = 3600  # the dead writer is not waited for again
     assert not cycles.evaluation_cycle(store, log, prices, NOON)
     assert store.read("audit_log").count() == audit
     assert store.ledger().count() == 1
 
 
-def test_a_second_writer_waits_for_the_first(spark, sf0001, tmp_path):
-    first, second = (StateStore(spark, str(tmp_path / "state"), seed_dir=sf0001, lease_seconds=3)
-                     for _ in range(2))
-    order, inside = [], threading.Event()
-
-    def slow():
-        with first.writer():
-            inside.set()
-            time.sleep(5)  # longer than a lease, which the writer keeps renewing
-            order.append("first")
-
-    thread = threading.Thread(target=slow)
-    thread.start()
-    inside.wait()
-    with second.writer():
-        order.append("second")
-    thread.join()
-    assert order == ["first", "second"]
+def test_of_two_overlapping_runs_the_later_one_fails_unseen(spark, sf0001, tmp_path):
+    first, second = (StateStore(spark, str(tmp_path / "state"), seed_dir=sf0001) for _ in range(2))
+    configs = lambda store, n: {"budget_configs": store.read("budget_configs").limit(n)}
+
+    def overtaken(store):
+        assert second.run("second", "test", NOON, lambda other: configs(other, 2))
+        return configs(store, 1)
+
+    with pytest.raises(RuntimeError, match="another run"):
+        first.run("first", "test", NOON, overtaken)
+    assert first.read("budget_configs").count() == 2
+    assert first.run("first", "test", NOON, lambda store: configs(store, 1))
+    assert second.read("budget_configs").count() == 1
 
 
 def test_different_hand_resolves_at_one_clock_both_apply(spark, sf0001, tmp_path):

@@ -2,7 +2,7 @@
 
 import os
 import time
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from spendgate.operators import cost, enforcement
 from spendgate.operators.telemetry import attribute_metrics
 from spendgate.plans import jobs
-from spendgate.schemas import INGESTED_USAGE, OTEL_METRICS
+from spendgate.schemas import INGESTED_USAGE, USAGE
 from spendgate.sources.state import StateStore
 from spendgate.sources.tables import read_table
 from spendgate.streaming import jobs as stream_jobs
 from spendgate.streaming import telemetry as tel
 from spendgate.streaming import usage as us
+from spendgate.streaming.sink import RunningTable
 from tests.helpers import spark_rows
 
 END = datetime(2026, 12, 1, tzinfo=timezone.utc)
@@ -108,34 +109,46 @@ def test_streams_resume_from_checkpoint_without_loss_or_duplicates(spark, sf001,
     run()  # nothing new: changes nothing
     ingested = spark.read.schema(INGESTED_USAGE).parquet(f"{out}/data")
     assert spark_rows(ingested) == spark_rows(jobs.ingest_request_log(spark, sf001))
-    assert spark_rows(totals.daily.read()) == spark_rows(jobs.daily_user_endpoint_totals(spark, sf001))
-
-
-def test_latest_rows_table_compaction_keeps_the_same_rows(spark, tmp_path):
-    from spendgate.streaming.sink import BatchTable, latest_rows
-
-    schema = "k string, v bigint"
-    table = BatchTable(spark, str(tmp_path / "t"), spark.createDataFrame([], schema).schema,
-                       latest_rows(["k"]), compact_every=3)
-    for b in range(7):
-        rows = [("a", b), (f"only{b}", b)] if b % 2 else [("a", 10 * b)]
-        assert table.write_batch(spark.createDataFrame(rows, schema), b)
-    assert not table.write_batch(spark.createDataFrame([("a", -1)], schema), 4)
-    got = dict(map(tuple, table.read().collect()))
-    assert got == {"a": 60, "only1": 1, "only3": 3, "only5": 5}
-    assert table.batches().where("is_base").count() == 2
-
-
-def test_summed_rows_stay_equal_through_compaction(spark, tmp_path):
-    from spendgate.streaming.sink import BatchTable, summed_rows
-
-    schema = "k string, v bigint"
-    table = BatchTable(spark, str(tmp_path / "t"), spark.createDataFrame([], schema).schema,
-                       summed_rows(["k"]), compact_every=3)
-    for b in range(7):
-        assert table.write_batch(spark.createDataFrame([("a", b), ("nothing", None)], schema), b)
-        assert not table.write_batch(spark.createDataFrame([("a", 100)], schema), b)
-    assert dict(map(tuple, table.read().collect())) == {"a": 21, "nothing": None}
+    kept = F.col("usage_date") >= F.lit(END.date() - timedelta(days=us.KEPT_DAYS))
+    assert spark_rows(totals.daily.read()) == spark_rows(jobs.daily_user_endpoint_totals(spark, sf001).where(kept))
+
+
+def usage_rows(spark, rows):
+    """Made-up requests from (requester, event time) pairs, of one token each."""
+    values = {"endpoint_name": F.lit("e"), "input_tokens": F.lit(1), "output_tokens": F.lit(0), "total_tokens": F.lit(1)}
+    rows = spark.createDataFrame(rows, "requester string, event_time timestamp")
+    return rows.select(*[(F.col(f.name) if f.name in rows.columns else values.get(f.name, F.lit(None)))
+                         .cast(f.dataType).alias(f.name) for f in USAGE])
+
+
+def test_a_hundred_days_store_a_bounded_number_of_dates(spark, tmp_path):
+    """Late rows of the last 31 days count, and a row dated far ahead removes nothing."""
+    totals, first = us.UsageTotals(spark, str(tmp_path / "totals")), datetime(2026, 1, 1, 12, tzinfo=timezone.utc)
+    day = timedelta(days=1)
+    for batch in range(10):
+        days = [first + i * day for i in range(10 * batch, 10 * batch + 10)]
+        rows = [row for at in days for row in (("a", at), ("late", at - 31 * day))]
+        clock = days[-1]
+        totals.add(usage_rows(spark, rows + [("ahead", first + 350 * day)] * (batch == 5)), batch, clock)
+    totals.add(usage_rows(spark, rows), batch, clock)  # replayed after a restart
+    stored = [(row["requester"], row["usage_date"], row["request_count"]) for row in totals.daily.read().collect()]
+    assert len({date for _, date, _ in stored}) == us.KEPT_DAYS + 2
+    assert ("ahead", (first + 350 * day).date(), 1) in stored
+    assert {date: n for name, date, n in stored if name == "late"} == {
+        (clock - i * day).date(): 1 for i in range(31, us.KEPT_DAYS + 1)}
+    windows = {row["requester"]: row["request_count_30d"] for row in totals.windowed(clock).collect()}
+    assert windows == {"a": 31}
+    files = [path for path in (tmp_path / "totals" / "daily").rglob("*.parquet")]
+    assert len({path.parent for path in files}) == 2
+
+
+def test_a_running_table_survives_a_batch_that_stopped_halfway(spark, tmp_path):
+    schema = spark.createDataFrame([], "k string, v long").schema
+    table, add = RunningTable(spark, str(tmp_path / "t"), schema), lambda v: (
+        lambda stored: stored.unionByName(spark.createDataFrame([("a", v)], schema)).groupBy("k").agg(F.sum("v").alias("v")))
+    for batch, value in ((0, 1), (1, 10), (2, 100), (2, 100), (3, 1000), (3, 1000)):
+        table.update(batch, add(value))
+    assert [tuple(row) for row in table.read().collect()] == [("a", 1111)]
 
 
 @pytest.fixture
@@ -184,7 +197,7 @@ def test_late_and_old_files_count_in_the_telemetry_streams(spark, sf001, tmp_pat
     for folder in newest_first("otel_metrics", when):
         stream_jobs._run(tel.start_points(tel.metrics_stream(spark, folder), str(tmp_path / "points"),
                                           str(tmp_path / "cp")))
-    points = spark.read.schema(OTEL_METRICS).parquet(str(tmp_path / "points"))
+    points = spark.read.schema(tel.STORED_POINTS).parquet(str(tmp_path / "points"))
     assert points.count() == read_table(spark, sf001, "otel_metrics").count()
     owners = read_table(spark, sf001, "session_registrations")
     assert spark_rows(attribute_metrics(points, owners)) == spark_rows(jobs.attribute_metrics(spark, sf001))
