@@ -30,3 +30,10 @@ def group_cost(in_tokens: Column, out_tokens: Column, in_rate: Column, out_rate:
     raw = (in_tokens.cast("decimal(20,0)") * in_rate
            + out_tokens.cast("decimal(20,0)") * out_rate) * unit
     return F.coalesce(F.round(raw, 2), F.lit(0)).cast(COST)
+
+
+def request_cost() -> Column:
+    """Exact cost of single requests joined to the price list; NULL tokens and unpriced endpoints cost nothing."""
+    part = lambda tokens, rate: F.coalesce(F.col(tokens), F.lit(0)).cast("decimal(20,0)") * F.col(rate)
+    cost = (part("input_tokens", "input_rate") + part("output_tokens", "output_rate")) * unit_price_col()
+    return F.coalesce(cost, F.lit(0))

@@ -50,7 +50,10 @@ def spelling_key(name: Column | str) -> Column:
     def key(text):
         return None if text is None else unicodedata.normalize("NFC", text).strip().lower()
 
-    return key(name)
+    name = F.col(name) if isinstance(name, str) else name
+    plain = F.lower(F.btrim(name, F.lit(" \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f")))
+    # Only names beyond ASCII have to leave the JVM.
+    return F.coalesce(key(F.when(name.rlike(r"[^\x00-\x7F]"), name)), plain)
 
 
 def split_identities(directory: DataFrame, costs: DataFrame, configs: DataFrame,

@@ -296,3 +296,45 @@ def enroll_users(usage: DataFrame, configs: DataFrame, defaults: DataFrame,
                  as_of: datetime | str) -> DataFrame:
     """Enroll the requesters of the 30-day window that have no ``user`` budget row."""
     return enroll_requesters(discovered_requesters(usage, as_of), configs, defaults, as_of)
+
+
+def budget_history(audit_log: DataFrame, defaults: DataFrame) -> DataFrame:
+    """Which budget applied to each user at any past time, from the audit trail.
+
+    After a saved budget, its limits apply; after a deleted or automatically
+    assigned one, the default version with the greatest id at the time does.  Periods
+    of one user follow each other without gaps, and neighbours differ.
+    """
+    actions = ("save_budget", "delete_budget", "auto_assign_budget")
+    # Of entries at one time, only the last has a period of its own.
+    changes = (audit_log.where(F.col("action").isin(*actions) & F.col("user_id").isNotNull())
+               .groupBy("user_id", F.col("created_at").alias("since"))
+               .agg(F.max_by(F.struct("action", "details"), "id").alias("entry")))
+    by_user = Window.partitionBy("user_id").orderBy("since")
+    saved = F.when(F.col("entry.action") == "save_budget", F.struct(F.lit("user").alias("source"), *[
+        F.get_json_object("entry.details", f"$.{period}").cast(MONEY).alias(limit)
+        for period, limit in zip(("daily", "weekly", "monthly"), LIMITS)]))
+    periods = changes.select("user_id", "since", F.lead("since").over(by_user).alias("until"), saved.alias("own"))
+
+    # The versions of the default are few and travel as one value.
+    newest = F.max(F.struct("id", *LIMITS)).over(Window.orderBy("updated_at"))
+    versions = defaults.select(F.col("updated_at").alias("since"), newest.alias("version")).distinct().select(
+        "since", F.lead("since").over(Window.orderBy("since")).alias("until"),
+        F.struct(F.lit("default").alias("source"), *[F.col(f"version.{c}").alias(c) for c in LIMITS]).alias("budget"))
+    known = versions.agg(F.collect_list(F.struct("since", "until", "budget"))).scalar()
+    first = defaults.agg(F.min("updated_at")).scalar()
+    nothing = F.struct(F.lit(None).cast("timestamp").alias("since"), first.alias("until"), F.lit(None).cast(
+        "struct<source:string," + ",".join(f"{c}:{MONEY.simpleString()}" for c in LIMITS) + ">").alias("budget"))
+    overlaps = lambda v: ((v["until"].isNull() | (v["until"] > F.col("since")))
+                          & (v["since"].isNull() | F.col("until").isNull() | (v["since"] < F.col("until"))))
+    always = F.array(F.struct(F.lit(None).cast("timestamp").alias("since"), F.lit(None).cast("timestamp").alias("until"),
+                              F.col("own").alias("budget")))
+    parts = periods.withColumn("versions", F.concat(F.array(nothing), known)).withColumn(
+        "part", F.explode(F.when(F.col("own").isNotNull(), always).otherwise(F.filter("versions", overlaps))))
+    pieces = parts.select("user_id", F.greatest("since", "part.since").alias("valid_from"), F.col("part.budget").alias("budget"))
+    in_order = Window.partitionBy("user_id").orderBy("valid_from")
+    changed = F.col("place") == 1
+    starts = (pieces.withColumns({"place": F.row_number().over(in_order), "earlier": F.lag("budget").over(in_order)})
+              .where(changed | ~F.col("budget").eqNullSafe(F.col("earlier"))))
+    return starts.select("user_id", "valid_from", F.lead("valid_from").over(in_order).alias("valid_to"),
+                         "budget.source", *[f"budget.{c}" for c in LIMITS])

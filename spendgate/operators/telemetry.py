@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
@@ -298,3 +298,52 @@ def otel_cost_reconciliation(metrics: DataFrame, registrations: DataFrame, costs
     j = otel_cost(metrics, registrations, as_of, metric).join(gateway, "user_email", "full_outer")
     return j.select("user_email", "otel_cost", "gateway_cost",
                     (F.col("otel_cost") - F.col("gateway_cost").cast("double")).alias("difference"))
+
+
+def ownership_periods(registrations: DataFrame) -> DataFrame:
+    """Per session, who owned it from when (``since_ns``) until when (``until_ns``, exclusive), in epoch nanoseconds.
+
+    Registrations by the user who already owns the session start no new period.
+    """
+    by_time = Window.partitionBy("session_id").orderBy("registered_at", "registration_id")
+    periods = Window.partitionBy("session_id").orderBy("since_ns")
+    # Of registrations at one time, the last one counts.
+    at_once = registrations.groupBy("session_id", "registered_at").agg(
+        F.max("registration_id").alias("registration_id"), F.max_by("user_email", "registration_id").alias("user_email"))
+    changes = (at_once.withColumn("before", F.lag("user_email").over(by_time))
+               .where(F.col("before").isNull() | (F.col("before") != F.col("user_email")))
+               .select("session_id", "user_email", (F.unix_micros("registered_at") * 1000).alias("since_ns")))
+    return changes.withColumn("until_ns", F.lead("since_ns").over(periods))
+
+
+def owner_at_time_metrics(metrics: DataFrame, registrations: DataFrame) -> DataFrame:
+    """Metric totals per (user, metric name, type), under the user who owned the session when a point was made.
+
+    Cumulative points count by their increase.  Increases within one period of
+    ownership add up to its last point minus the last point before it, so a series
+    is one row per period before it is put in order.  Of a gauge, each user has the
+    latest point.  Points before the first registration stay under a NULL user.
+    """
+    periods = ownership_periods(registrations)
+    points = series_points(metrics).withColumn("qty", F.coalesce("qty", F.lit(0.0)))
+    points = points.withColumn("count", F.when(~F.col("metric_type").isin("gauge", "sum"), F.coalesce("count", F.lit(0))))
+    owned = points.join(periods, (points["session_id"] == periods["session_id"]) & (F.col("time_ns") >= F.col("since_ns"))
+                        & (F.col("until_ns").isNull() | (F.col("time_ns") < F.col("until_ns"))), "left").drop(periods["session_id"])
+    series = ["session_id", "name", "metric_type", "series", "kind"]
+    # The start only parts cumulative series.
+    start = F.when(F.col("kind") == "cumulative", F.col("start_ns")).alias("start_part")
+    parts = owned.groupBy(*series, start, "user_email", "since_ns").agg(
+        F.sum("qty").alias("sum_qty"), F.sum("count").alias("sum_count"), F.count(F.lit(1)).alias("points"),
+        F.max(F.struct("time_ns", "qty", "count")).alias("last"))
+    before = Window.partitionBy(*series, "start_part").orderBy(F.col("since_ns").asc_nulls_first())
+    of_user = Window.partitionBy(*series, "user_email").orderBy(F.col("last").desc())
+    parts = parts.withColumns({"previous": F.lag("last").over(before), "latest": F.row_number().over(of_user) == 1})
+
+    def part(quantity: str) -> Column:
+        increase = F.col(f"last.{quantity}") - F.coalesce(F.col(f"previous.{quantity}"), F.lit(0))
+        return (F.when(F.col("kind") == "cumulative", increase)
+                .when(F.col("kind") == "delta", F.col(f"sum_{quantity}")).when(F.col("latest"), F.col(f"last.{quantity}")))
+
+    return parts.groupBy("user_email", "name", "metric_type").agg(
+        F.sum(part("qty")).cast("double").alias("total"), F.sum(part("count")).alias("count"),
+        F.sum("points").alias("points"))

@@ -22,11 +22,12 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, DateType, LongType, StringType, StructField, StructType, TimestampType
 
 from spendgate.functions.periods import utc_date
-from spendgate.schemas import FALLBACK, INGESTED_USAGE, USAGE
-from spendgate.sources.files import exists
+from spendgate.operators.spend import late_usage_adjustments
+from spendgate.schemas import COST, FALLBACK, INGESTED_USAGE, USAGE
+from spendgate.sources.files import exists, read_stored, write_partitions
 from spendgate.sources.usage import fallback_as_usage
 
 FALLBACK_USAGE = StructType(INGESTED_USAGE.fields[:-1]
@@ -133,3 +134,28 @@ class UsageTable:
     def quarantined(self) -> DataFrame:
         """Rows of finished loads that could not be placed because ``event_time`` is NULL."""
         return self._read("quarantine", FALLBACK_USAGE)
+
+
+ADJUSTMENTS = StructType([
+    StructField("loaded_at", TimestampType()), StructField("requester", StringType()), StructField("usage_month", DateType()),
+    StructField("late_requests", LongType()), StructField("adjustment", COST),
+])
+
+
+def post_adjustments(root: str, usage: DataFrame, deliveries: DataFrame, prices: DataFrame,
+                     loaded_at: datetime | None = None) -> None:
+    """Write what deliveries change in closed months' bills: those of one ``loaded_at``, or of all.
+
+    Each delivery has its own partition, so posting it again replaces the same rows.
+    """
+    if loaded_at is not None:
+        deliveries = deliveries.where(F.col("loaded_at") <= F.lit(loaded_at))
+    rows = late_usage_adjustments(usage, deliveries, prices)
+    if loaded_at is not None:
+        rows = rows.where(F.col("loaded_at") == F.lit(loaded_at))
+    write_partitions(rows.withColumn("delivery", F.unix_micros("loaded_at")), root, "delivery")
+
+
+def posted_adjustments(spark: SparkSession, root: str) -> DataFrame:
+    """All corrections posted so far."""
+    return read_stored(spark, root, ADJUSTMENTS)

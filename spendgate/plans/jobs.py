@@ -17,7 +17,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendgate.operators import audit, cost, enforcement, identity, policy, reports, telemetry, warnings
+from spendgate.operators import (audit, backtest, cost, enforcement, identity, policy, reports, spend,
+                                 summaries, telemetry, warnings)
 from spendgate.plans import cycles, ingest
 from spendgate.schemas import STATE_TABLES
 from spendgate.session import new_work_dir
@@ -291,6 +292,65 @@ def set_default_budget(spark: SparkSession, data_dir: str, daily=DEFAULT_LIMITS[
     return cycles.default_version(before, store.read("default_budgets"))
 
 
+def backtest_budgets(spark: SparkSession, data_dir: str, daily=DEFAULT_LIMITS[0], weekly=DEFAULT_LIMITS[1],
+                     monthly=DEFAULT_LIMITS[2]) -> DataFrame:
+    """Whom a new default budget would have stopped, over the whole log."""
+    return backtest.backtest_budgets(*[_t(spark, data_dir, name) for name in (
+        "request_log", "endpoint_prices", "budget_configs")], daily, weekly, monthly)
+
+
+# --- spend over the whole log -------------------------------------------------
+
+def _usage_and_prices(spark, data_dir):
+    return _t(spark, data_dir, "request_log"), _t(spark, data_dir, "endpoint_prices")
+
+
+def spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spend.spend_rollup(*_usage_and_prices(spark, data_dir))
+
+
+def spend_spikes(spark: SparkSession, data_dir: str, factor=3, min_cost=Decimal("5.00")) -> DataFrame:
+    return spend.spend_spikes(*_usage_and_prices(spark, data_dir), factor, min_cost)
+
+
+def usage_sessions(spark: SparkSession, data_dir: str, pause=timedelta(minutes=30)) -> DataFrame:
+    return spend.usage_sessions(*_usage_and_prices(spark, data_dir), pause)
+
+
+def monthly_endpoint_forecast(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return spend.monthly_endpoint_forecast(*_usage_and_prices(spark, data_dir), as_of)
+
+
+def late_usage_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post the corrections of every delivery to a new table, one delivery after the other; return the table."""
+    usage, prices = _usage_and_prices(spark, data_dir)
+    deliveries, root = _t(spark, data_dir, "request_loads"), new_work_dir(spark, "adjustments")
+    ingest.post_adjustments(root, usage, deliveries, prices)
+    return ingest.posted_adjustments(spark, root)
+
+
+def active_users_any_window(spark: SparkSession, data_dir: str, spans=(7, 30)) -> DataFrame:
+    """Distinct users of any span of days, from stored summaries of each day."""
+    stored = _stored(spark, summaries.daily_active_summaries(_t(spark, data_dir, "request_log")), "active-users")
+    return summaries.active_users_any_window(stored, spans)
+
+
+def request_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 95th percentile of request sizes per endpoint and month, from stored summaries."""
+    stored = _stored(spark, summaries.request_size_summaries(_t(spark, data_dir, "request_log")), "request-sizes")
+    return summaries.request_size_quantiles(stored, "endpoint_name", "usage_month")
+
+
+def _stored(spark: SparkSession, rows: DataFrame, label: str) -> DataFrame:
+    folder = new_work_dir(spark, label)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def budget_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return policy.budget_history(_t(spark, data_dir, "audit_log"), _t(spark, data_dir, "default_budgets"))
+
+
 # --- enforcement and warnings --------------------------------------------------
 
 def _enforcement_inputs(spark, data_dir):
@@ -438,6 +498,11 @@ def attribute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
                                        _t(spark, data_dir, "session_registrations"))
 
 
+def owner_at_time_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return telemetry.owner_at_time_metrics(_t(spark, data_dir, "otel_metrics"),
+                                           _t(spark, data_dir, "session_registrations"))
+
+
 def unmapped_otel_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return telemetry.unmapped_otel_points(_t(spark, data_dir, "otel_metrics"),
                                           _t(spark, data_dir, "session_registrations"))

@@ -1,4 +1,4 @@
-"""File-system checks and file streams that work on any cluster store."""
+"""Reading and writing folders of Parquet files on any cluster store."""
 
 from __future__ import annotations
 
@@ -24,3 +24,15 @@ def file_stream(spark: SparkSession, schema: StructType, source: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
+
+
+def write_partitions(rows: DataFrame, path: str, *by: str) -> None:
+    """Write ``rows``, replacing exactly the partitions that they have rows for."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+
+
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The columns of ``schema`` at ``path``; empty while nothing was written there."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())

@@ -12,17 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from spendgate.sources.files import exists
-
-
-def write_partitions(rows: DataFrame, path: str, *by: str) -> None:
-    """Write ``rows``, replacing exactly the partitions that they have rows for."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
-
-
-def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows at ``path``; empty while nothing was written there."""
-    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
+from spendgate.sources.files import read_stored, write_partitions
 
 
 class RunningTable:

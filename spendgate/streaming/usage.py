@@ -20,9 +20,9 @@ from spendgate.plans.cycles import evaluation_changes
 from spendgate.plans.ingest import with_event_date
 from spendgate.schemas import INGESTED_USAGE, USAGE
 from spendgate.session import work_root
-from spendgate.sources.files import file_stream
+from spendgate.sources.files import file_stream, read_stored, write_partitions
 from spendgate.sources.state import StateStore, run_id
-from spendgate.streaming.sink import RunningTable, read_stored, write_partitions
+from spendgate.streaming.sink import RunningTable
 
 DAILY_TOTALS = StructType([
     StructField("requester", StringType(), True),

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ["request_log", "fallback_log", "endpoint_prices", "default_budgets", "budget_configs",
           "budget_changes", "budget_warnings", "usage_snapshots", "audit_log",
-          "session_registrations", "otel_metrics", "user_directory"]
+          "session_registrations", "otel_metrics", "user_directory", "request_loads", "fallback_loads"]
 
 
 def duck(data_dir: str):

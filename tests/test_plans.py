@@ -42,10 +42,16 @@ BATCH = [name for name in dir(jobs) if not name.startswith("_") and callable(get
          and getattr(getattr(jobs, name), "__module__", "") == jobs.__name__
          and name not in {"cycle_replay", "evaluation_cycle", "user_sync_cycle", "upsert_budgets",
                           "delete_budgets", "apply_budget_changes", "set_default_budget", "state_tables",
-                          "ingest_request_log", "ingest_fallback_log"}]
+                          "ingest_request_log", "ingest_fallback_log", "split_identities"}]
 
 
 @pytest.mark.parametrize("name", BATCH)
 def test_no_python_udfs_in_batch_queries(spark, sf0001, name):
     plan = plan_of(getattr(jobs, name)(spark, sf0001))
     assert not re.search(r"PythonUDF|BatchEvalPython|ArrowEvalPython|FlatMapGroupsInPandas", plan)
+
+
+def test_spellings_are_compared_per_requester_not_per_request(spark, sf0001):
+    """Composing Unicode needs Python; only aggregated rows may reach it."""
+    plan = plan_of(jobs.split_identities(spark, sf0001))
+    assert plan.index("ArrowEvalPython") < plan.index("HashAggregate(keys=[requester") < plan.index("request_log")

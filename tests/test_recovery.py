@@ -123,3 +123,20 @@ def test_points_that_differ_only_in_their_resource_are_two(spark, sf0001):
     other = point.withColumn("resource", F.from_json(F.lit('{"dropped_attributes_count": 7}'), kind))
     points = point.unionByName(point).unionByName(other)
     assert attribute_metrics(points, read_table(spark, sf0001, "session_registrations")).first()["points"] == 2
+
+
+def test_of_points_at_one_time_the_same_one_counts_in_any_order(spark, sf0001):
+    point = read_table(spark, sf0001, "otel_metrics").where("metric_type = 'gauge'").limit(1)
+    if not point.count():
+        point = read_table(spark, sf0001, "otel_metrics").where(
+            "metric_type = 'sum' and sum.aggregation_temporality ilike '%cumulative%'").limit(1)
+    field = point.first()["metric_type"]
+    points = [point.withColumn(field, F.col(field).withField("value", F.lit(float(value)))) for value in range(5)]
+    owners = read_table(spark, sf0001, "session_registrations")
+    totals = set()
+    for order in (points, points[::-1], points[2:] + points[:2]):
+        rows = order[0]
+        for other in order[1:]:
+            rows = rows.unionByName(other)
+        totals.add(attribute_metrics(rows.coalesce(1), owners).first()["total"])
+    assert len(totals) == 1
