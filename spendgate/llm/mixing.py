@@ -10,6 +10,7 @@ from spendgate.llm.permutation import permuted
 
 LAYOUT_BUCKETS = 512
 SLOTS_PER_TASK = 4096
+COPIES_PER_TASK = 4096
 
 
 def source_targets(sizes: DataFrame, max_repeats: int = 3) -> DataFrame:
@@ -22,7 +23,7 @@ def source_targets(sizes: DataFrame, max_repeats: int = 3) -> DataFrame:
     of its cap and rate times weight, and the rate is the greatest that arises
     when sources are capped in the order in which they run dry.
     """
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    totals = sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("source_size"))
     # One row per source from here on: the windows see the list of sources, not the corpus.
     rank = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
     weighted = (totals.withColumn("weight", (rank - 1) % 3 + 1)
@@ -40,27 +41,43 @@ def source_targets(sizes: DataFrame, max_repeats: int = 3) -> DataFrame:
                     .alias("target")))
 
 
+def _whole(a: Column, b: Column | int) -> Column:
+    return F.floor(a / b).cast("long")
+
+
+def _tasks(rows: DataFrame) -> int:
+    """A fixed number of partitions: by their size before rows are listed, they would all be merged into one."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def pack_blocks(sizes: DataFrame, block_words: int) -> DataFrame:
     """Lay each source's documents end to end and cut the stream into blocks.
 
-    Returns one row per document and block it touches: the document's columns,
-    ``block``, and the words ``first`` (inclusive) to ``last`` (exclusive) of
-    the block that it fills; documents without words get one row without a
-    block.  Positions are running sums inside (source, bucket) shifted by the
-    buckets before, so a source with a third of the corpus is not one task.
+    ``sizes`` has one row per different document, with its number of ``copies``.
+    Returns one row per copy and block it touches: the document's columns, the
+    number of the ``copy``, ``block``, and the words ``first`` (inclusive) to
+    ``last`` (exclusive) of the block that it fills; documents without words get
+    one row per copy without a block.  Positions are running sums inside (source,
+    bucket) shifted by the buckets before, so a source with a third of the corpus
+    is not one task; neither is a document that is repeated very often.
     """
-    keyed = sizes.withColumn("_bucket", F.pmod(F.xxhash64("doc_id", "row"), F.lit(LAYOUT_BUCKETS)))
+    keyed = sizes.withColumn("_bucket", F.pmod("mark", F.lit(LAYOUT_BUCKETS)))
     source = F.struct("source")  # compares null sources as equal
     before = Window.partitionBy("source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (keyed.groupBy("source", "_bucket").agg(F.sum("size").alias("_words"))
+    words = F.col("size") * F.col("copies")
+    offsets = (keyed.groupBy("source", "_bucket").agg(F.sum(words).alias("_words"))
                .select(source.alias("_source"), "_bucket",
                        F.coalesce(F.sum("_words").over(before), F.lit(0)).alias("_offset")))
-    running = (Window.partitionBy("_source", "_bucket").orderBy("doc_id", "row")
+    running = (Window.partitionBy("_source", "_bucket").orderBy("doc_id", "mark", "size")
                .rowsBetween(Window.unboundedPreceding, -1))
     placed = (keyed.withColumn("_source", source)
-              .withColumn("_start", F.coalesce(F.sum("size").over(running), F.lit(0)))
+              .withColumn("_start", F.coalesce(F.sum(words).over(running), F.lit(0)))
               .join(offsets, ["_source", "_bucket"])
-              .withColumn("_start", F.col("_start") + F.col("_offset"))
+              .withColumn("_run", F.explode(F.sequence(F.lit(0).cast("long"), _whole(F.col("copies") - 1, COPIES_PER_TASK))))
+              .repartition(_tasks(sizes), "mark", "_run")
+              .withColumn("copy", F.explode(F.sequence(
+                  F.col("_run") * COPIES_PER_TASK, F.least((F.col("_run") + 1) * COPIES_PER_TASK, F.col("copies")) - 1)))
+              .withColumn("_start", F.col("_start") + F.col("_offset") + F.col("copy") * F.col("size"))
               .withColumn("_end", F.col("_start") + F.col("size")))
     touched = F.when(F.col("size") > 0, F.sequence(
         F.floor(F.col("_start") / block_words), F.floor((F.col("_end") - 1) / block_words)))
@@ -68,11 +85,7 @@ def pack_blocks(sizes: DataFrame, block_words: int) -> DataFrame:
     return (placed.withColumn("block", F.explode_outer(touched))
             .withColumn("first", F.greatest(F.col("_start") - block_start, F.lit(0)))
             .withColumn("last", F.least(F.col("_end") - block_start, F.lit(block_words)))
-            .drop("_source", "_bucket", "_offset", "_start", "_end"))
-
-
-def _whole(a: Column, b: Column | int) -> Column:
-    return F.floor(a / b).cast("long")
+            .drop("_source", "_bucket", "_offset", "_run", "_start", "_end"))
 
 
 def draw_slots(targets: DataFrame, block_words: int, shard_slots: int, seed: int = 0) -> DataFrame:
@@ -102,9 +115,7 @@ def draw_slots(targets: DataFrame, block_words: int, shard_slots: int, seed: int
     # Slots are listed in runs, dealt out evenly, so a large source is many small tasks.
     runs = plan.withColumn("_run", F.explode(F.sequence(
         F.lit(0).cast("long"), _whole(F.col("_slots") - 1, SLOTS_PER_TASK))))
-    # A fixed number of partitions: by their size before listing, the runs would all be merged into one.
-    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slots = (runs.repartition(tasks, "source", "_run")
+    slots = (runs.repartition(_tasks(targets), "source", "_run")
              .withColumn("_k", F.explode(F.sequence(
                  F.col("_run") * SLOTS_PER_TASK,
                  F.least((F.col("_run") + 1) * SLOTS_PER_TASK, F.col("_slots")) - 1))))
@@ -121,22 +132,29 @@ def draw_slots(targets: DataFrame, block_words: int, shard_slots: int, seed: int
                     F.least(left - F.col("_at") * block_words, F.lit(block_words)).alias("words")))
 
 
+def document_mark() -> Column:
+    """A number for what a document is: its id and its text."""
+    return F.xxhash64(F.lit("mix"), F.col("doc_id").isNull(), "doc_id", "text")
+
+
 def mix_sources(docs: DataFrame, size: Column, block_words: int = 2048, shard_slots: int = 4096,
                 seed: int = 0) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Mix a corpus to the target of each source.
 
-    Returns the documents with ``size``, ``source_size``, ``target`` and
-    ``taken`` (words the mix takes, repeats counted), the slots of the mix, and
-    the block layout that says which words each slot holds.
+    Returns the documents with ``size``, ``source_size``, ``target``, ``taken``
+    (words the mix takes, repeats counted) and ``mark`` (see
+    :func:`document_mark`), the slots of the mix, and the block layout that says
+    which words each slot holds.  All of it follows from the rows alone, however
+    they are split into files and tasks.
 
     Documents without words (null or empty text) are kept with ``taken`` 0; the
     null source is a source of its own; repeated rows count as documents of
-    their own; an empty table gives empty results.  Only ``doc_id`` and
+    their own; an empty table gives empty results.  Only ``doc_id``, ``text`` and
     ``source`` are read besides what ``size`` needs, so other columns cannot
     clash.  No document is taken more often than the caps allow.
     """
-    sizes = cut_lineage(docs.select("doc_id", "source", size.alias("size"),
-                                    F.monotonically_increasing_id().alias("row")))
+    sizes = cut_lineage(docs.select("doc_id", "source", size.alias("size"), document_mark().alias("mark"))
+                        .groupBy("doc_id", "source", "size", "mark").agg(F.count("*").alias("copies")))
     targets = cut_lineage(source_targets(sizes))
     layout = pack_blocks(sizes, block_words)
     slots = draw_slots(targets, block_words, shard_slots, seed)
@@ -150,9 +168,9 @@ def mix_sources(docs: DataFrame, size: Column, block_words: int = 2048, shard_sl
     taken = (F.col("_whole") * (F.col("last") - F.col("first"))
              + F.aggregate("_cuts", F.lit(0).cast("long"), lambda total, w: total + covered(w)))
     counted = (layout.withColumn("_source", F.struct("source")).join(uses.hint("merge"), ["_source", "block"], "left")
-               .groupBy("row", "doc_id", "source", "size")
+               .groupBy("mark", "copy", "doc_id", "source", "size")
                .agg(F.coalesce(F.sum(taken), F.lit(0)).alias("taken")))
     mixed = (counted.withColumn("_source", F.struct("source"))
              .join(targets.select(source, "source_size", "target"), "_source")
-             .select("doc_id", "source", "size", "source_size", "target", "taken"))
+             .select("doc_id", "source", "size", "source_size", "target", "taken", "mark"))
     return mixed, slots, layout

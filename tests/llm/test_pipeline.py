@@ -72,3 +72,14 @@ def test_documents_without_any_language_label_stay(spark, folder, documents):
     docs = documents([(1, "the house and garden"), (2, "été"), (3, "12345 ???"), (4, None)])
     found = dict(corpus_pipeline.STAGES)["language"](spark, docs, folder)
     assert sorted(row.doc_id for row in found.collect()) == [1, 2]
+
+
+def test_documents_without_ids_are_mixed_to_their_targets(spark, folder, documents):
+    rng = random.Random(9)
+    docs = documents([(None, prose(rng, 20), "en", "ab"[i % 2]) for i in range(1200)])
+    mix = lambda rows: dict(corpus_pipeline.STAGES)["mixing"](spark, rows, folder)
+    found = mix(docs.repartition(3))
+    counts = {row.source: row["count"] for row in found.groupBy("source").count().collect()}
+    # Weights 1 and 2 over 1200 equal documents.
+    assert abs(counts["a"] - 400) < 60 and abs(counts["b"] - 800) < 60
+    assert sorted(row.text for row in found.collect()) == sorted(row.text for row in mix(docs.repartition(8)).collect())

@@ -72,6 +72,26 @@ def test_mix_meets_the_targets(documents):
     assert slots.where("shard = 0").select("source").distinct().count() >= 3
 
 
+def test_mix_is_the_same_however_the_rows_are_split(documents):
+    """The words taken also equal those that the slots hold, counted one by one."""
+    rows = [(i % 70 if i % 9 else None, "word " * (i % 23) + str(i % 50), None, "abc"[i % 3]) for i in range(400)]
+    rows += [(7, "the same text", None, "a")] * 50
+    mixes = [mix_sources(documents(rows).repartition(n), word_count(F.col("text")), 8, 16) for n in (1, 4, 9)]
+    found = [sorted(mix[0].collect(), key=str) for mix in mixes]
+    assert found[0] == found[1] == found[2] and len(found[0]) == len(rows)
+    blocks = collections.defaultdict(list)
+    for row in mixes[0][2].where("block is not null").collect():
+        blocks[row.source, row.block].append(row)
+    taken = collections.Counter()
+    for slot in mixes[0][1].collect():
+        for word in range(slot.words):
+            owner, = (row for row in blocks[slot.source, slot.block] if row["first"] <= word < row["last"])
+            taken[owner.mark, owner.source, owner.copy] += 1
+    by_document = lambda pairs: sorted((mark, source, n) for mark, source, n in pairs if n)
+    assert by_document((mark, source, n) for (mark, source, _), n in taken.items()) == \
+        by_document((row.mark, row.source, row.taken) for row in found[0])
+
+
 def test_mix_of_odd_documents(odd_documents):
     mix = lambda docs: mix_sources(docs, word_count(F.col("text")), 16)[0].collect()
     assert sum(row.taken for row in mix(odd_documents)) == 50_000 + 1 + 2 + 3 + 4
