@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spendgate.llm.common import cut_lineage, word_count
 from spendgate.llm.decontamination import find_benchmark_passages
 from spendgate.llm.language import UNDETERMINED, fit_languages, identify_language
-from spendgate.llm.mixing import mix_sources
+from spendgate.llm.mixing import document_mark, mix_sources
 from spendgate.llm.sharding import assign_shards
 from spendgate.llm.simhash import simhash_groups
 from spendgate.session import new_work_dir
@@ -74,16 +74,18 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources meet their target weights.
 
-    A document stays as often as the mix takes its words on average; a fixed
-    random number per document decides about fractions.
+    A document stays as often as the mix takes its words on average; a number
+    that follows from its id and text decides about fractions, so documents
+    without an id are told apart.  Documents without words go.
     """
     mixed, _, _ = mix_sources(docs, word_count(F.col("text")))
     share = F.coalesce(F.try_divide(F.sum("taken"), F.sum("size")), F.lit(0.0))
-    chance = F.pmod(F.xxhash64(F.lit("mix"), "doc_id"), F.lit(1 << 20)) / (1 << 20)
-    copies = (mixed.groupBy("doc_id").agg(share.alias("share"))
-              .select("doc_id", F.floor(F.col("share") + chance).cast("int").alias("copies")))
-    packed = docs.select(F.struct(*docs.columns).alias("doc"))
-    return (packed.join(copies.where("copies > 0"), F.col("doc.doc_id").eqNullSafe(F.col("doc_id")))
+    chance = F.pmod("mark", F.lit(1 << 20)) / (1 << 20)
+    copies = (mixed.groupBy("mark", "source").agg(share.alias("share"))
+              .select("mark", "source", F.floor(F.col("share") + chance).cast("int").alias("copies")))
+    packed = docs.select(F.struct(*docs.columns).alias("doc"), document_mark().alias("mark"))
+    same = (packed["mark"] == copies["mark"]) & F.col("doc.source").eqNullSafe(copies["source"])
+    return (packed.join(copies.where("copies > 0"), same)
             .select(F.explode(F.array_repeat("doc", F.col("copies"))).alias("doc")).select("doc.*"))
 
 
