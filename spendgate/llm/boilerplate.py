@@ -5,20 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendgate.llm.common import cut_lineage
+from spendgate.llm.common import SPACE_CHARS, cut_lineage
 
 BROADCAST_LINES = 500_000
 
-_UNSEEN = r"(?is)<(script|style|noscript)\b.*?</\1\s*>|<!--.*?-->|<!doctype[^>]*>"
+# Every pattern reads on from where it began and never back: what is not closed is unseen to the end of the page,
+# as in a browser, and a tag ends at the next bracket of either kind.
+_UNSEEN = r"(?is)<(script|style|noscript)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<!doctype[^<>]*>"
 _BREAKS = (r"(?i)</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|footer|form|h[1-6]|head|header"
-           r"|hr|html|li|main|nav|ol|option|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>")
+           r"|hr|html|li|main|nav|ol|option|p|pre|section|table|td|th|title|tr|ul)\b[^<>]*>")
 
 
 def html_lines(html: Column) -> Column:
     """The visible lines of a page: text between tags that start a new line, trimmed, blanks left out."""
     text = F.regexp_replace(F.coalesce(html, F.lit("")), _UNSEEN, "")
-    text = F.regexp_replace(F.regexp_replace(text, _BREAKS, "\n"), r"<[^>]*>", "")
-    return F.filter(F.transform(F.split(text, r"[\r\n]+"), F.trim), lambda line: line != "")
+    text = F.regexp_replace(F.regexp_replace(text, _BREAKS, "\n"), r"<[^<>]*>", "")
+    return F.filter(F.transform(F.split(text, r"[\r\n]+"), lambda line: F.btrim(line, F.lit(SPACE_CHARS))), lambda line: line != "")
 
 
 def url_host(url: Column) -> Column:

@@ -43,8 +43,11 @@ def read_vocabulary(path: str | None = None) -> dict[str, int]:
 
 
 def letter_runs(text: str) -> list[str]:
-    """The text's words: lower-cased runs of letters, marked at their start."""
-    runs = LETTERS.findall(text.lower())
+    """The text's words: lower-cased runs of letters, marked at their start.
+
+    A run of nothing but signs like ``½`` or ``²`` has no letter.
+    """
+    runs = [run for run in LETTERS.findall(text.lower()) if run.isalpha() or any(map(str.isalpha, run))]
     if max(map(len, runs), default=0) < LONGEST_RUN:
         return runs
     return [run[i:i + LONGEST_RUN - 1] for run in runs for i in range(0, len(run), LONGEST_RUN - 1)]

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 
+_PART, _GAP = 1 << 20, re.compile(rb"[\x20\x09-\x0D]")
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = 0x9E3779B97F4A7C15
@@ -17,7 +20,17 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(text: bytes) -> np.ndarray:
-    """A 64-bit hash of each word between ASCII white space."""
+    """A 64-bit hash of each word between ASCII white space; long texts are read in parts, which bounds memory."""
+    parts, start = [], 0
+    while start < len(text) or not parts:
+        gap = _GAP.search(text, start + _PART)
+        end = gap.start() if gap else len(text)
+        parts.append(_part_hashes(text[start:end]))
+        start = end
+    return np.concatenate(parts) if len(parts) > 1 else parts[0]
+
+
+def _part_hashes(text: bytes) -> np.ndarray:
     raw = np.frombuffer(text, dtype=np.uint8)
     gap = np.concatenate([[True], _SPACE[raw], [True]])
     edges = np.flatnonzero(gap[1:] != gap[:-1])

@@ -1,6 +1,7 @@
 """Mixing, sharding, boilerplate, spans and vectors on small built rows."""
 
 import collections
+import time
 import re
 
 import numpy as np
@@ -111,6 +112,17 @@ def test_site_lines_are_dropped_by_their_share_of_pages(spark):
     assert drop_site_boilerplate(pages.limit(0), url_host(F.col("url")), html_lines(F.col("html"))).count() == 0
 
 
+@pytest.mark.parametrize("sign", ["<", "<!--", "<script>", "<div", "</script", "<!doctype"])
+def test_pages_full_of_unclosed_tags_are_read_in_linear_time(spark, sign):
+    page = "First<p>\tsecond\t</p>" + sign * (1_000_000 // len(sign))
+    pages = spark.createDataFrame([("",), (page,)], "html string")
+    lines = html_lines(F.col("html"))
+    pages.select(lines).limit(1).collect()
+    start = time.monotonic()
+    assert pages.select(lines).collect()[1][0][:2] == ["First", "second"]
+    assert time.monotonic() - start < 5
+
+
 def spans(found):
     return sorted((row.doc_id, row.kind, row.start, row.end) for row in found.collect() if row.kind)
 

@@ -2,15 +2,18 @@
 
 import random
 import re
+import time
+import tracemalloc
 
 import numpy as np
 import pytest
 import xxhash
 
-from spendgate.llm.decontamination import edit_distance, find_benchmark_passages
+from spendgate.llm.decontamination import BenchmarkIndex, edit_distance, find_benchmark_passages
 from spendgate.llm.language import UNDETERMINED, fit_languages, identify_language
 from spendgate.llm.simhash import simhash_groups
 from spendgate.llm.substrings import remove_repeated_windows
+from spendgate.llm.tokens import word_hashes
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -35,6 +38,13 @@ def test_language_of_unseen_texts(documents):
     assert all(row.lang_pred == row.lang and 0.9 < row.score <= 1 for row in found)
 
 
+def test_signs_that_are_no_letters_have_no_language(documents):
+    model = fit_languages(documents([(1, "the garden", "en", None)]))
+    rows = enumerate(["½ ² Ⅷ ①", "x²", "Ⅷ b"])
+    found = {row.doc_id: row.lang_pred for row in identify_language(documents(rows), model).collect()}
+    assert found == {0: UNDETERMINED, 1: "en", 2: "en"}
+
+
 def test_language_of_odd_documents(odd_documents, documents):
     model = fit_languages(documents([(1, "the garden", "en", None), (2, "der garten", "de", None)]))
     found = identify_language(odd_documents, model)
@@ -136,6 +146,43 @@ def test_benchmark_items_with_dropped_or_added_words_are_found(spark, documents,
     assert {tuple(row) for row in found.collect()} == {(i, i, 40, 40 + size, 7) for i, _ in items}
 
 
+def test_benchmark_passages_equal_a_search_of_all_windows():
+    """Texts near items made from one template; every window of every length is held against every item."""
+    rng = random.Random(12)
+    template = "which of these towns lies on the river that runs past the old".split()
+    items = [(i, " ".join(template + [f"x{rng.randrange(9)}" for _ in range(3)])) for i in range(40)] + [(99, "a b a b a b a b a b")]
+    index, caught, missed = BenchmarkIndex(items, 0.8), 0, 0
+    for _ in range(60):
+        words = rng.choice(items)[1].split()
+        for _ in range(rng.randrange(5)):
+            at = rng.randrange(len(words))
+            words[at:at + 1] = rng.choice([[], ["new"], [words[at], "more"]])
+        text = ["so"] * rng.randrange(4) + words + ["end"] * rng.randrange(4)
+        hashes = word_hashes(" ".join(text).encode())
+        close = {item for item, wanted in items if any(
+            edit_distance(word_hashes(wanted.encode()), hashes[i:j]) <= len(wanted.split()) // 5
+            for i in range(len(text)) for j in range(i, len(text) + 1))}
+        found = {passage[0] for passage in index.find(" ".join(text))}
+        assert found <= close
+        caught, missed = caught + len(found), missed + len(close - found)
+    assert caught > 100 and missed <= 0.01 * caught
+
+
+def test_templates_and_long_repetitive_texts_stay_cheap():
+    rng = random.Random(13)
+    items = [(i, f"which of these is the capital of {rng.random()} {rng.random()} {rng.random()} now") for i in range(3000)]
+    index, start = BenchmarkIndex(items, 0.8), time.monotonic()
+    for _ in range(20):
+        assert index.find("which of these is the capital of france my friend") == []
+    assert time.monotonic() - start < 1
+    index, start = BenchmarkIndex([(1, "a b " * 25)], 0.8), time.monotonic()
+    tracemalloc.start()
+    assert len(index.find("a b a b c d " * 100_000)) == 0
+    assert len(index.find("a b " * 100_000)) == 4000
+    assert tracemalloc.get_traced_memory()[1] < 300e6 and time.monotonic() - start < 30
+    tracemalloc.stop()
+
+
 def test_benchmark_passages_of_odd_tables(spark, odd_documents):
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "one"), (3, "one"), (None, "no id here")],
                                 "item_id long, text string")
