@@ -52,12 +52,14 @@ def windowed_usage(usage: DataFrame, as_of: datetime | str) -> DataFrame:
     """Per (requester, endpoint_name): tokens and requests in the 1d, 7d and 30d windows.
 
     Keys are taken as stored: a NULL requester is its own group and case and
-    spaces matter.  Repeated rows count as separate requests.
+    spaces matter.  Repeated rows count as separate requests.  Rows summed by
+    :func:`hourly_steps` count as often as their ``request_count`` says.
     """
     w = windows(as_of)
     scanned = usage_scan(usage, w.trailing_30d, w.as_of)
+    weight = F.col("request_count") if "request_count" in usage.columns else F.lit(1).cast("bigint")
     return scanned.groupBy("requester", "endpoint_name").agg(
-        *_window_sums(F.col("event_time"), as_of, F.lit(1).cast("bigint")))
+        *_window_sums(F.col("event_time"), as_of, weight))
 
 
 def windowed_stored_usage(daily: DataFrame, today: DataFrame, as_of: datetime | str) -> DataFrame:
@@ -172,6 +174,20 @@ def hourly_user_endpoint_totals(usage: DataFrame) -> DataFrame:
         F.count(F.when(on_hour, 1)).alias("on_hour_request_count"))
 
 
+def hourly_steps(usage: DataFrame) -> DataFrame:
+    """The log summed to what a clock on the hour can tell apart, in the shape of the log.
+
+    Requests exactly on an hour keep their ``event_time``; those within the
+    hour are dated one microsecond after its start.  A window from a midnight to
+    a clock on the hour, both inclusive, then holds the same requests as it
+    does in the log, so any number of such clocks can share one scan of it.
+    """
+    past_hour = F.pmod(F.unix_micros("event_time"), F.lit(3_600_000_000))
+    step = F.timestamp_micros(F.unix_micros("event_time") - past_hour + F.when(past_hour > 0, 1).otherwise(0))
+    return usage.groupBy("requester", "endpoint_name", step.alias("event_time")).agg(
+        *[F.sum(c).alias(c) for c in TOKEN_COLUMNS], F.count(F.lit(1)).alias("request_count"))
+
+
 def monthly_group_spend(usage: DataFrame, prices: DataFrame, directory: DataFrame) -> DataFrame:
     """Spend, tokens, requests and users per UTC calendar month and directory group.
 

@@ -22,11 +22,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendgate.functions.periods import utc
+from spendgate.functions.periods import utc, windows
 from spendgate.operators import audit, cost, enforcement, policy, telemetry, warnings
 from spendgate.operators.enforcement import costs_for_evaluation, merge_snapshots
-from spendgate.session import work_root
+from spendgate.session import new_work_dir, work_root
 from spendgate.sources.state import StateStore, run_id
+from spendgate.sources.usage import usage_scan
 
 
 def evaluation_changes(store, costs: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
@@ -186,9 +187,17 @@ def cycle_replay(store: StateStore, usage: DataFrame, prices: DataFrame,
     Rows after each clock are unseen by that run.  Completed runs are
     skipped, so a restarted replay resumes where it stopped.  Returns the
     number of runs executed now.
+
+    Where all clocks are on the hour, the log is read once and summed by hour;
+    every run prices its windows from these sums.
     """
-    done = 0
-    for t in replay_clocks(start, end, step):
+    clocks, done = replay_clocks(start, end, step), 0
+    if clocks and all(t == t.replace(minute=0, second=0, microsecond=0) for t in clocks):
+        needed = usage_scan(usage, windows(clocks[0]).trailing_30d, clocks[-1])
+        folder = new_work_dir(store.spark, "replay-usage")
+        cost.hourly_steps(needed).write.parquet(f"{folder}/hours")
+        usage = store.spark.read.parquet(f"{folder}/hours")
+    for t in clocks:
         done += user_sync_cycle(store, usage, t)
         done += evaluation_cycle(store, usage, prices, t)
     return done
