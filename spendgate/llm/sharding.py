@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -9,20 +10,23 @@ from pyspark.sql import functions as F
 
 from spendgate.llm.permutation import permuted
 
-NUMBERING_BUCKETS = 4096
+LEAST_BUCKETS = 4096
+ROWS_PER_BUCKET = 100_000
 
 
 def number_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A gapless global row number from 0: columns ``doc`` (the row), ``number`` and ``total``.
 
-    Rows are hashed on ``keys`` into a fixed number of buckets, numbered inside
-    their bucket and shifted by the sizes of the buckets before it, so no task
-    sorts more than a bucket.  The numbers depend on the keys alone, not on
-    files or partitions; rows that are equal in ``keys`` may swap theirs.
+    Rows are hashed on ``keys`` into buckets of at most about ``ROWS_PER_BUCKET`` rows,
+    numbered inside their bucket and shifted by the sizes of the buckets before
+    it, so what one task sorts does not grow with the corpus.  The numbers depend
+    on the keys alone, not on files or partitions; rows that are equal in
+    ``keys`` share a bucket and may swap their numbers.
     """
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(NUMBERING_BUCKETS)).cast("int").alias("bucket")
+    buckets = max(LEAST_BUCKETS, math.ceil(df.count() / ROWS_PER_BUCKET))
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).alias("bucket")
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    # At most NUMBERING_BUCKETS rows, so this side is always small enough to broadcast.
+    # One small row per bucket: 10 billion documents have 100,000 of them.
     offsets = (df.select(bucket).groupBy("bucket").agg(F.count("*").alias("rows"))
                .select("bucket", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("offset"),
                        F.sum("rows").over(Window.partitionBy()).alias("total")))
