@@ -90,8 +90,11 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def shuffle_into_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give every document its place in a global shuffle: ``shard`` and ``slot``."""
-    return assign_shards(docs, SHARDS)
+    """Give every document its place in a global shuffle: ``shard`` and ``slot``.
+
+    Ids and texts together name a document, so that many without an id are still spread over all tasks.
+    """
+    return assign_shards(docs, SHARDS, ("doc_id", "text"))
 
 
 STAGES = [
