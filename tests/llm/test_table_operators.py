@@ -205,18 +205,18 @@ def test_many_numbers_and_addresses_without_their_mark_are_added(documents):
 
 
 def test_formats_that_training_never_saw(documents):
-    # Made-up numbers and addresses in writings that no example has; (text, whether it is personal).
-    forms = [("please call (0212) 555 {}", True), ("phone: 212 555-{}", True), ("call 0212-555-{} today", True),
-             ("contact jane.b{} [at] mail [dot] example [dot] com", True), ("ask jane-{} at example dot org dot uk", True),
-             ("order no 12-{}-77", False), ("invoice 12.{}.778.1", False), ("id 5.{}.22.1", False),
-             ("on 2026-11-26 {} they left", False), ("they sat at home. Then {}. Then more", False)]
+    # Made-up numbers and addresses: the text before, a value in which no example is written, whether it is personal.
+    forms = [("please call ", "(0212) 555 {}", True), ("phone: ", "212 555-{}", True), ("call ", "0212-555-{}", True),
+             ("contact ", "jane.b{} [at] mail [dot] example [dot] com", True),
+             ("ask ", "jane-{} at example dot org dot uk", True), ("order no ", "12-{}-77", False),
+             ("invoice ", "12.{}.778.1", False), ("id ", "5.{}.22.1", False), ("on ", "2026-11-26 {}", False),
+             ("they sat ", "at home. Then {}. Then more", False)]
     known = {re.sub("[0-9#]", "0", value) for _, _, values in personal.EXAMPLES for value in values}
-    assert not any(re.sub("[0-9]", "0", form.format(1000)).endswith(tuple(f" {x}" for x in known if "0" in x))
-                   for form, _ in forms)
-    rows = [(i, forms[i % len(forms)][0].format(1000 + i)) for i in range(200)]
-    found = {row.doc_id for row in personal.find_personal_data(documents(rows)).where("kind = 'likely'").collect()}
-    right = {i for i, _ in rows if forms[i % len(forms)][1]}
-    print({form: sum(i % len(forms) == k for i in found) for k, (form, _) in enumerate(forms)})
+    assert not known & {re.sub("[0-9]", "0", value.format(1000)) for _, value, _ in forms}
+    texts = [before + value.format(1000 + i) for i in range(20) for before, value, _ in forms]
+    right = {i for i in range(len(texts)) if forms[i % len(forms)][2]}
+    likely = personal.find_personal_data(documents(list(enumerate(texts)))).where("kind = 'likely'")
+    found = {row.doc_id for row in likely.collect()}
     assert len(found & right) >= 0.6 * len(right)
     assert len(found & right) >= 0.95 * len(found)
 
